@@ -87,3 +87,46 @@ def local_session(
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by Python workers (``addPyFile``), once per context.
+
+    Jobs with a Python stage call this, so a session created elsewhere works as
+    long as its driver can import the package. The archive is built in the
+    shared folder and distributed by Spark.
+    """
+    import hashlib
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, dirs, files in os.walk(pkg):
+            dirs[:] = sorted(d for d in dirs if d != "__pycache__")
+            for f in sorted(files):
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    data = buf.getvalue()
+    digest = hashlib.sha1(data).hexdigest()[:16]
+    folder = f"{shared_dir(spark)}/immolake-pyfiles"
+    local = folder[len("file:") :] if folder.startswith("file:") else folder
+    path = f"{local}/immolake-{digest}.zip"
+    if "://" not in local:
+        os.makedirs(local, exist_ok=True)
+        if not os.path.exists(path):
+            tmp = f"{path}.part-{os.getpid()}"
+            with open(tmp, "wb") as f:
+                f.write(data)
+            os.replace(tmp, path)
+        sc.addPyFile(path)
+    _SHIPPED.add(id(sc))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from immolake.functions.columns import url_host
+from immolake.session import ship_package
 
 
 class UrllibTransport:
@@ -71,6 +72,7 @@ def fetch_pages(
     A host is waited for only after a request that reached it (one with an HTTP
     status); failed name lookups do not slow the batch down.
     """
+    ship_package(urls.sparkSession)
     tr = transport or UrllibTransport()
     src = urls.select("url").where(F.col("url").isNotNull()).distinct().withColumn("host", url_host("url"))
     src = src.repartition(partitions, "host") if partitions else src.repartition("host")
@@ -130,6 +132,7 @@ def download_files(
     file at the final path. One failure does not stop the batch. ``storage_root``
     must be a folder every executor sees (a shared mount).
     """
+    ship_package(manifest.sparkSession)
     tr = transport or UrllibTransport()
     root = storage_root.rstrip("/")
     src = (

@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+# Operation of a load that adds rows to the previous state instead of replacing it.
+APPEND = "append"
+
 HISTORY_SCHEMA = StructType(
     [
         StructField("db", StringType()),
@@ -40,6 +43,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._loads: dict[tuple[str, str], int] | None = None
+        self._ops: dict[tuple[str, str], dict[int, str]] = {}
 
     # -- layout -----------------------------------------------------------
     def table_dir(self, db: str, table: str) -> str:
@@ -62,10 +66,22 @@ class Warehouse:
     def _known_loads(self) -> dict[tuple[str, str], int]:
         if self._loads is None:
             h = self._history_df()
-            rows = [] if h is None else h.groupBy("db", "table_name").agg(F.max("load_id").alias("n")).collect()
-            self._loads = {(r["db"], r["table_name"]): int(r["n"]) for r in rows}
+            rows = [] if h is None else h.select("db", "table_name", "load_id", "operation").collect()
+            self._loads = {}
+            for r in rows:
+                key = (r["db"], r["table_name"])
+                self._ops.setdefault(key, {})[int(r["load_id"])] = r["operation"]
+                self._loads[key] = max(self._loads.get(key, 0), int(r["load_id"]))
         return self._loads
 
+    def _load_paths(self, db: str, table: str, n: int) -> list[str]:
+        """Folders holding the table's state after load ``n``: the last full load, then later appends."""
+        ops = self._ops.get((db, table), {})
+        first = n
+        while first > 1 and ops.get(first) == APPEND:
+            first -= 1
+        return [self.load_dir(db, table, i) for i in range(first, n + 1)]
+
     def current_load(self, db: str, table: str) -> int | None:
         return self._known_loads().get((db, table))
 
@@ -90,7 +106,7 @@ class Warehouse:
         cur = self.current_load(db, table)
         if n is None or cur is None or n < 1 or n > cur:
             raise ValueError(f"{db}.{table} has no load {load_id if load_id is not None else '(none)'}")
-        return self.spark.read.parquet(self.load_dir(db, table, n))
+        return self.spark.read.parquet(*self._load_paths(db, table, n))
 
     def read_or_empty(self, db: str, table: str, schema: StructType) -> DataFrame:
         """The current table, or an empty one with ``schema`` when it does not exist yet."""
@@ -114,13 +130,61 @@ class Warehouse:
         out = df.repartition(num_files) if num_files else df
         out.write.mode("overwrite").parquet(path)
         count = self.spark.read.parquet(path).count()
-        row = [(db, table, n, dt.datetime.now(dt.timezone.utc), operation, count)]
-        self.spark.createDataFrame(row, HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(self.history_dir)
-        self._known_loads()[(db, table)] = n
+        if operation == APPEND and n > 1:
+            count += self._row_count(db, table, n - 1)
+        self._record(db, table, [(n, operation, count)])
         if register:
             self.register(db, table, path)
         return n
 
+    def append_batches(self, db: str, table: str, df: DataFrame, batch_col: str) -> list[int]:
+        """Appends each batch (value of ``batch_col``, in ascending order), made distinct, as its own load.
+
+        All batches are written by one job into their ``load_id=<n>`` folders;
+        a rerun rewrites only those folders. Returns the new load ids.
+        """
+        values = [r[0] for r in df.select(batch_col).distinct().orderBy(batch_col).collect()]
+        start = (self.current_load(db, table) or 0) + 1
+        ids = {v: start + i for i, v in enumerate(values)}
+        if not ids:
+            return []
+        mapping = F.create_map(*[x for v, i in ids.items() for x in (F.lit(v), F.lit(i))])
+        rows = df.distinct().withColumn("load_id", mapping[F.col(batch_col)]).drop(batch_col)
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load_id")
+            .parquet(self.table_dir(db, table))
+        )
+        counts = {
+            int(r["load_id"]): int(r["count"])
+            for r in self.spark.read.option("basePath", self.table_dir(db, table))
+            .parquet(*[self.load_dir(db, table, i) for i in ids.values()])
+            .groupBy("load_id")
+            .count()
+            .collect()
+        }
+        total = self._row_count(db, table, start - 1) if start > 1 else 0
+        entries = []
+        for v in values:
+            total += counts.get(ids[v], 0)
+            entries.append((ids[v], APPEND, total))
+        self._record(db, table, entries)
+        return [ids[v] for v in values]
+
+    def _row_count(self, db: str, table: str, n: int) -> int:
+        h = self._history_df()
+        r = h.where((F.col("db") == db) & (F.col("table_name") == table) & (F.col("load_id") == n)).first()
+        return int(r["row_count"]) if r else 0
+
+    def _record(self, db: str, table: str, entries: list[tuple[int, str, int]]) -> None:
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = [(db, table, int(n), now, op, int(c)) for n, op, c in entries]
+        self.spark.createDataFrame(rows, HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(self.history_dir)
+        for n, op, _ in entries:
+            self._ops.setdefault((db, table), {})[int(n)] = op
+            self._known_loads()[(db, table)] = max(self._known_loads().get((db, table), 0), int(n))
+
     def register(self, db: str, table: str, path: str) -> None:
         """Points the catalog name ``db.table`` at a load folder."""
         self.create_database(db)
@@ -131,7 +195,6 @@ class Warehouse:
         """Creates a layer database when missing, so a rerun does not fail."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/_catalog/{db}.db'")
 
-    def data_file_count(self, db: str, table: str, load_id: int | None = None) -> int:
-        """Number of Parquet data files of a load."""
-        n = self.current_load(db, table) if load_id is None else load_id
-        return len(self.spark.read.parquet(self.load_dir(db, table, n)).inputFiles())
+    def restore(self, db: str, table: str, load_id: int) -> int:
+        """Makes the state after ``load_id`` current again as a new load; earlier loads stay readable."""
+        return self.write_load(db, table, self.read(db, table, load_id), "restore")

@@ -20,7 +20,7 @@ from immolake.session import as_utc
 from immolake.sources.tables import read_input
 
 # Amount separators found inside prices: space, no-break space, narrow no-break space.
-_AMOUNT_SPACES = "[   ]"
+_AMOUNT_SPACES = "[ \\u00a0\\u202f]"
 
 
 def latest_changes(change_rows: DataFrame) -> DataFrame:
@@ -97,4 +97,32 @@ def change_price_cuts(spark: SparkSession, folder: str) -> DataFrame:
     return price_changes(latest_changes(read_input(spark, folder, "change_rows")))
 
 
-__all__ = ["CHANGE_KEY", "history_events", "latest_changes", "price_changes"]
+
+# -- the same results stated in DuckDB SQL over the input tables --------------------
+
+CHANGE_LATEST_SQL = """
+SELECT id, date_mddyyyy, change_description, link, update_date_change FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, date_mddyyyy, change_description ORDER BY update_date_change DESC) AS rn
+  FROM change_rows) WHERE rn = 1
+"""
+
+# Amount separators in DuckDB's regular expressions.
+_SQL_SPACES = "[ \\x{00A0}\\x{202F}]"
+_SQL_DIGITS = f"([0-9](?:[0-9]|{_SQL_SPACES})*?)"
+
+CHANGE_PRICE_CUTS_SQL = f"""
+WITH l AS ({CHANGE_LATEST_SQL}),
+d AS (SELECT *, regexp_replace(change_description, '^\\s+|\\s+$', '', 'g') AS t FROM l),
+k AS (SELECT id, date_mddyyyy, change_description,
+        CASE WHEN starts_with(t, 'Baisse de prix') THEN 'down' WHEN starts_with(t, 'Hausse de prix') THEN 'up' END AS direction
+      FROM d)
+SELECT id,
+  CAST(try_strptime(lpad(date_mddyyyy, 8, '0'), '%m%d%Y') AS DATE) AS change_date,
+  direction,
+  TRY_CAST(regexp_replace(regexp_extract(regexp_extract(change_description, '^([^€]*)€', 1),
+      '{_SQL_DIGITS}{_SQL_SPACES}*$', 1), '{_SQL_SPACES}', '', 'g') AS BIGINT) AS old_price,
+  TRY_CAST(regexp_replace(regexp_extract(change_description, '→{_SQL_SPACES}*{_SQL_DIGITS}{_SQL_SPACES}*€', 1),
+      '{_SQL_SPACES}', '', 'g') AS BIGINT) AS new_price,
+  CAST(new_price AS DOUBLE) / old_price - 1 AS pct_change
+FROM k WHERE direction IS NOT NULL
+"""

@@ -21,8 +21,8 @@ from immolake.operators.queue import (
     provider_setting,
     ranked_batches,
 )
-from immolake.plans.images import silver_images
-from immolake.plans.listings import bronze_listings, current_listings, silver_listings
+from immolake.plans.images import IMAGES_SILVER_SQL, silver_images
+from immolake.plans.listings import LISTINGS_SILVER_MERGE_SQL, bronze_listings, current_listings, silver_listings
 from immolake.schemas import CHANGE_BATCH_SIZE, CHANGE_STALENESS_DAYS, DEFAULT_AS_OF
 from immolake.session import midnight_cutoff, new_work_dir
 from immolake.sources.store import Warehouse
@@ -150,3 +150,48 @@ def freshness_status_report(spark: SparkSession, folder: str, as_of: dt.datetime
     providers = load_providers(read_input(spark, folder, "providers"))
     listings = silver_listings(spark, read_input(spark, folder, "listing_rows"))
     return status_report(listings, freshness_from_inputs(spark, folder), providers, as_of)
+
+
+# -- the same results stated in DuckDB SQL over the input tables --------------------
+# The cleaned listings come from the scrape runs; image and change times per id come
+# from the child tables (the current run's pages add no listing to the cleaned table).
+
+
+_SQL_FRESH_LISTINGS = f"""
+WITH s AS ({LISTINGS_SILVER_MERGE_SQL}),
+ch AS (SELECT id, max(update_date_change) AS update_date_change FROM change_rows GROUP BY id),
+im AS (SELECT id, max(update_date_image) AS update_date_image FROM ({IMAGES_SILVER_SQL}) i GROUP BY id)
+SELECT s.id, s.source_link, s.link, ch.update_date_change, im.update_date_image
+FROM s LEFT JOIN ch ON s.id = ch.id LEFT JOIN im ON s.id = im.id
+"""
+
+IMAGE_REFRESH_QUEUE_SQL = f"""
+WITH j AS ({_SQL_FRESH_LISTINGS}),
+m AS (SELECT p.provider, p.batch_size, j.id, j.source_link, j.update_date_image FROM j JOIN providers p ON j.source_link LIKE p.link_pattern
+      WHERE p.staleness_days IS NULL OR j.update_date_image IS NULL
+         OR j.update_date_image < CAST(CAST(TIMESTAMPTZ '2024-07-03 12:00:00+00' AT TIME ZONE 'UTC' AS DATE) - p.staleness_days AS TIMESTAMP) AT TIME ZONE 'UTC'),
+r AS (SELECT *, row_number() OVER (PARTITION BY provider ORDER BY update_date_image ASC NULLS FIRST, id, source_link) AS rank FROM m)
+SELECT provider, CAST(rank AS INTEGER) AS rank, id, source_link, update_date_image FROM r WHERE rank <= batch_size
+"""
+
+CHANGES_REFRESH_QUEUE_SQL = f"""
+WITH j AS ({_SQL_FRESH_LISTINGS}),
+d AS (SELECT id, link, update_date_change FROM j
+      WHERE update_date_change IS NULL OR update_date_change < TIMESTAMPTZ '2024-06-26 00:00:00+00'),
+r AS (SELECT *, row_number() OVER (ORDER BY update_date_change ASC NULLS FIRST, id, link) AS rank FROM d)
+SELECT CAST(rank AS INTEGER) AS rank, id, link, update_date_change FROM r WHERE rank <= 1000
+"""
+
+FRESHNESS_STATUS_REPORT_SQL = f"""
+WITH j AS ({_SQL_FRESH_LISTINGS}),
+m AS (SELECT p.provider, coalesce(p.staleness_days, 7) AS days, j.update_date_image, j.update_date_change
+      FROM j JOIN providers p ON j.source_link LIKE p.link_pattern),
+k AS (SELECT provider, 'image' AS kind, update_date_image AS ts,
+             CAST(CAST(TIMESTAMPTZ '2024-07-03 12:00:00+00' AT TIME ZONE 'UTC' AS DATE) - days AS TIMESTAMP) AT TIME ZONE 'UTC' AS cutoff FROM m
+      UNION ALL
+      SELECT provider, 'change', update_date_change, TIMESTAMPTZ '2024-06-26 00:00:00+00' FROM m)
+SELECT provider, kind, count(*) FILTER (WHERE ts IS NULL) AS n_never,
+       count(*) FILTER (WHERE ts < cutoff) AS n_stale,
+       count(*) FILTER (WHERE ts >= cutoff) AS n_fresh
+FROM k GROUP BY provider, kind
+"""

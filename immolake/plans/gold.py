@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from immolake.functions.columns import positive_number, town_key
 from immolake.operators.dedupe import first_per_key
 from immolake.operators.queue import first_matching_provider, load_providers
-from immolake.plans.sales import bronze_sales, price_per_m2_monthly
+from immolake.plans.sales import SALES_PRICE_PER_M2_MONTHLY_SQL, bronze_sales, price_per_m2_monthly
 from immolake.schemas import NOT_FOUND
 from immolake.session import utc_month
 from immolake.sources.tables import read_input
@@ -69,3 +69,21 @@ def listing_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct listings per provider and month."""
     providers = load_providers(read_input(spark, folder, "providers"))
     return distinct_listings_approx(spark, read_input(spark, folder, "listing_rows"), providers)
+
+
+# -- the same results stated in DuckDB SQL over the input tables --------------------
+
+ASKING_VS_SOLD_SQL = f"""
+WITH r AS (SELECT *, strftime(timezone('UTC', update_date_main_table), '%Y-%m') AS month,
+                  row_number() OVER (PARTITION BY id, strftime(timezone('UTC', update_date_main_table), '%Y-%m')
+                                     ORDER BY update_date_main_table DESC, page_no, row_no) AS rn
+           FROM listing_rows),
+a AS (SELECT upper(regexp_replace(split_part(ville, '(', 1), '^\\s+|\\s+$', '', 'g')) AS town, month,
+             prix / TRY_CAST(m2 AS DOUBLE) AS ratio
+      FROM r WHERE rn = 1 AND prix > 0 AND TRY_CAST(m2 AS DOUBLE) > 0 AND NOT isnan(TRY_CAST(m2 AS DOUBLE))),
+g AS (SELECT town, month, count(*) AS n_listings, median(ratio) AS asking_median_m2 FROM a GROUP BY town, month),
+s AS (SELECT * FROM ({SALES_PRICE_PER_M2_MONTHLY_SQL}) x WHERE type_local = 'Appartement')
+SELECT g.town, g.month, g.n_listings, g.asking_median_m2, coalesce(s.n_sales, 0) AS n_sales,
+       s.median_price_m2 AS sold_median_m2, g.asking_median_m2 / s.median_price_m2 - 1 AS gap
+FROM g LEFT JOIN s ON g.town = s.town AND g.month = s.month
+"""

@@ -177,3 +177,29 @@ def image_sentinel_delete(spark: SparkSession, folder: str, warehouse: Warehouse
     kept = sentinel_delete(wh.read("bronze", "image_rows"))
     wh.write_load("bronze", "image_rows", kept, "delete", register=False)
     return wh.read("bronze", "image_rows")
+
+
+# -- the same results stated in DuckDB SQL over the input tables --------------------
+
+CONSOLIDATED_IMAGES_SQL = """
+SELECT DISTINCT provider, id, image_link, image_path, update_date_image FROM image_rows
+WHERE provider IN ('figaro', 'bienici', 'aval')
+  AND NOT (provider = 'bienici' AND (id IS NULL OR id IN ('d102114561')))
+"""
+
+IMAGES_SILVER_SQL = f"""
+WITH c AS ({CONSOLIDATED_IMAGES_SQL})
+SELECT id, image_link, image_path, max(update_date_image) AS update_date_image FROM c WHERE id IS NOT NULL
+GROUP BY id, image_link, image_path
+UNION ALL
+SELECT DISTINCT id, image_link, image_path, update_date_image FROM c WHERE id IS NULL
+"""
+
+IMAGE_DUPLICATE_KEY_AUDIT_SQL = f"""
+SELECT id, count(*) AS n_rows FROM ({CONSOLIDATED_IMAGES_SQL}) c GROUP BY id, image_link, image_path
+"""
+
+IMAGE_SENTINEL_DELETE_SQL = """
+SELECT id, provider, image_link, image_path, update_date_image FROM image_rows
+WHERE NOT coalesce(image_path = 'not available' AND update_date_image < TIMESTAMPTZ '2024-06-01 00:00:00+00', false)
+"""

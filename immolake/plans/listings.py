@@ -84,18 +84,20 @@ def silver_listings(spark: SparkSession, listing_rows: DataFrame, existing: Data
     return replay_newer_only(batches, "id", "seen_update_date", _RUN, existing).select(*SILVER_LISTING_COLUMNS)
 
 
-def current_listings(spark: SparkSession, page_captures: DataFrame, site_root: str = SITE_ROOT) -> DataFrame:
-    """One listing row per id from the latest successful capture of each search and redirect page.
+def is_search_page(url: str = "url"):
+    return F.col(url).contains("/recherche/")
+
+
+def is_redirect_page(url: str = "url"):
+    return F.col(url).contains("r.php?redirect=")
+
 
-    Search pages ('/recherche/' in the URL, page number from ``p=``) give the
-    rows of every ``table-result`` table that hold a link; redirect pages
-    ('r.php?redirect=<id>') give the original ad link. Each id keeps its first
-    row by page number and row; ids without a source link are dropped.
+def parse_search_pages(pages: DataFrame, site_root: str = SITE_ROOT) -> DataFrame:
+    """Listing rows of search pages ('/recherche/', page number from ``p=``), one per table row with a link.
+
+    Input: ``url``, ``html``, ``fetched_at``. Output keeps ``url`` and ``fetched_at``.
     """
-    pages = page_captures.select("url", "html", "status", "fetched_at")
-    pages = pages.where(F.col("url").contains("/recherche/") | F.col("url").contains("r.php?redirect="))
-    latest = latest_capture_per_url(pages).where(F.col("status") == 200)
-    search = latest.where(F.col("url").contains("/recherche/")).select(
+    search = pages.where(is_search_page()).select(
         "url",
         "html",
         F.regexp_extract("url", r"[?&]p=([0-9]+)", 1).try_cast("int").alias("page_no"),
@@ -108,7 +110,7 @@ def current_listings(spark: SparkSession, page_captures: DataFrame, site_root: s
         return F.get(F.col("cells"), pos - 1)
 
     by_name = {v: cell(k) for k, v in SEARCH_HEADER_COLUMNS.items()}
-    listing = rows.select(
+    return rows.select(
         id_from_href("href").alias("id"),
         by_name["vue"].alias("vue"),
         by_name["ville"].alias("ville"),
@@ -125,17 +127,45 @@ def current_listings(spark: SparkSession, page_captures: DataFrame, site_root: s
         "table_no",
         "row_no",
         "url",
+        F.timestamp_micros("fetched_us").alias("fetched_at"),
     ).where(F.col("id").isNotNull())
-    redirects = latest.where(F.col("url").contains("r.php?redirect=")).select(
-        "url", "html", F.regexp_extract("url", r"redirect=([^&#]+)", 1).alias("rid")
+
+
+def parse_redirect_pages(pages: DataFrame) -> DataFrame:
+    """Original ad link of each redirect page ('r.php?redirect=<id>'): ``rid``, ``url``, ``fetched_at``, ``source_link``."""
+    redirects = pages.where(is_redirect_page()).select(
+        "url",
+        "html",
+        F.regexp_extract("url", r"redirect=([^&#]+)", 1).alias("rid"),
+        F.unix_micros("fetched_at").alias("fetched_us"),
     )
-    links = redirect_links(redirects, keep=("rid",), not_found=NOT_FOUND)
-    links = first_per_key(links, ["rid"], [F.col("source_link").asc_nulls_last()])
-    joined = listing.join(links, listing["id"] == links["rid"], "left")
+    links = redirect_links(redirects, keep=("rid", "url", "fetched_us"), not_found=NOT_FOUND)
+    return links.select("rid", "url", F.timestamp_micros("fetched_us").alias("fetched_at"), "source_link")
+
+
+def assemble_listings(search: DataFrame, links: DataFrame) -> DataFrame:
+    """Joins search rows to their redirect links; each id keeps its first row by page number and row,
+    then ids without a source link are dropped."""
+    links = first_per_key(links.select("rid", "source_link"), ["rid"], [F.col("source_link").asc_nulls_last()])
+    joined = search.join(links, search["id"] == links["rid"], "left")
     first = first_per_key(joined, ["id"], ["page_no", "row_no", "url", "table_no"])
     return first.where(F.col("source_link").isNotNull()).select(*LISTING_COLUMNS)
 
 
+def current_listings(spark: SparkSession, page_captures: DataFrame, site_root: str = SITE_ROOT) -> DataFrame:
+    """One listing row per id from the latest successful capture of each search and redirect page.
+
+    Search pages give the rows of every ``table-result`` table that hold a link;
+    redirect pages give the original ad link ('Not Found' when their body has no
+    script). Each id keeps its first row by page number and row; ids without a
+    source link are dropped.
+    """
+    pages = page_captures.select("url", "html", "status", "fetched_at")
+    pages = pages.where(is_search_page() | is_redirect_page())
+    latest = latest_capture_per_url(pages).where(F.col("status") == 200)
+    return assemble_listings(parse_search_pages(latest, site_root), parse_redirect_pages(latest))
+
+
 def bronze_listings(spark: SparkSession, listing_rows: DataFrame, current: DataFrame | None) -> DataFrame:
     """The raw listing table: each id's row from the latest run whose batch held it.
 
@@ -238,3 +268,64 @@ def listing_price_history(spark: SparkSession, folder: str) -> DataFrame:
 def listing_days_on_market(spark: SparkSession, folder: str) -> DataFrame:
     """Gold: first/last seen, runs seen and days on market per listing."""
     return days_on_market(spark, read_input(spark, folder, "listing_rows"))
+
+
+# -- the same results stated in DuckDB SQL over the input tables --------------------
+
+_SQL_RUN = "CAST(timezone('UTC', update_date_main_table) AS DATE)"
+_SQL_DAYS = "TRY_CAST(trunc(CASE WHEN isnan(TRY_CAST(depuis AS DOUBLE)) THEN 0 ELSE TRY_CAST(depuis AS DOUBLE) END) AS INTEGER)"
+SQL_CLEAN_COLUMNS = f"""
+id, prix, m2, prix_m2, vue AS seen_update_date, piec AS nb_piece, titre AS description,
+CASE WHEN strpos(ville, '(') > 0 THEN substring(replace(ville, ')', ''), strpos(ville, '(') + 1, length(ville)) END AS rue,
+split_part(ville, '(', 1) AS ville,
+{_SQL_RUN} - {_SQL_DAYS} AS created_date,
+source_link, link
+"""
+
+LISTINGS_SILVER_CLEAN_SQL = f"SELECT DISTINCT {SQL_CLEAN_COLUMNS} FROM listing_rows WHERE source_link IS NOT NULL"
+
+FIRST_ROW_PER_RUN_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, {_SQL_RUN} AS run, row_number() OVER (PARTITION BY id, {_SQL_RUN} ORDER BY page_no, row_no) AS rn
+  FROM listing_rows) WHERE rn = 1
+"""
+
+# Newer-only replay: a listing's kept row is its last "record" row, where a record is
+# the first row, or (when the first row's text is not NULL) a row whose text exceeds
+# every earlier row's text.
+LISTINGS_SILVER_MERGE_SQL = f"""
+WITH b AS (SELECT * FROM ({FIRST_ROW_PER_RUN_SQL}) f WHERE source_link IS NOT NULL),
+c AS (SELECT {SQL_CLEAN_COLUMNS}, run FROM b),
+w AS (SELECT *,
+        max(seen_update_date) OVER (PARTITION BY id ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max,
+        first_value(seen_update_date) OVER (PARTITION BY id ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS fv,
+        row_number() OVER (PARTITION BY id ORDER BY run) AS k
+      FROM c),
+r AS (SELECT * FROM w WHERE k = 1 OR (fv IS NOT NULL AND seen_update_date > prev_max))
+SELECT {", ".join(SILVER_LISTING_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY run DESC) AS last FROM r) WHERE last = 1
+"""
+
+LISTING_PRICE_HISTORY_SQL = f"""
+WITH f AS (SELECT * FROM ({FIRST_ROW_PER_RUN_SQL}) x WHERE prix IS NOT NULL),
+l AS (SELECT id, update_date_main_table, prix, lag(prix) OVER (PARTITION BY id ORDER BY run) AS old_prix FROM f)
+SELECT id, update_date_main_table AS changed_at, old_prix, prix AS new_prix,
+       CAST(prix - old_prix AS DOUBLE) / old_prix AS pct_change
+FROM l WHERE old_prix IS NOT NULL AND prix <> old_prix
+"""
+
+LISTING_DAYS_ON_MARKET_SQL = f"""
+WITH r AS (SELECT id, update_date_main_table, {_SQL_RUN} AS run, {_SQL_RUN} - {_SQL_DAYS} AS created FROM listing_rows)
+SELECT id, min(update_date_main_table) AS first_seen, max(update_date_main_table) AS last_seen,
+       count(DISTINCT run) AS n_runs, min(created) AS created_date,
+       CAST(max(run) - min(created) AS INTEGER) AS days_on_market
+FROM r GROUP BY id
+"""
+
+LISTING_APPEND_SQL = "SELECT DISTINCT * FROM listing_rows"
+
+# The state after the first 30 runs appended as loads.
+LISTING_AS_OF_30_SQL = f"""
+SELECT DISTINCT * EXCLUDE (run_no) FROM (
+  SELECT *, dense_rank() OVER (ORDER BY {_SQL_RUN}) AS run_no FROM listing_rows) WHERE run_no <= 30
+"""

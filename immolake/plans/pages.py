@@ -75,3 +75,19 @@ def page_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def page_elements_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Photo-link elements of every captured page, in document order."""
     return page_elements(read_input(spark, folder, "page_captures"))
+
+
+# -- the same results stated in DuckDB SQL over the input tables --------------------
+
+PAGE_FETCH_OUTCOMES_SQL = """
+WITH l AS (SELECT url, status FROM (
+             SELECT url, status, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) AS rn FROM page_captures)
+           WHERE rn = 1),
+u AS (SELECT url, count(*) AS n_captures, max(fetched_at) AS last_fetch FROM page_captures GROUP BY url)
+SELECT lower(regexp_extract(u.url, '://([^/?]*)', 1)) AS host, count(*) AS n_urls,
+       count(*) FILTER (WHERE coalesce(l.status, 0) = 200) AS n_ok,
+       count(*) FILTER (WHERE coalesce(l.status, 0) <> 200) AS n_failed,
+       count(*) FILTER (WHERE n_captures > 1) AS n_retried,
+       max(last_fetch) AS last_fetch
+FROM u JOIN l ON u.url = l.url GROUP BY 1
+"""

@@ -216,3 +216,52 @@ def sales_file_landing(spark: SparkSession, folder: str, storage_root: str | Non
     wh = Warehouse(spark, root)
     wh.write_load("bronze", "dvf_landing_status", status, "append", register=False)
     return wh.read("bronze", "dvf_landing_status")
+
+
+# -- the same results stated in DuckDB SQL over the input tables --------------------
+
+# A number as text (sign, digits with at most one dot, surrounding white space), truncated to INTEGER.
+_SQL_NUMBER = r"'^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*$'"
+
+
+def _sql_int(expr: str) -> str:
+    return f"TRY_CAST(trunc(TRY_CAST(NULLIF(regexp_extract({expr}, {_SQL_NUMBER}, 1), '') AS DOUBLE)) AS INTEGER)"
+
+
+TYPED_SALES_SQL = f"""
+SELECT date_mutation, nature_mutation, {_sql_int("replace(valeur_fonciere, ',', '.')")} AS valeur_fonciere,
+       no_voie, type_voie, voie, code_postal, commune, code_departement, type_local,
+       {_sql_int("surface_reelle_bati")} AS surface_reelle_bati,
+       nombre_pieces_principales, surface_terrain, nombre_lots
+FROM sale_rows
+"""
+
+SALES_BRONZE_SQL = f"SELECT DISTINCT * FROM ({TYPED_SALES_SQL}) t"
+
+SALES_HASH_COLLISIONS_SQL = f"""
+WITH b AS ({SALES_BRONZE_SQL}),
+k AS (SELECT md5(concat_ws('|', {", ".join(f"CAST({c} AS VARCHAR)" for c in SALES_COLUMNS)})) AS dvf_id FROM b)
+SELECT dvf_id, count(*) AS n_rows, count(*) AS null_safe_distinct FROM k GROUP BY dvf_id HAVING count(*) >= 2
+"""
+
+SALES_BUSINESS_KEY_SQL = f"""
+WITH b AS ({SALES_BRONZE_SQL}),
+a AS (SELECT *, md5(CAST(valeur_fonciere AS VARCHAR) || '|' || date_mutation || '|' || CAST(surface_reelle_bati AS VARCHAR)) AS business_key
+      FROM b WHERE valeur_fonciere IS NOT NULL AND surface_reelle_bati IS NOT NULL AND type_local = 'Appartement')
+SELECT business_key, any_value(valeur_fonciere) AS valeur_fonciere, any_value(date_mutation) AS date_mutation,
+       any_value(surface_reelle_bati) AS surface_reelle_bati, count(*) AS n_rows, count(DISTINCT commune) AS n_communes
+FROM a WHERE business_key IS NOT NULL GROUP BY business_key
+"""
+
+SOLD_RATIOS_SQL = f"""
+SELECT upper(regexp_replace(commune, '^\\s+|\\s+$', '', 'g')) AS town, type_local,
+       strftime(try_strptime(date_mutation, '%d/%m/%Y'), '%Y-%m') AS month,
+       valeur_fonciere / surface_reelle_bati AS ratio
+FROM ({SALES_BRONZE_SQL}) b
+WHERE nature_mutation = 'Vente' AND type_local IN ('Appartement', 'Maison') AND valeur_fonciere > 0 AND surface_reelle_bati > 0
+"""
+
+SALES_PRICE_PER_M2_MONTHLY_SQL = f"""
+SELECT town, type_local, month, count(*) AS n_sales, avg(ratio) AS avg_price_m2, median(ratio) AS median_price_m2
+FROM ({SOLD_RATIOS_SQL}) r WHERE month IS NOT NULL GROUP BY town, type_local, month
+"""

@@ -15,13 +15,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for job state, from ``spark.checkpoint.dir``.
 
     Tables written by jobs, stream checkpoints and lineage cuts live below it, so
-    they survive the loss of any executor.
+    they survive the loss of any executor. When the session names none, a
+    folder below ``spark.sql.warehouse.dir`` (the catalog's own shared storage)
+    is used and set as the checkpoint folder.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for job state")
+        wh = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not wh:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for job state")
+        d = f"{wh.rstrip('/')}/_immolake_checkpoints"
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir() or d
     return d.rstrip("/")
 
 

@@ -88,7 +88,7 @@ def compact_table(
 ) -> tuple[str, str, int, int, int, int]:
     """Rewrites one catalog table into fewer, larger files as a new 'compact' load and re-registers it."""
     spark = wh.spark
-    df = spark.table(f"`{db}`.`{table}`")
+    df = wh.read(db, table) if wh.exists(db, table) else spark.table(f"`{db}`.`{table}`")
     files = df.inputFiles()
     rows_before = df.count()
     n = max(1, min(len(files), math.ceil(_bytes_of(spark, files) / target_bytes)))

@@ -137,9 +137,27 @@ class Warehouse:
         if self._ops.get((db, table), {}).get(n) is None:
             self._record(db, table, [(n, operation, count)])
         if register:
-            self.register(db, table, path)
+            self.register_state(db, table, n)
         return n
 
+    def register_state(self, db: str, table: str, n: int) -> None:
+        """Registers the state after load ``n``: a table over its folder, or a view over the
+        union of its folders when appends follow the last full load."""
+        paths = self._load_paths(db, table, n)
+        if len(paths) == 1:
+            self.register(db, table, paths[0])
+            return
+        self.create_database(db)
+        self._drop(db, table)
+        body = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
+        self.spark.sql(f"CREATE VIEW `{db}`.`{table}` AS {body}")
+
+    def _drop(self, db: str, table: str) -> None:
+        if not self.spark.catalog.tableExists(f"`{db}`.`{table}`"):
+            return
+        kind = next((t.tableType for t in self.spark.catalog.listTables(db) if t.name == table.lower()), "")
+        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS `{db}`.`{table}`")
+
     def append_batches(self, db: str, table: str, df: DataFrame, batch_col: str) -> list[int]:
         """Appends each batch (value of ``batch_col``, in ascending order), made distinct, as its own load.
 
@@ -173,6 +191,7 @@ class Warehouse:
             total += counts.get(ids[v], 0)
             entries.append((ids[v], APPEND, total))
         self._record(db, table, entries)
+        self.register_state(db, table, entries[-1][0])
         return [ids[v] for v in values]
 
     def _row_count(self, db: str, table: str, n: int) -> int:
@@ -191,7 +210,7 @@ class Warehouse:
     def register(self, db: str, table: str, path: str) -> None:
         """Points the catalog name ``db.table`` at a load folder."""
         self.create_database(db)
-        self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{table}`")
+        self._drop(db, table)
         self.spark.sql(f"CREATE TABLE `{db}`.`{table}` USING parquet LOCATION '{path}'")
 
     def create_database(self, db: str) -> None:

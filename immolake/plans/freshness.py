@@ -41,6 +41,20 @@ def freshness(listings: DataFrame, change_rows: DataFrame, images: DataFrame) ->
     )
 
 
+def refresh_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest change and image refresh time per listing id, from the child tables alone.
+
+    The refresh queues join these to the cleaned listings; every cleaned listing
+    is also a raw listing, so this gives the same times as the freshness table
+    without reading the current run's pages.
+    """
+    ch = read_input(spark, folder, "change_rows").groupBy("id").agg(F.max("update_date_change").alias("update_date_change"))
+    im = silver_images(read_input(spark, folder, "image_rows")).groupBy("id").agg(
+        F.max("update_date_image").alias("update_date_image")
+    )
+    return ch.join(im, "id", "full_outer").where(F.col("id").isNotNull())
+
+
 def freshness_from_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """The freshness table computed from the input folder (raw listings incl. the current run)."""
     rows = read_input(spark, folder, "listing_rows")
@@ -136,20 +150,20 @@ def image_refresh_queue(spark: SparkSession, folder: str, as_of: dt.datetime | s
     """Per provider, the listings due an image refresh, capped at the provider's batch size."""
     providers = load_providers(read_input(spark, folder, "providers"))
     listings = silver_listings(spark, read_input(spark, folder, "listing_rows"))
-    return image_queue(listings, freshness_from_inputs(spark, folder), providers, as_of)
+    return image_queue(listings, refresh_times(spark, folder), providers, as_of)
 
 
 def changes_refresh_queue(spark: SparkSession, folder: str, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """Up to 1,000 listings due a change-history refresh."""
     listings = silver_listings(spark, read_input(spark, folder, "listing_rows"))
-    return change_queue(listings, freshness_from_inputs(spark, folder), as_of)
+    return change_queue(listings, refresh_times(spark, folder), as_of)
 
 
 def freshness_status_report(spark: SparkSession, folder: str, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """Monitoring: never refreshed, stale and fresh listings per provider, for images and changes."""
     providers = load_providers(read_input(spark, folder, "providers"))
     listings = silver_listings(spark, read_input(spark, folder, "listing_rows"))
-    return status_report(listings, freshness_from_inputs(spark, folder), providers, as_of)
+    return status_report(listings, refresh_times(spark, folder), providers, as_of)
 
 
 # -- the same results stated in DuckDB SQL over the input tables --------------------

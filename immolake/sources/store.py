@@ -141,50 +141,54 @@ class Warehouse:
         return n
 
     def register_state(self, db: str, table: str, n: int) -> None:
-        """Registers the state after load ``n``: a table over its folder, or a view over the
-        union of its folders when appends follow the last full load."""
+        """Registers the state after load ``n`` when it is one folder; a state made of a full
+        load plus appends is read through the store, and its stale catalog entry is removed."""
         paths = self._load_paths(db, table, n)
         if len(paths) == 1:
             self.register(db, table, paths[0])
-            return
-        self.create_database(db)
-        self._drop(db, table)
-        body = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
-        self.spark.sql(f"CREATE VIEW `{db}`.`{table}` AS {body}")
+        else:
+            self._drop(db, table)
 
     def _drop(self, db: str, table: str) -> None:
-        if not self.spark.catalog.tableExists(f"`{db}`.`{table}`"):
-            return
-        kind = next((t.tableType for t in self.spark.catalog.listTables(db) if t.name == table.lower()), "")
-        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS `{db}`.`{table}`")
+        try:
+            self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{table}`")
+        except Exception:
+            self.spark.sql(f"DROP VIEW IF EXISTS `{db}`.`{table}`")
 
     def append_batches(self, db: str, table: str, df: DataFrame, batch_col: str) -> list[int]:
         """Appends each batch (value of ``batch_col``, in ascending order), made distinct, as its own load.
 
-        All batches are written by one job into their ``load_id=<n>`` folders;
-        a rerun rewrites only those folders. Returns the new load ids.
+        All batches are written by one job into their ``load_id=<n>`` folders; a
+        rerun rewrites only those folders. Rows are spread over a few tasks per
+        batch by a hash of the whole row, so identical rows meet for the
+        deduplication and a large batch is not written by a single task.
+        Returns the new load ids.
         """
         values = [r[0] for r in df.select(batch_col).distinct().orderBy(batch_col).collect()]
         start = (self.current_load(db, table) or 0) + 1
         ids = {v: start + i for i, v in enumerate(values)}
         if not ids:
             return []
+        cols = [c for c in df.columns if c != batch_col]
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        salt = max(1, parts // len(ids))
         mapping = F.create_map(*[x for v, i in ids.items() for x in (F.lit(v), F.lit(i))])
-        rows = df.distinct().withColumn("load_id", mapping[F.col(batch_col)]).drop(batch_col)
+        rows = (
+            df.withColumn("load_id", mapping[F.col(batch_col)])
+            .withColumn("_salt", F.pmod(F.xxhash64(*cols), F.lit(salt)))
+            .repartition("load_id", "_salt")
+            .dropDuplicates([*cols, "load_id", "_salt"])
+            .drop(batch_col, "_salt")
+            .persist()
+        )
+        counts = {int(r["load_id"]): int(r["count"]) for r in rows.groupBy("load_id").count().collect()}
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_id")
             .parquet(self.table_dir(db, table))
         )
-        counts = {
-            int(r["load_id"]): int(r["count"])
-            for r in self.spark.read.option("basePath", self.table_dir(db, table))
-            .parquet(*[self.load_dir(db, table, i) for i in ids.values()])
-            .groupBy("load_id")
-            .count()
-            .collect()
-        }
+        rows.unpersist()
         total = self._row_count(db, table, start - 1) if start > 1 else 0
         entries = []
         for v in values:

@@ -52,6 +52,12 @@ def lenient_int(text: Column | str) -> Column:
     return F.nullif(num, F.lit("")).try_cast("double").try_cast("int")
 
 
+def lenient_long(text: Column | str) -> Column:
+    """Like ``lenient_int`` but to a 64-bit integer (prices shown on pages)."""
+    num = F.regexp_extract(_c(text), _NUMBER_TEXT, 1)
+    return F.nullif(num, F.lit("")).try_cast("double").try_cast("bigint")
+
+
 def decimal_comma_int(text: Column | str) -> Column:
     """A decimal-comma amount ('185000,40') to a truncated integer; see ``lenient_int``."""
     return lenient_int(F.translate(_c(text), ",", "."))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from immolake.functions.columns import (
     created_date,
     id_from_href,
-    lenient_int,
+    lenient_long,
     street,
     text_or_nan,
     town,
@@ -41,8 +41,12 @@ def with_run(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 
 def first_row_per_run(spark: SparkSession, listing_rows: DataFrame) -> DataFrame:
-    """Per (id, run), the row with the smallest (page_no, row_no)."""
-    return first_per_key(with_run(spark, listing_rows), ["id", _RUN], ["page_no", "row_no"])
+    """Per (id, run), the row with the smallest (page_no, row_no).
+
+    Rows are hash-partitioned by id once; this window and every later window or
+    aggregation by id reuse that partitioning instead of shuffling again.
+    """
+    return first_per_key(with_run(spark, listing_rows).repartition("id"), ["id", _RUN], ["page_no", "row_no"])
 
 
 def run_batches(spark: SparkSession, listing_rows: DataFrame) -> DataFrame:
@@ -115,10 +119,10 @@ def parse_search_pages(pages: DataFrame, site_root: str = SITE_ROOT) -> DataFram
         by_name["vue"].alias("vue"),
         by_name["ville"].alias("ville"),
         by_name["titre"].alias("titre"),
-        lenient_int(by_name["prix"]).cast("bigint").alias("prix"),
+        lenient_long(by_name["prix"]).alias("prix"),
         text_or_nan(by_name["piec"]).alias("piec"),
         text_or_nan(by_name["m2"]).alias("m2"),
-        lenient_int(by_name["prix_m2"]).cast("bigint").alias("prix_m2"),
+        lenient_long(by_name["prix_m2"]).alias("prix_m2"),
         text_or_nan(by_name["depuis"]).alias("depuis"),
         by_name["rendmt_brut"].alias("rendmt_brut"),
         F.concat(F.lit(site_root), F.col("href")).alias("link"),

@@ -34,6 +34,11 @@ def latest_capture_per_url(pages: DataFrame) -> DataFrame:
     return latest_per_key(pages, ["url"], "fetched_at")
 
 
+def latest_capture_keys(pages: DataFrame) -> DataFrame:
+    """``url``, ``fetched_at`` and ``status`` of each URL's latest capture; no HTML is moved."""
+    return latest_capture_per_url(pages.select("url", "status", "fetched_at"))
+
+
 def assert_unique_keys(df: DataFrame, keys: Sequence[str], what: str = "batch") -> None:
     """Fails when two rows share a non-NULL key. Runs before anything is written."""
     nn = F.lit(True)

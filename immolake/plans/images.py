@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolake.functions.columns import image_path
-from immolake.operators.dedupe import assert_unique_keys, latest_capture_per_url
+from immolake.operators.dedupe import assert_unique_keys, latest_capture_keys
 from immolake.operators.extract import image_links
 from immolake.operators.merge import delete_where, upsert
 from immolake.operators.queue import Provider, matching_providers, provider_setting
@@ -89,14 +89,23 @@ def sentinel_delete(
     return delete_where(image_rows, cond)
 
 
-def provider_listings(listings: DataFrame, providers: Sequence[Provider]) -> DataFrame:
-    """Listings routed to every provider whose pattern their source link matches, with its settings."""
-    x = listings.select("id", "source_link").withColumn(
-        "provider", F.explode(matching_providers("source_link", providers))
-    )
+def with_settings(df: DataFrame, providers: Sequence[Provider]) -> DataFrame:
+    """Adds each row's provider extractor settings, looked up by ``provider``."""
     for f in ("extractor", "tag", "class_name", "path", "attribute", "image_table"):
-        x = x.withColumn(f, provider_setting("provider", providers, f).cast("string"))
-    return x
+        df = df.withColumn(f, provider_setting("provider", providers, f).cast("string"))
+    return df
+
+
+def parsed_ad_pages(pages: DataFrame, providers: Sequence[Provider]) -> DataFrame:
+    """Image URLs of every successful ad-page capture, with the selector of each provider
+    whose pattern the page URL matches: ``provider``, ``url``, ``fetched_at``, ``pos``, ``image_link``."""
+    ok = pages.where(F.col("status") == 200).withColumn("provider", F.explode(matching_providers("url", providers)))
+    ok = with_settings(ok, providers).select(
+        "provider", "url", "html", "extractor", "tag", "class_name", "path", "attribute",
+        F.unix_micros("fetched_at").alias("fetched_us"),
+    )
+    links = image_links(ok, keep=("provider", "url", "fetched_us"))
+    return links.select("provider", "url", F.timestamp_micros("fetched_us").alias("fetched_at"), "pos", "image_link")
 
 
 def manifests(
@@ -104,42 +113,36 @@ def manifests(
     page_captures: DataFrame,
     providers: Sequence[Provider],
     root: str = IMAGE_ROOT,
-    captured: DataFrame | None = None,
 ) -> DataFrame:
     """Image manifest of each listing's latest captured ad page, with its provider's selector.
 
     ``listings`` holds ``id`` and ``source_link`` (optionally ``provider``). A
     listing whose latest capture is not a success gets no rows; one whose page
     has no image gets a single placeholder row. Images are numbered from 0 per
-    listing in document order; ``update_date_image`` is the capture time.
+    listing in document order; ``update_date_image`` is the capture time. Pages
+    are parsed where they are read and only small parsed rows are joined.
     """
-    routed = listings if "provider" in listings.columns else provider_listings(listings, providers)
-    if "extractor" not in routed.columns:
-        for f in ("extractor", "tag", "class_name", "path", "attribute", "image_table"):
-            routed = routed.withColumn(f, provider_setting("provider", providers, f).cast("string"))
-    pages = captured if captured is not None else latest_capture_per_url(
-        page_captures.select("url", "html", "status", "fetched_at")
-    )
-    ok = routed.join(pages, routed["source_link"] == pages["url"], "inner").where(F.col("status") == 200)
-    ok = ok.select(
-        "provider", "id", "url", "html", "extractor", "tag", "class_name", "path", "attribute",
-        F.unix_micros("fetched_at").alias("fetched_us"),
+    routed = listings if "provider" in listings.columns else listings.withColumn(
+        "provider", F.explode(matching_providers("source_link", providers))
     )
-    links = image_links(ok, keep=("provider", "id", "fetched_us"))
-    found = links.select(
+    routed = routed.select("provider", "id", "source_link")
+    pages = page_captures.select("url", "html", "status", "fetched_at")
+    latest = latest_capture_keys(pages).where(F.col("status") == 200).select("url", "fetched_at")
+    captured = routed.join(latest, routed["source_link"] == latest["url"]).select("provider", "id", "url", "fetched_at")
+    parsed = parsed_ad_pages(pages, providers)
+    found = captured.join(parsed, ["provider", "url", "fetched_at"]).select(
         "provider",
         "id",
         "image_link",
         image_path(root, "id", "pos").alias("image_path"),
-        F.timestamp_micros("fetched_us").alias("update_date_image"),
+        F.col("fetched_at").alias("update_date_image"),
     )
-    listed = ok.select("provider", "id", "fetched_us").distinct()
-    missing = listed.join(found.select("provider", "id").distinct(), ["provider", "id"], "left_anti").select(
+    missing = captured.join(found.select("provider", "id").distinct(), ["provider", "id"], "left_anti").select(
         "provider",
         "id",
         F.lit(NOT_AVAILABLE).alias("image_link"),
         F.lit(NOT_AVAILABLE).alias("image_path"),
-        F.timestamp_micros("fetched_us").alias("update_date_image"),
+        F.col("fetched_at").alias("update_date_image"),
     )
     return found.unionByName(missing)
 

@@ -22,7 +22,7 @@ from immolake.functions.columns import (
     text_or_nan,
     town,
 )
-from immolake.operators.dedupe import assert_unique_keys, first_per_key, latest_capture_per_url
+from immolake.operators.dedupe import assert_unique_keys, first_per_key, latest_capture_keys
 from immolake.operators.extract import redirect_links, search_rows
 from immolake.operators.merge import replay_latest, replay_newer_only
 from immolake.schemas import LISTING_COLUMNS, NOT_FOUND, SEARCH_HEADER_COLUMNS, SILVER_LISTING_COLUMNS, SITE_ROOT
@@ -162,12 +162,16 @@ def current_listings(spark: SparkSession, page_captures: DataFrame, site_root: s
     Search pages give the rows of every ``table-result`` table that hold a link;
     redirect pages give the original ad link ('Not Found' when their body has no
     script). Each id keeps its first row by page number and row; ids without a
-    source link are dropped.
+    source link are dropped. Pages are parsed where they are read; only the
+    parsed rows of each URL's latest capture are kept, so HTML is never shuffled.
     """
     pages = page_captures.select("url", "html", "status", "fetched_at")
     pages = pages.where(is_search_page() | is_redirect_page())
-    latest = latest_capture_per_url(pages).where(F.col("status") == 200)
-    return assemble_listings(parse_search_pages(latest, site_root), parse_redirect_pages(latest))
+    latest = latest_capture_keys(pages).where(F.col("status") == 200).select("url", "fetched_at")
+    ok = pages.where(F.col("status") == 200)
+    search = parse_search_pages(ok, site_root).join(latest, ["url", "fetched_at"], "left_semi")
+    links = parse_redirect_pages(ok).join(latest, ["url", "fetched_at"], "left_semi")
+    return assemble_listings(search, links)
 
 
 def bronze_listings(spark: SparkSession, listing_rows: DataFrame, current: DataFrame | None) -> DataFrame:

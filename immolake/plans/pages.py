@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolake.functions.columns import url_host
-from immolake.operators.dedupe import latest_capture_per_url
+from immolake.operators.dedupe import latest_capture_keys, latest_capture_per_url
 from immolake.operators.extract import class_elements
 from immolake.session import new_work_dir
 from immolake.sources.fetch import fetch_pages
@@ -42,12 +42,13 @@ def page_elements(
     class_name: str = DEFAULT_ELEMENT_CLASS,
 ) -> DataFrame:
     """Markup of every ``tag`` element with the class in each URL's latest successful page, in document order."""
-    latest = latest_capture_per_url(page_captures.select("url", "html", "status", "fetched_at")).where(
-        F.col("status") == 200
+    pages = page_captures.select("url", "html", "status", "fetched_at")
+    latest = latest_capture_keys(pages).where(F.col("status") == 200).select("url", "fetched_at")
+    ok = pages.where(F.col("status") == 200).select("url", "html", F.unix_micros("fetched_at").alias("fetched_us"))
+    els = class_elements(ok, tag, class_name, keep=("url", "fetched_us")).select(
+        "url", F.timestamp_micros("fetched_us").alias("fetched_at"), "pos", "markup"
     )
-    src = latest.select("url", "html", F.unix_micros("fetched_at").alias("fetched_us"))
-    els = class_elements(src, tag, class_name, keep=("url", "fetched_us"))
-    return els.select("url", F.timestamp_micros("fetched_us").alias("fetched_at"), "pos", "markup")
+    return els.join(latest, ["url", "fetched_at"], "left_semi")
 
 
 # -- jobs over an input folder -------------------------------------------------------

@@ -19,18 +19,27 @@ from immolake.operators.dedupe import assert_unique_keys
 MatchCondition = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
 
 
+# A source with at most this many rows (counted by the caller) is broadcast to the target.
+BROADCAST_SOURCE_ROWS = 1_000_000
+
+
 def upsert(
     target: DataFrame,
     source: DataFrame,
     keys: Sequence[str],
     update_when: MatchCondition | None = None,
     check_unique: bool = True,
+    source_rows: int | None = None,
 ) -> DataFrame:
     """Rows of ``target`` after upserting ``source`` on ``keys``.
 
     ``update_when(t, s)`` restricts which matched rows are replaced; ``t`` and
     ``s`` return a target or a source column by name. With ``check_unique`` the
-    job fails, before anything is written, when the source holds a non-NULL key twice.
+    job fails, before anything is written, when the source holds a non-NULL key
+    twice. When the caller knows the source has at most ``BROADCAST_SOURCE_ROWS``
+    rows (``source_rows``), the source is broadcast and the target is joined
+    where it lies instead of being shuffled; otherwise both sides are shuffled
+    by key in a full outer join.
     """
     cols = target.columns
     source = source.select(*cols)
@@ -38,11 +47,6 @@ def upsert(
         assert_unique_keys(source, keys, "merge source")
     t = target.withColumn("_in_t", F.lit(True)).alias("t")
     s = source.withColumn("_in_s", F.lit(True)).alias("s")
-    cond = None
-    for k in keys:
-        c = F.col(f"t.`{k}`") == F.col(f"s.`{k}`")
-        cond = c if cond is None else cond & c
-    j = t.join(s, cond, "full_outer")
 
     def tc(name: str) -> Column:
         return F.col(f"t.`{name}`")
@@ -50,12 +54,22 @@ def upsert(
     def sc(name: str) -> Column:
         return F.col(f"s.`{name}`")
 
+    cond = None
+    for k in keys:
+        c = tc(k) == sc(k)
+        cond = c if cond is None else cond & c
     matched = F.col("t._in_t").isNotNull() & F.col("s._in_s").isNotNull()
-    take_source = F.col("t._in_t").isNull()
-    if update_when is None:
-        take_source = take_source | matched
-    else:
-        take_source = take_source | (matched & F.coalesce(update_when(tc, sc), F.lit(False)))
+    replace = matched if update_when is None else matched & F.coalesce(update_when(tc, sc), F.lit(False))
+
+    if source_rows is not None and source_rows <= BROADCAST_SOURCE_ROWS:
+        small = F.broadcast(s)
+        kept = t.join(small, cond, "left").select(*[F.when(replace, sc(c)).otherwise(tc(c)).alias(c) for c in cols])
+        hit = t.join(small, cond, "inner").select(*[sc(k).alias(k) for k in keys]).distinct()
+        new = source.join(F.broadcast(hit), list(keys), "left_anti").select(*cols)
+        return kept.unionByName(new)
+
+    j = t.join(s, cond, "full_outer")
+    take_source = F.col("t._in_t").isNull() | replace
     return j.select(*[F.when(take_source, sc(c)).otherwise(tc(c)).alias(c) for c in cols])
 
 

@@ -6,7 +6,6 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from immolake.sources.store import Warehouse
@@ -88,13 +87,14 @@ def compact_table(
 ) -> tuple[str, str, int, int, int, int]:
     """Rewrites one catalog table into fewer, larger files as a new 'compact' load and re-registers it."""
     spark = wh.spark
-    df = wh.read(db, table) if wh.exists(db, table) else spark.table(f"`{db}`.`{table}`")
+    owned = wh.exists(db, table)
+    df = wh.read(db, table) if owned else spark.table(f"`{db}`.`{table}`")
     files = df.inputFiles()
-    rows_before = df.count()
+    rows_before = wh.row_count(db, table) if owned else df.count()
     n = max(1, min(len(files), math.ceil(_bytes_of(spark, files) / target_bytes)))
     load = wh.write_load(db, table, df, "compact", register=True, num_files=n)
-    after = spark.read.parquet(wh.load_dir(db, table, load))
-    return (db, table, rows_before, after.count(), len(files), len(after.inputFiles()))
+    after = spark.read.parquet(wh.load_dir(db, table, load)).inputFiles()
+    return (db, table, rows_before, wh.row_count(db, table, load), len(files), len(after))
 
 
 def compact_tables(wh: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

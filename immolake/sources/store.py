@@ -7,6 +7,10 @@ Parquet dataset of ``(db, table_name, load_id, loaded_at, operation, row_count)`
 rows, appended after each load is fully written, so a job stopped mid-write
 leaves the table as it was and its rerun overwrites the unrecorded folder.
 
+History entries are small JSON files written through the Hadoop FileSystem API
+under a hidden name and renamed into place, so recording a load runs no Spark job
+and a reader never sees a partial entry.
+
 The current load is also registered in the session catalog under ``db.table``.
 This is a single-writer job convention over plain Parquet; a cluster whose
 catalog has a row-level table format can write the same DataFrames with
@@ -16,6 +20,8 @@ catalog has a row-level table format can write the same DataFrames with
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +50,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._loads: dict[tuple[str, str], int] | None = None
         self._ops: dict[tuple[str, str], dict[int, str]] = {}
+        self._counts: dict[tuple[str, str], dict[int, int]] = {}
 
     # -- layout -----------------------------------------------------------
     def table_dir(self, db: str, table: str) -> str:
@@ -57,20 +64,26 @@ class Warehouse:
         return f"{self.root}/_load_history"
 
     # -- history ----------------------------------------------------------
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def _history_df(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_dir)
-        except Exception:
+        p, fs = self._fs(self.history_dir)
+        if not fs.exists(p):
             return None
+        return self.spark.read.schema(HISTORY_SCHEMA).json(self.history_dir)
 
     def _known_loads(self) -> dict[tuple[str, str], int]:
         if self._loads is None:
             h = self._history_df()
-            rows = [] if h is None else h.select("db", "table_name", "load_id", "operation").collect()
+            rows = [] if h is None else h.select("db", "table_name", "load_id", "operation", "row_count").collect()
             self._loads = {}
             for r in rows:
                 key = (r["db"], r["table_name"])
                 self._ops.setdefault(key, {})[int(r["load_id"])] = r["operation"]
+                self._counts.setdefault(key, {})[int(r["load_id"])] = int(r["row_count"])
                 self._loads[key] = max(self._loads.get(key, 0), int(r["load_id"]))
         return self._loads
 
@@ -198,17 +211,31 @@ class Warehouse:
         self.register_state(db, table, entries[-1][0])
         return [ids[v] for v in values]
 
+    def row_count(self, db: str, table: str, n: int | None = None) -> int:
+        """Rows in the table right after load ``n`` (default: the current load), from the history."""
+        n = self.current_load(db, table) if n is None else n
+        return self._counts.get((db, table), {}).get(int(n), 0)
+
     def _row_count(self, db: str, table: str, n: int) -> int:
-        h = self._history_df()
-        r = h.where((F.col("db") == db) & (F.col("table_name") == table) & (F.col("load_id") == n)).first()
-        return int(r["row_count"]) if r else 0
+        return self.row_count(db, table, n)
 
     def _record(self, db: str, table: str, entries: list[tuple[int, str, int]]) -> None:
-        now = dt.datetime.now(dt.timezone.utc)
-        rows = [(db, table, int(n), now, op, int(c)) for n, op, c in entries]
-        self.spark.createDataFrame(rows, HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(self.history_dir)
-        for n, op, _ in entries:
+        now = dt.datetime.now(dt.timezone.utc).isoformat(timespec="milliseconds")
+        lines = [
+            json.dumps({"db": db, "table_name": table, "load_id": int(n), "loaded_at": now, "operation": op, "row_count": int(c)})
+            for n, op, c in entries
+        ]
+        name = f"{db}.{table}.{entries[0][0]}-{entries[-1][0]}.{uuid.uuid4().hex[:8]}.json"
+        tmp, fs = self._fs(f"{self.history_dir}/.{name}.tmp")
+        out = fs.create(tmp, True)
+        out.write(bytearray(("\n".join(lines) + "\n").encode("utf-8")))
+        out.close()
+        final, _ = self._fs(f"{self.history_dir}/{name}")
+        if not fs.rename(tmp, final):
+            raise OSError(f"could not record load history entry {name}")
+        for n, op, c in entries:
             self._ops.setdefault((db, table), {})[int(n)] = op
+            self._counts.setdefault((db, table), {})[int(n)] = int(c)
             self._known_loads()[(db, table)] = max(self._known_loads().get((db, table), 0), int(n))
 
     def register(self, db: str, table: str, path: str) -> None:

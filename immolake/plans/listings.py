@@ -260,11 +260,12 @@ def listings_bronze_load(spark: SparkSession, folder: str, warehouse: Warehouse
     rows = read_input(spark, folder, "listing_rows")
     current = current_listings(spark, read_input(spark, folder, "page_captures"))
     if current.isEmpty():
-        table = bronze_listings(spark, rows, None)
-    else:
-        assert_unique_keys(current, ["id"], "current listing batch")
-        table = bronze_listings(spark, rows, current)
-    wh.write_load("bronze", "main_castorus", table, "merge")
+        # Nothing to upsert: the table stays as the earlier runs left it.
+        if wh.exists("bronze", "main_castorus"):
+            return wh.read("bronze", "main_castorus")
+        return bronze_listings(spark, rows, None)
+    assert_unique_keys(current, ["id"], "current listing batch")
+    wh.write_load("bronze", "main_castorus", bronze_listings(spark, rows, current), "merge")
     return wh.read("bronze", "main_castorus")
 
 

@@ -28,6 +28,7 @@ from immolake.operators.extract import class_elements
 from immolake.operators.merge import upsert
 from immolake.schemas import FOLLOWED_TOWNS, SALES_COLUMNS, SALES_PRICE_CAP, SALES_PROPERTY_TYPE
 from immolake.session import UTC, new_work_dir
+from immolake.sources.delimited import read_delimited
 from immolake.sources.fetch import download_files
 from immolake.sources.store import Warehouse
 from immolake.sources.tables import read_input
@@ -169,6 +170,35 @@ def sales_bronze_load(spark: SparkSession, folder: str, warehouse: Warehouse | N
     return wh.read("bronze", "dvf_file")
 
 
+def load_sales_files(spark: SparkSession, files_path: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Reads a folder of published sales files (header checked, all text), types and
+    deduplicates the lines, and replaces and registers the raw sales table."""
+    wh = warehouse or Warehouse(spark, new_work_dir(spark, "sales"))
+    raw = read_delimited(spark, files_path)
+    wh.write_load("bronze", "dvf_file", bronze_sales(raw), "overwrite")
+    return wh.read("bronze", "dvf_file")
+
+
+def refresh_sales_files(
+    spark: SparkSession,
+    folder: str,
+    storage_root: str | None = None,
+    warehouse: Warehouse | None = None,
+    transport=None,
+) -> DataFrame | None:
+    """The whole sales refresh: discover the files on the index page, land them once
+    each, then reload the raw sales table from the landed files. Returns None, and
+    writes nothing, when no file could be landed."""
+    root = storage_root or new_work_dir(spark, "sales-files")
+    files = discover_files(read_input(spark, folder, "page_captures"))
+    status = download_files(files, root, url_col="url", path_col="file_name", transport=transport).persist()
+    if status.where(F.col("status") == "ok").isEmpty():
+        status.unpersist()
+        return None
+    status.unpersist()
+    return load_sales_files(spark, f"{root}/*.txt", warehouse)
+
+
 def sales_silver_merge(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Filters, keys and upserts the followed sales into the cleaned sales table."""
     wh = warehouse or Warehouse(spark, new_work_dir(spark, "sales"))

@@ -137,13 +137,14 @@ class Warehouse:
         register: bool = True,
         num_files: int | None = None,
         load_id: int | None = None,
+        options: dict[str, str] | None = None,
     ) -> int:
         """Writes ``df`` as the table's next load (or as ``load_id``, rewriting it), records it,
         and registers it. Returns the load id."""
         n = (self.current_load(db, table) or 0) + 1 if load_id is None else int(load_id)
         path = self.load_dir(db, table, n)
         out = df.repartition(num_files) if num_files else df
-        out.write.mode("overwrite").parquet(path)
+        out.write.mode("overwrite").options(**(options or {})).parquet(path)
         count = self.spark.read.parquet(path).count()
         if operation == APPEND and n > 1:
             count += self._row_count(db, table, n - 1)

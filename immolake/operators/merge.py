@@ -45,6 +45,12 @@ def upsert(
     source = source.select(*cols)
     if check_unique:
         assert_unique_keys(source, keys, "merge source")
+    # A NULL key never matches: such rows bypass the join (they would all meet in one task).
+    keyed = F.lit(True)
+    for k in keys:
+        keyed = keyed & F.col(k).isNotNull()
+    passthrough = target.where(~keyed).unionByName(source.where(~keyed))
+    target, source = target.where(keyed), source.where(keyed)
     t = target.withColumn("_in_t", F.lit(True)).alias("t")
     s = source.withColumn("_in_s", F.lit(True)).alias("s")
 
@@ -66,11 +72,12 @@ def upsert(
         kept = t.join(small, cond, "left").select(*[F.when(replace, sc(c)).otherwise(tc(c)).alias(c) for c in cols])
         hit = t.join(small, cond, "inner").select(*[sc(k).alias(k) for k in keys]).distinct()
         new = source.join(F.broadcast(hit), list(keys), "left_anti").select(*cols)
-        return kept.unionByName(new)
+        return kept.unionByName(new).unionByName(passthrough)
 
     j = t.join(s, cond, "full_outer")
     take_source = F.col("t._in_t").isNull() | replace
-    return j.select(*[F.when(take_source, sc(c)).otherwise(tc(c)).alias(c) for c in cols])
+    merged = j.select(*[F.when(take_source, sc(c)).otherwise(tc(c)).alias(c) for c in cols])
+    return merged.unionByName(passthrough)
 
 
 def replay_newer_only(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from immolake.functions.columns import positive_number, town_key
 from immolake.operators.dedupe import first_per_key
+from immolake.operators.quantiles import exact_median
 from immolake.operators.queue import first_matching_provider, load_providers
 from immolake.plans.sales import SALES_PRICE_PER_M2_MONTHLY_SQL, bronze_sales, price_per_m2_monthly
 from immolake.schemas import NOT_FOUND
@@ -28,9 +29,9 @@ def asking_prices(spark: SparkSession, listing_rows: DataFrame) -> DataFrame:
 
 def asking_vs_sold(spark: SparkSession, listing_rows: DataFrame, sales_monthly: DataFrame) -> DataFrame:
     """Median asking vs sold price per m² by town and month, with the gap between them."""
-    asking = asking_prices(spark, listing_rows).groupBy("town", "month").agg(
-        F.count("*").alias("n_listings"), F.median("ratio").alias("asking_median_m2")
-    )
+    prices = asking_prices(spark, listing_rows)
+    counts = prices.groupBy("town", "month").agg(F.count("*").alias("n_listings"))
+    asking = counts.join(exact_median(prices, ["town", "month"], "ratio", "asking_median_m2"), ["town", "month"])
     sold = sales_monthly.where(F.col("type_local") == "Appartement").select(
         "town", "month", F.col("n_sales"), F.col("median_price_m2").alias("sold_median_m2")
     )

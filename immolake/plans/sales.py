@@ -26,6 +26,7 @@ from immolake.functions.columns import (
 from immolake.operators.dedupe import assert_unique_keys, first_per_key
 from immolake.operators.extract import class_elements
 from immolake.operators.merge import upsert
+from immolake.operators.quantiles import exact_median
 from immolake.schemas import FOLLOWED_TOWNS, SALES_COLUMNS, SALES_PRICE_CAP, SALES_PROPERTY_TYPE
 from immolake.session import UTC, new_work_dir
 from immolake.sources.delimited import read_delimited
@@ -124,11 +125,10 @@ def sold_ratios(bronze: DataFrame, types: tuple[str, ...] = ("Appartement", "Mai
 def price_per_m2_monthly(bronze: DataFrame) -> DataFrame:
     """Gold: sales count, mean and median price per m² by town, type and month."""
     r = sold_ratios(bronze).where(F.col("month").isNotNull())
-    return r.groupBy("town", "type_local", "month").agg(
-        F.count("*").alias("n_sales"),
-        F.avg("ratio").alias("avg_price_m2"),
-        F.median("ratio").alias("median_price_m2"),
-    )
+    keys = ["town", "type_local", "month"]
+    stats = r.groupBy(*keys).agg(F.count("*").alias("n_sales"), F.avg("ratio").alias("avg_price_m2"))
+    medians = exact_median(r, keys, "ratio", "median_price_m2")
+    return stats.join(medians, keys, "left").select(*keys, "n_sales", "avg_price_m2", "median_price_m2")
 
 
 def price_quantiles_approx(bronze: DataFrame, accuracy: int = 10_000) -> DataFrame:

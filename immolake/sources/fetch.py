@@ -9,6 +9,11 @@ a recomputed plan would fetch again.
 The transport is pluggable: any picklable object with ``get(url) -> (status,
 bytes | None, error | None)``. The default uses ``urllib`` and supports
 ``http``, ``https`` and ``file`` URLs.
+
+A host that fails ``MAX_HOST_FAILURES`` times in a row without answering (name
+lookup or connection errors) is not tried again by the same task: its remaining
+URLs get a failure row naming the last error, so a dead host costs seconds,
+not one timeout per URL.
 """
 
 from __future__ import annotations
@@ -28,6 +33,37 @@ from immolake.functions.columns import url_host
 from immolake.session import ship_package
 
 
+MAX_HOST_FAILURES = 3
+
+
+class _HostGate:
+    """Per-task spacing of requests to a host, and a breaker for hosts that never answer."""
+
+    def __init__(self, min_interval: float):
+        self.min_interval = min_interval
+        self.last: dict[str, float] = {}
+        self.dead: dict[str, int] = {}
+        self.error: dict[str, str] = {}
+
+    def blocked(self, host: str) -> str | None:
+        if self.dead.get(host, 0) >= MAX_HOST_FAILURES:
+            return f"host skipped after {MAX_HOST_FAILURES} failures: {self.error.get(host)}"
+        return None
+
+    def wait(self, host: str) -> None:
+        delay = self.last.get(host, 0.0) + self.min_interval - time.monotonic()
+        if delay > 0:
+            time.sleep(delay)
+
+    def done(self, host: str, status: int | None, err: str | None) -> None:
+        if status is None:
+            self.dead[host] = self.dead.get(host, 0) + 1
+            self.error[host] = err or ""
+        else:
+            self.dead[host] = 0
+            self.last[host] = time.monotonic()
+
+
 class UrllibTransport:
     """HTTP(S) and file transport with request headers and a timeout."""
 
@@ -79,21 +115,18 @@ def fetch_pages(
     src = src.sortWithinPartitions("host", "url")
 
     def run(batches):
-        last: dict[str, float] = {}
+        gate = _HostGate(min_interval)
         for pdf in batches:
             out = []
             for url, host in zip(pdf["url"], pdf["host"]):
-                wait = last.get(host, 0.0) + min_interval - time.monotonic()
-                if wait > 0:
-                    time.sleep(wait)
+                skipped = gate.blocked(host)
+                if skipped:
+                    out.append((url, None, None, skipped, time.time_ns() // 1000))
+                    continue
+                gate.wait(host)
                 status, body, err = tr.get(url)
-                if status is not None:
-                    last[host] = time.monotonic()
-                html = None
-                if body is not None and status == 200:
-                    html = body.decode("utf-8", errors="replace")
-                elif body is not None and status is not None:
-                    html = body.decode("utf-8", errors="replace")
+                gate.done(host, status, err)
+                html = body.decode("utf-8", errors="replace") if body is not None and status is not None else None
                 out.append((url, html, status, err, time.time_ns() // 1000))
             if out:
                 yield pd.DataFrame.from_records(out, columns=FETCH_SCHEMA.names).astype({"status": "Int32"})
@@ -145,19 +178,20 @@ def download_files(
     )
 
     def run(batches):
-        last: dict[str, float] = {}
+        gate = _HostGate(min_interval)
         for pdf in batches:
             out = []
             for url, path, host in zip(pdf["url"], pdf["path"], pdf["host"]):
                 if url in skip_values or path in skip_values:
                     out.append((url, path, "skipped", None, 0, None))
                     continue
-                wait = last.get(host, 0.0) + min_interval - time.monotonic()
-                if wait > 0:
-                    time.sleep(wait)
+                skipped = gate.blocked(host)
+                if skipped:
+                    out.append((url, path, "error", None, 0, skipped))
+                    continue
+                gate.wait(host)
                 status, body, err = tr.get(url)
-                if status is not None:
-                    last[host] = time.monotonic()
+                gate.done(host, status, err)
                 if status == 200 and body is not None:
                     target = root + "/" + path.lstrip("/")
                     try:

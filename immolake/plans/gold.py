@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immolake.functions.columns import positive_number, town_key
 from immolake.operators.dedupe import first_per_key
+from immolake.plans.changes import CHANGE_PRICE_CUTS_SQL, latest_changes, price_changes
 from immolake.operators.quantiles import exact_median
 from immolake.operators.queue import first_matching_provider, load_providers
 from immolake.plans.sales import SALES_PRICE_PER_M2_MONTHLY_SQL, bronze_sales, price_per_m2_monthly
 from immolake.schemas import NOT_FOUND
-from immolake.session import utc_month
+from immolake.session import utc_date, utc_month
 from immolake.sources.tables import read_input
 
 
@@ -88,3 +89,102 @@ SELECT g.town, g.month, g.n_listings, g.asking_median_m2, coalesce(s.n_sales, 0)
        s.median_price_m2 AS sold_median_m2, g.asking_median_m2 / s.median_price_m2 - 1 AS gap
 FROM g LEFT JOIN s ON g.town = s.town AND g.month = s.month
 """
+
+
+# -- further gold tables ------------------------------------------------------------------
+
+
+def listing_towns(spark: SparkSession, listing_rows: DataFrame) -> DataFrame:
+    """Each listing's town: from its latest scraped row (then smallest page and row)."""
+    last = first_per_key(
+        listing_rows, ["id"], [F.col("update_date_main_table").desc(), F.col("page_no"), F.col("row_no")]
+    )
+    return last.select("id", town_key("ville").alias("town"))
+
+
+def price_changes_by_town(spark: SparkSession, listing_rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per town and month of the change: price cuts, rises, and the mean and median cut in percent."""
+    towns = listing_towns(spark, listing_rows)
+    c = changes.where(F.col("change_date").isNotNull()).join(towns, "id").select(
+        "town", F.date_format("change_date", "yyyy-MM").alias("month"), "direction", "pct_change"
+    )
+    counts = c.groupBy("town", "month").agg(
+        F.count_if(F.col("direction") == "down").alias("n_cuts"),
+        F.count_if(F.col("direction") == "up").alias("n_rises"),
+        F.avg(F.when(F.col("direction") == "down", F.col("pct_change"))).alias("avg_cut_pct"),
+    )
+    cuts = c.where(F.col("direction") == "down")
+    med = exact_median(cuts, ["town", "month"], "pct_change", "median_cut_pct")
+    return counts.join(med, ["town", "month"], "left").select(
+        "town", "month", "n_cuts", "n_rises", "avg_cut_pct", "median_cut_pct"
+    )
+
+
+def relistings(spark: SparkSession, listing_rows: DataFrame) -> DataFrame:
+    """Listings that were missing from one or more scrape runs and then came back.
+
+    Runs are numbered over the calendar of all scrape dates (a small table: one
+    row per run). One row per return: the last date seen before the gap, the
+    date seen again, the runs missed, and the asking price on both dates (each
+    run's first row of the listing by page and row).
+    """
+    rows = listing_rows.select(
+        "id", utc_date(spark, "update_date_main_table").alias("run"), "prix", "page_no", "row_no"
+    )
+    calendar = rows.select("run").distinct()
+    numbered = calendar.select("run", F.row_number().over(Window.orderBy("run")).alias("run_no"))
+    firsts = first_per_key(rows, ["id", "run"], ["page_no", "row_no"]).join(F.broadcast(numbered), "run")
+    w = Window.partitionBy("id").orderBy("run_no")
+    seq = firsts.select(
+        "id", "run", "run_no", "prix",
+        F.lead("run").over(w).alias("back_run"),
+        F.lead("run_no").over(w).alias("back_no"),
+        F.lead("prix").over(w).alias("back_prix"),
+    )
+    gaps = seq.where(F.col("back_no") - F.col("run_no") > 1)
+    return gaps.select(
+        "id",
+        F.col("run").alias("left_on"),
+        F.col("back_run").alias("back_on"),
+        (F.col("back_no") - F.col("run_no") - 1).cast("int").alias("runs_missed"),
+        F.col("prix").alias("prix_before"),
+        F.col("back_prix").alias("prix_after"),
+    )
+
+
+def price_changes_by_town_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold: price cuts and rises per town and month, with the typical size of a cut."""
+    changes = price_changes(latest_changes(read_input(spark, folder, "change_rows")))
+    return price_changes_by_town(spark, read_input(spark, folder, "listing_rows"), changes)
+
+
+def listing_relisted(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold: listings that disappeared for one or more scrape runs and came back."""
+    return relistings(spark, read_input(spark, folder, "listing_rows"))
+
+
+PRICE_CHANGES_BY_TOWN_SQL = f"""
+WITH t AS (SELECT id, upper(regexp_replace(split_part(ville, '(', 1), '^\\s+|\\s+$', '', 'g')) AS town FROM (
+             SELECT *, row_number() OVER (PARTITION BY id ORDER BY update_date_main_table DESC, page_no, row_no) AS rn
+             FROM listing_rows) WHERE rn = 1),
+c AS (SELECT t.town, strftime(p.change_date, '%Y-%m') AS month, p.direction, p.pct_change
+      FROM ({CHANGE_PRICE_CUTS_SQL}) p JOIN t ON p.id = t.id WHERE p.change_date IS NOT NULL)
+SELECT town, month, count(*) FILTER (WHERE direction = 'down') AS n_cuts, count(*) FILTER (WHERE direction = 'up') AS n_rises,
+       avg(pct_change) FILTER (WHERE direction = 'down') AS avg_cut_pct,
+       median(pct_change) FILTER (WHERE direction = 'down') AS median_cut_pct
+FROM c GROUP BY town, month
+"""
+
+LISTING_RELISTED_SQL = """
+WITH r AS (SELECT id, CAST(timezone('UTC', update_date_main_table) AS DATE) AS run, prix, page_no, row_no FROM listing_rows),
+cal AS (SELECT run, row_number() OVER (ORDER BY run) AS run_no FROM (SELECT DISTINCT run FROM r)),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, run ORDER BY page_no, row_no) AS rn FROM r) WHERE rn = 1),
+s AS (SELECT f.id, f.run, cal.run_no, f.prix,
+             lead(f.run) OVER (PARTITION BY f.id ORDER BY cal.run_no) AS back_run,
+             lead(cal.run_no) OVER (PARTITION BY f.id ORDER BY cal.run_no) AS back_no,
+             lead(f.prix) OVER (PARTITION BY f.id ORDER BY cal.run_no) AS back_prix
+      FROM f JOIN cal ON f.run = cal.run)
+SELECT id, run AS left_on, back_run AS back_on, CAST(back_no - run_no - 1 AS INTEGER) AS runs_missed,
+       prix AS prix_before, back_prix AS prix_after
+FROM s WHERE back_no - run_no > 1
+"""

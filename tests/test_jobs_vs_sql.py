@@ -23,6 +23,8 @@ JOBS = [
     ("listing_price_history", listings.listing_price_history, listings.LISTING_PRICE_HISTORY_SQL),
     ("listing_days_on_market", listings.listing_days_on_market, listings.LISTING_DAYS_ON_MARKET_SQL),
     ("asking_vs_sold_by_town", gold.asking_vs_sold_by_town, gold.ASKING_VS_SOLD_SQL),
+    ("price_changes_by_town_month", gold.price_changes_by_town_month, gold.PRICE_CHANGES_BY_TOWN_SQL),
+    ("listing_relisted", gold.listing_relisted, gold.LISTING_RELISTED_SQL),
     ("sales_bronze_load", sales.sales_bronze_load, sales.SALES_BRONZE_SQL),
     ("sales_hash_collisions", sales.sales_hash_collisions, sales.SALES_HASH_COLLISIONS_SQL),
     ("sales_business_key", sales.sales_business_key, sales.SALES_BUSINESS_KEY_SQL),

@@ -31,7 +31,8 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "m
     # Running count within each (task, group); tasks hold contiguous, sorted slices.
     local = Window.partitionBy("_p", *g).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = ranged.withColumn("_local", F.sum("_c").over(local))
-    per_task = ranked.groupBy("_p", *g).agg(F.sum("_c").alias("_t"))
+    # A slice's total is its last running count; this reuses the slices' partitioning.
+    per_task = ranked.groupBy("_p", *g).agg(F.max("_local").alias("_t"))
     before = Window.partitionBy(*g).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_task.select(
         "_p", *g, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),

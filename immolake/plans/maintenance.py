@@ -72,13 +72,15 @@ def catalog_inventory(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(catalog_tables(spark), INVENTORY_SCHEMA)
 
 
-def _bytes_of(spark: SparkSession, files: list[str]) -> int:
+def _bytes_of(spark: SparkSession, paths: list[str], summary: bool) -> int:
+    """Total size of files, or of folders (one content summary per folder) when ``summary``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     total = 0
-    for f in files:
+    for f in paths:
         p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+        fs = p.getFileSystem(conf)
+        total += fs.getContentSummary(p).getLength() if summary else fs.getFileStatus(p).getLen()
     return total
 
 
@@ -91,7 +93,8 @@ def compact_table(
     df = wh.read(db, table) if owned else spark.table(f"`{db}`.`{table}`")
     files = df.inputFiles()
     rows_before = wh.row_count(db, table) if owned else df.count()
-    n = max(1, min(len(files), math.ceil(_bytes_of(spark, files) / target_bytes)))
+    size = _bytes_of(spark, wh.state_paths(db, table), True) if owned else _bytes_of(spark, files, False)
+    n = max(1, min(len(files), math.ceil(size / target_bytes)))
     load = wh.write_load(db, table, df, "compact", register=True, num_files=n)
     after = spark.read.parquet(wh.load_dir(db, table, load)).inputFiles()
     return (db, table, rows_before, wh.row_count(db, table, load), len(files), len(after))

@@ -95,6 +95,11 @@ class Warehouse:
             first -= 1
         return [self.load_dir(db, table, i) for i in range(first, n + 1)]
 
+    def state_paths(self, db: str, table: str, load_id: int | None = None) -> list[str]:
+        """Folders holding the table's state after a load (default: the current load)."""
+        n = self.current_load(db, table) if load_id is None else int(load_id)
+        return self._load_paths(db, table, n)
+
     def current_load(self, db: str, table: str) -> int | None:
         return self._known_loads().get((db, table))
 

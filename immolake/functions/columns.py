@@ -132,12 +132,3 @@ def text_or_nan(c: Column | str) -> Column:
 def mddyyyy_date(text: Column | str) -> Column:
     """A change date 'Mddyyyy' (month without leading zero) as a DATE, NULL when invalid."""
     return F.try_to_date(F.lpad(_c(text), 8, "0"), "MMddyyyy")
-
-
-def like_any(c: Column | str, patterns: Iterable[str]) -> Column:
-    """True when the value matches any SQL LIKE pattern."""
-    cs = [_c(c).like(p) for p in patterns]
-    out = F.lit(False)
-    for x in cs:
-        out = out | x
-    return out

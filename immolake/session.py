@@ -125,15 +125,16 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     data = buf.getvalue()
     digest = hashlib.sha1(data).hexdigest()[:16]
-    folder = f"{shared_dir(spark)}/immolake-pyfiles"
-    local = folder[len("file:") :] if folder.startswith("file:") else folder
-    path = f"{local}/immolake-{digest}.zip"
-    if "://" not in local:
-        os.makedirs(local, exist_ok=True)
-        if not os.path.exists(path):
-            tmp = f"{path}.part-{os.getpid()}"
-            with open(tmp, "wb") as f:
-                f.write(data)
-            os.replace(tmp, path)
-        sc.addPyFile(path)
+    path = f"{shared_dir(spark)}/immolake-pyfiles/immolake-{digest}.zip"
+    jvm = sc._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(target):
+        tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.part-{os.getpid()}")
+        out = fs.create(tmp, True)
+        out.write(bytearray(data))
+        out.close()
+        if not fs.rename(tmp, target) and not fs.exists(target):
+            raise OSError(f"could not store {path}")
+    sc.addPyFile(str(target.toUri()) if "://" in path else path)
     _SHIPPED.add(id(sc))

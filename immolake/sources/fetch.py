@@ -18,7 +18,6 @@ not one timeout per URL.
 
 from __future__ import annotations
 
-import os
 import time
 import urllib.error
 import urllib.request
@@ -64,6 +63,30 @@ class _HostGate:
             self.last[host] = time.monotonic()
 
 
+class _Storage:
+    """Writes files below a root folder of any filesystem pyarrow can open (local, HDFS, S3).
+
+    A file is written under a unique temporary name and then moved to its final
+    path, so a retried task never leaves a partial file there.
+    """
+
+    def __init__(self, root: str):
+        import pyarrow.fs as pafs
+
+        uri = root if "://" in root else "file://" + (root[len("file:") :] if root.startswith("file:") else root)
+        self.fs, self.base = pafs.FileSystem.from_uri(uri)
+        self.base = self.base.rstrip("/")
+
+    def save(self, path: str, body: bytes) -> None:
+        target = f"{self.base}/{path.lstrip('/')}"
+        parent = target.rsplit("/", 1)[0]
+        self.fs.create_dir(parent, recursive=True)
+        tmp = f"{target}.part-{uuid.uuid4().hex}"
+        with self.fs.open_output_stream(tmp) as f:
+            f.write(body)
+        self.fs.move(tmp, target)
+
+
 class UrllibTransport:
     """HTTP(S) and file transport with request headers and a timeout."""
 
@@ -161,9 +184,10 @@ def download_files(
     """Saves each ``url`` under ``storage_root`` + ``path`` with a status row per file.
 
     Each (url, path) pair is downloaded once. A file is written to a unique
-    temporary name and then renamed, so a retried task never leaves a partial
+    temporary name and then moved, so a retried task never leaves a partial
     file at the final path. One failure does not stop the batch. ``storage_root``
-    must be a folder every executor sees (a shared mount).
+    is a shared folder or URI every executor can write (``hdfs://``, ``s3://``,
+    a shared mount).
     """
     ship_package(manifest.sparkSession)
     tr = transport or UrllibTransport()
@@ -179,6 +203,7 @@ def download_files(
 
     def run(batches):
         gate = _HostGate(min_interval)
+        store = _Storage(root)
         for pdf in batches:
             out = []
             for url, path, host in zip(pdf["url"], pdf["path"], pdf["host"]):
@@ -193,15 +218,10 @@ def download_files(
                 status, body, err = tr.get(url)
                 gate.done(host, status, err)
                 if status == 200 and body is not None:
-                    target = root + "/" + path.lstrip("/")
                     try:
-                        os.makedirs(os.path.dirname(target), exist_ok=True)
-                        tmp = f"{target}.part-{uuid.uuid4().hex}"
-                        with open(tmp, "wb") as f:
-                            f.write(body)
-                        os.replace(tmp, target)
+                        store.save(path, body)
                         out.append((url, path, "ok", status, len(body), None))
-                    except OSError as e:
+                    except Exception as e:
                         out.append((url, path, "error", status, 0, f"{type(e).__name__}: {e}"))
                 else:
                     out.append((url, path, "error", status, 0, err))

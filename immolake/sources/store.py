@@ -126,12 +126,6 @@ class Warehouse:
             raise ValueError(f"{db}.{table} has no load {load_id if load_id is not None else '(none)'}")
         return self.spark.read.parquet(*self._load_paths(db, table, n))
 
-    def read_or_empty(self, db: str, table: str, schema: StructType) -> DataFrame:
-        """The current table, or an empty one with ``schema`` when it does not exist yet."""
-        if self.exists(db, table):
-            return self.read(db, table)
-        return self.spark.createDataFrame([], schema)
-
     # -- write ------------------------------------------------------------
     def write_load(
         self,
@@ -152,7 +146,7 @@ class Warehouse:
         out.write.mode("overwrite").options(**(options or {})).parquet(path)
         count = self.spark.read.parquet(path).count()
         if operation == APPEND and n > 1:
-            count += self._row_count(db, table, n - 1)
+            count += self.row_count(db, table, n - 1)
         if self._ops.get((db, table), {}).get(n) is None:
             self._record(db, table, [(n, operation, count)])
         if register:
@@ -208,7 +202,7 @@ class Warehouse:
             .parquet(self.table_dir(db, table))
         )
         rows.unpersist()
-        total = self._row_count(db, table, start - 1) if start > 1 else 0
+        total = self.row_count(db, table, start - 1) if start > 1 else 0
         entries = []
         for v in values:
             total += counts.get(ids[v], 0)
@@ -222,9 +216,6 @@ class Warehouse:
         n = self.current_load(db, table) if n is None else n
         return self._counts.get((db, table), {}).get(int(n), 0)
 
-    def _row_count(self, db: str, table: str, n: int) -> int:
-        return self.row_count(db, table, n)
-
     def _record(self, db: str, table: str, entries: list[tuple[int, str, int]]) -> None:
         now = dt.datetime.now(dt.timezone.utc).isoformat(timespec="milliseconds")
         lines = [

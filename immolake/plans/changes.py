@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolake.functions.columns import mddyyyy_date, trim_ws
-from immolake.operators.dedupe import latest_per_key
+from immolake.operators.dedupe import latest_capture_keys, latest_per_key
 from immolake.operators.extract import attribute_table_rows
 from immolake.schemas import CHANGE_COLUMNS, CHANGE_KEY, NOT_AVAILABLE, PLACEHOLDER_CHANGE_DATE
 from immolake.session import as_utc
@@ -52,27 +52,32 @@ def price_changes(latest: DataFrame) -> DataFrame:
 
 def history_events(
     queue: DataFrame,
-    captures: DataFrame,
+    pages: DataFrame,
     as_of: dt.datetime | str,
 ) -> DataFrame:
     """Change events of each queued listing (``id``, ``link``) from its latest captured history page.
 
-    ``captures`` holds the latest capture per URL. A listing without a successful
-    capture, or whose page has no row in a ``width="98%"`` table, gets one
-    placeholder row with a NULL link, stamped with the capture time or ``as_of``.
+    ``pages`` holds captures (``url``, ``html``, ``status``, ``fetched_at``). A
+    listing without a successful latest capture, or whose page has no row in a
+    ``width="98%"`` table, gets one placeholder row with a NULL link, stamped with
+    the capture time or ``as_of``. Pages are parsed where they are read; only the
+    parsed rows of each URL's latest capture are joined to the queue.
     """
+    pages = pages.select("url", "html", "status", "fetched_at")
+    latest = latest_capture_keys(pages)
     q = queue.select("id", "link")
-    j = q.join(captures.select("url", "html", "status", "fetched_at"), q["link"] == captures["url"], "left")
-    ok = j.where(F.col("status") == 200).select(
-        "id", "link", "html", F.unix_micros("fetched_at").alias("fetched_us")
+    j = q.join(latest, q["link"] == latest["url"], "left").select("id", "link", "status", "fetched_at")
+    ok = pages.where(F.col("status") == 200).select("url", "html", F.unix_micros("fetched_at").alias("fetched_us"))
+    rows = attribute_table_rows(ok, keep=("url", "fetched_us"), attribute="width", value="98%").select(
+        "url", F.timestamp_micros("fetched_us").alias("fetched_at"), "cell1", "cell2"
     )
-    rows = attribute_table_rows(ok, keep=("id", "link", "fetched_us"), attribute="width", value="98%")
-    events = rows.select(
-        "id",
+    hit = j.where(F.col("status") == 200)
+    events = hit.join(rows, (hit["link"] == rows["url"]) & (hit["fetched_at"] == rows["fetched_at"])).select(
+        hit["id"],
         F.col("cell1").alias("date_mddyyyy"),
         F.col("cell2").alias("change_description"),
-        "link",
-        F.timestamp_micros("fetched_us").alias("update_date_change"),
+        hit["link"],
+        hit["fetched_at"].alias("update_date_change"),
     )
     missing = j.join(events.select("id").distinct(), "id", "left_anti").select(
         "id",

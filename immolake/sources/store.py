@@ -23,7 +23,7 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -143,8 +143,10 @@ class Warehouse:
         n = (self.current_load(db, table) or 0) + 1 if load_id is None else int(load_id)
         path = self.load_dir(db, table, n)
         out = df.repartition(num_files) if num_files else df
-        out.write.mode("overwrite").options(**(options or {})).parquet(path)
-        count = self.spark.read.parquet(path).count()
+        # The row count is collected by the write job itself (no second pass).
+        seen = Observation(f"load_{uuid.uuid4().hex[:8]}")
+        out.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**(options or {})).parquet(path)
+        count = int(seen.get["rows"])
         if operation == APPEND and n > 1:
             count += self.row_count(db, table, n - 1)
         if self._ops.get((db, table), {}).get(n) is None:

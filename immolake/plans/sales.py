@@ -206,7 +206,8 @@ def sales_silver_merge(spark: SparkSession, folder: str, warehouse: Warehouse |
     source = keyed_sales(followed_sales(bronze), dt.datetime.now(UTC))
     assert_unique_keys(source, ["dvf_id"], "cleaned sales source")
     if wh.exists("silver", "dvf_table"):
-        merged = upsert(wh.read("silver", "dvf_table"), source, ["dvf_id"], check_unique=False)
+        source = source.persist()
+        merged = upsert(wh.read("silver", "dvf_table"), source, ["dvf_id"], check_unique=False, source_rows=source.count())
     else:
         merged = source
     wh.write_load("silver", "dvf_table", merged, "merge")

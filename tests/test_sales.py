@@ -67,3 +67,18 @@ def test_a_file_with_another_header_fails(spark, work_dir):
     write_file(folder, "b.txt", header, full_lines())
     with pytest.raises(Exception):
         read_delimited(spark, folder).collect()
+
+
+def test_second_merge_keeps_rows_and_renews_created_date(spark, data_dir):
+    from immolake.plans.sales import sales_silver_merge
+    from immolake.session import new_work_dir
+    from immolake.sources.store import Warehouse
+
+    folder = os.path.join(data_dir, "sf0.001")
+    wh = Warehouse(spark, new_work_dir(spark, "sales-twice"))
+    first = {r["dvf_id"]: r for r in sales_silver_merge(spark, folder, wh).collect()}
+    second = {r["dvf_id"]: r for r in sales_silver_merge(spark, folder, wh).collect()}
+    assert first.keys() == second.keys()
+    some = next(iter(first))
+    assert second[some]["created_date"] >= first[some]["created_date"]
+    assert [c for c in first[some].asDict() if c != "created_date" and first[some][c] != second[some][c]] == []

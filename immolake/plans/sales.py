@@ -211,6 +211,7 @@ def sales_silver_merge(spark: SparkSession, folder: str, warehouse: Warehouse |
     else:
         merged = source
     wh.write_load("silver", "dvf_table", merged, "merge")
+    source.unpersist()
     return wh.read("silver", "dvf_table")
 
 

@@ -139,10 +139,11 @@ class Warehouse:
         options: dict[str, str] | None = None,
     ) -> int:
         """Writes ``df`` as the table's next load (or as ``load_id``, rewriting it), records it,
-        and registers it. Returns the load id."""
+        and registers it. ``num_files`` merges the input into at most that many files
+        without a shuffle. Returns the load id."""
         n = (self.current_load(db, table) or 0) + 1 if load_id is None else int(load_id)
         path = self.load_dir(db, table, n)
-        out = df.repartition(num_files) if num_files else df
+        out = df.coalesce(num_files) if num_files else df
         # The row count is collected by the write job itself (no second pass).
         seen = Observation(f"load_{uuid.uuid4().hex[:8]}")
         out.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**(options or {})).parquet(path)

@@ -23,7 +23,7 @@ from immolake.operators.queue import (
 )
 from immolake.plans.images import IMAGES_SILVER_SQL, silver_images
 from immolake.plans.listings import LISTINGS_SILVER_MERGE_SQL, bronze_listings, current_listings, silver_listings
-from immolake.schemas import CHANGE_BATCH_SIZE, CHANGE_STALENESS_DAYS, DEFAULT_AS_OF
+from immolake.schemas import CHANGE_BATCH_SIZE, CHANGE_STALENESS_DAYS, DEFAULT_AS_OF, NOT_AVAILABLE
 from immolake.session import midnight_cutoff, new_work_dir
 from immolake.sources.store import Warehouse
 from immolake.sources.tables import read_input
@@ -209,3 +209,40 @@ SELECT provider, kind, count(*) FILTER (WHERE ts IS NULL) AS n_never,
        count(*) FILTER (WHERE ts >= cutoff) AS n_fresh
 FROM k GROUP BY provider, kind
 """
+
+
+def image_coverage(listings: DataFrame, images: DataFrame, providers: list[Provider]) -> DataFrame:
+    """Per provider: cleaned listings with at least one real image, with placeholder rows only,
+    or with no image row at all, and the share with images."""
+    per_id = images.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max((F.col("image_path") != F.lit(NOT_AVAILABLE)).cast("int")).alias("_real")
+    )
+    x = listings.select("id", "source_link").join(per_id, "id", "left").withColumn(
+        "provider", F.explode(matching_providers("source_link", providers))
+    )
+    g = x.groupBy("provider").agg(
+        F.count("*").alias("n_listings"),
+        F.count_if(F.col("_real") == 1).alias("n_with_images"),
+        F.count_if(F.col("_real") == 0).alias("n_placeholder_only"),
+        F.count_if(F.col("_real").isNull()).alias("n_never"),
+    )
+    return g.withColumn("share_with_images", F.col("n_with_images") / F.col("n_listings"))
+
+
+def image_coverage_by_provider(spark: SparkSession, folder: str) -> DataFrame:
+    """Monitoring: how many of each provider's listings have images, placeholders only, or none."""
+    providers = load_providers(read_input(spark, folder, "providers"))
+    listings = silver_listings(spark, read_input(spark, folder, "listing_rows"))
+    return image_coverage(listings, silver_images(read_input(spark, folder, "image_rows")), providers)
+
+
+IMAGE_COVERAGE_SQL = f"""
+WITH s AS ({LISTINGS_SILVER_MERGE_SQL}),
+i AS (SELECT id, max(CASE WHEN image_path <> 'not available' THEN 1 ELSE 0 END) AS real
+      FROM ({IMAGES_SILVER_SQL}) x WHERE id IS NOT NULL GROUP BY id),
+m AS (SELECT p.provider, i.real FROM s LEFT JOIN i ON s.id = i.id JOIN providers p ON s.source_link LIKE p.link_pattern)
+SELECT provider, count(*) AS n_listings, count(*) FILTER (WHERE real = 1) AS n_with_images,
+       count(*) FILTER (WHERE real = 0) AS n_placeholder_only, count(*) FILTER (WHERE real IS NULL) AS n_never,
+       count(*) FILTER (WHERE real = 1) / count(*) AS share_with_images
+FROM m GROUP BY provider
+"""

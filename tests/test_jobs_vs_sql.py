@@ -14,6 +14,7 @@ JOBS = [
     ("change_price_cuts", changes.change_price_cuts, changes.CHANGE_PRICE_CUTS_SQL),
     ("freshness_status_report", freshness.freshness_status_report, freshness.FRESHNESS_STATUS_REPORT_SQL),
     ("page_fetch_outcomes", pages.page_fetch_outcomes, pages.PAGE_FETCH_OUTCOMES_SQL),
+    ("image_coverage_by_provider", freshness.image_coverage_by_provider, freshness.IMAGE_COVERAGE_SQL),
     ("image_refresh_queue", freshness.image_refresh_queue, freshness.IMAGE_REFRESH_QUEUE_SQL),
     ("images_silver_merge", images.images_silver_merge, images.IMAGES_SILVER_SQL),
     ("image_duplicate_key_audit", images.image_duplicate_key_audit, images.IMAGE_DUPLICATE_KEY_AUDIT_SQL),

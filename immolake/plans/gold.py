@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from immolake.functions.columns import positive_number, town_key
+from immolake.functions.columns import positive_number, town_key, trim_ws
 from immolake.operators.dedupe import first_per_key
 from immolake.plans.changes import CHANGE_PRICE_CUTS_SQL, latest_changes, price_changes
 from immolake.operators.quantiles import exact_median
 from immolake.operators.queue import first_matching_provider, load_providers
-from immolake.plans.sales import SALES_PRICE_PER_M2_MONTHLY_SQL, bronze_sales, price_per_m2_monthly
+from immolake.plans.sales import SALES_BRONZE_SQL, SALES_PRICE_PER_M2_MONTHLY_SQL, bronze_sales, price_per_m2_monthly
 from immolake.schemas import NOT_FOUND
 from immolake.session import utc_date, utc_month
 from immolake.sources.tables import read_input
@@ -188,3 +188,111 @@ SELECT id, run AS left_on, back_run AS back_on, CAST(back_no - run_no - 1 AS INT
        prix AS prix_before, back_prix AS prix_after
 FROM s WHERE back_no - run_no > 1
 """
+
+
+# Width of an area band (m²) and how many months after a listing was last seen count as its market.
+AREA_BAND_M2 = 10
+MATCH_MONTHS = 3
+
+
+def _month_index(month_text) -> F.Column:
+    return F.substring(month_text, 1, 4).cast("int") * 12 + F.substring(month_text, 6, 2).cast("int") - 1
+
+
+def listing_sale_matches(
+    spark: SparkSession,
+    listing_rows: DataFrame,
+    bronze: DataFrame,
+    band_m2: int = AREA_BAND_M2,
+    months: int = MATCH_MONTHS,
+) -> DataFrame:
+    """Each listing's last asking price per m² against sales of the same town, type and area
+    band in the months after it was last seen.
+
+    Sales are first aggregated per (town, type, band, month), so a listing meets at
+    most ``months`` aggregated rows and no listing-by-sale pairs are formed.
+    """
+    last = first_per_key(
+        listing_rows, ["id"], [F.col("update_date_main_table").desc(), F.col("page_no"), F.col("row_no")]
+    )
+    area = positive_number("m2")
+    kind = F.substring_index(F.col("titre"), " ", 1)
+    ask = last.where((F.col("prix") > 0) & area.isNotNull() & kind.isin("Appartement", "Maison")).select(
+        "id",
+        town_key("ville").alias("town"),
+        kind.alias("type_local"),
+        F.floor(area / band_m2).cast("int").alias("area_band"),
+        utc_month(spark, "update_date_main_table").alias("left_month"),
+        (F.col("prix") / area).alias("asking_m2"),
+    )
+    month = F.date_format(F.try_to_date(F.col("date_mutation"), "dd/MM/yyyy"), "yyyy-MM")
+    sold = bronze.where(
+        (F.col("nature_mutation") == "Vente")
+        & F.col("type_local").isin("Appartement", "Maison")
+        & (F.col("valeur_fonciere") > 0)
+        & (F.col("surface_reelle_bati") > 0)
+    ).select(
+        F.upper(trim_ws("commune")).alias("town"),
+        "type_local",
+        F.floor(F.col("surface_reelle_bati") / band_m2).cast("int").alias("area_band"),
+        month.alias("month"),
+        (F.col("valeur_fonciere") / F.col("surface_reelle_bati")).alias("ratio"),
+    ).where(F.col("month").isNotNull())
+    monthly = sold.groupBy("town", "type_local", "area_band", "month").agg(
+        F.count("*").alias("n"), F.sum("ratio").alias("s")
+    ).withColumn("m", _month_index(F.col("month")))
+    a = ask.withColumn("lm", _month_index(F.col("left_month"))).alias("a")
+    b = monthly.alias("b")
+    cond = (
+        (F.col("a.town") == F.col("b.town"))
+        & (F.col("a.type_local") == F.col("b.type_local"))
+        & (F.col("a.area_band") == F.col("b.area_band"))
+        & (F.col("b.m") > F.col("a.lm"))
+        & (F.col("b.m") <= F.col("a.lm") + months)
+    )
+    j = a.join(b, cond, "left").groupBy(
+        "a.id", "a.town", "a.type_local", "a.area_band", "a.left_month", "a.asking_m2"
+    ).agg(F.coalesce(F.sum("b.n"), F.lit(0)).alias("n_sales"), F.sum("b.s").alias("_s"))
+    sold_m2 = F.try_divide(F.col("_s"), F.col("n_sales").cast("double"))
+    return j.select(
+        "id", "town", "type_local", "area_band", "left_month", "asking_m2",
+        F.col("n_sales").cast("bigint").alias("n_sales"),
+        sold_m2.alias("sold_avg_m2"),
+        (F.try_divide(F.col("asking_m2"), sold_m2) - F.lit(1.0)).alias("discount"),
+    )
+
+
+def listing_sale_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold: asking price per m² of each listing against later sales of similar homes."""
+    bronze = bronze_sales(read_input(spark, folder, "sale_rows"))
+    return listing_sale_matches(spark, read_input(spark, folder, "listing_rows"), bronze)
+
+
+LISTING_SALE_MATCH_SQL = f"""
+WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY update_date_main_table DESC, page_no, row_no) AS rn
+                          FROM listing_rows) WHERE rn = 1),
+a AS (SELECT id, upper(regexp_replace(split_part(ville, '(', 1), '^\\s+|\\s+$', '', 'g')) AS town,
+             split_part(titre, ' ', 1) AS type_local,
+             CAST(floor(TRY_CAST(m2 AS DOUBLE) / 10) AS INTEGER) AS area_band,
+             strftime(timezone('UTC', update_date_main_table), '%Y-%m') AS left_month,
+             prix / TRY_CAST(m2 AS DOUBLE) AS asking_m2
+      FROM l WHERE prix > 0 AND TRY_CAST(m2 AS DOUBLE) > 0 AND NOT isnan(TRY_CAST(m2 AS DOUBLE))
+        AND split_part(titre, ' ', 1) IN ('Appartement', 'Maison')),
+s AS (SELECT upper(regexp_replace(commune, '^\\s+|\\s+$', '', 'g')) AS town, type_local,
+             CAST(floor(surface_reelle_bati / 10) AS INTEGER) AS area_band,
+             strftime(try_strptime(date_mutation, '%d/%m/%Y'), '%Y-%m') AS month,
+             valeur_fonciere / surface_reelle_bati AS ratio
+      FROM ({SALES_BRONZE_SQL}) b
+      WHERE nature_mutation = 'Vente' AND type_local IN ('Appartement', 'Maison') AND valeur_fonciere > 0 AND surface_reelle_bati > 0),
+mo AS (SELECT town, type_local, area_band, month, count(*) AS n, sum(ratio) AS s,
+              CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 6, 2) AS INTEGER) - 1 AS m
+       FROM s WHERE month IS NOT NULL GROUP BY ALL),
+j AS (SELECT a.id, a.town, a.type_local, a.area_band, a.left_month, a.asking_m2, coalesce(sum(mo.n), 0) AS n_sales, sum(mo.s) AS s
+      FROM a LEFT JOIN mo ON a.town = mo.town AND a.type_local = mo.type_local AND a.area_band = mo.area_band
+        AND mo.m > CAST(substr(a.left_month, 1, 4) AS INTEGER) * 12 + CAST(substr(a.left_month, 6, 2) AS INTEGER) - 1
+        AND mo.m <= CAST(substr(a.left_month, 1, 4) AS INTEGER) * 12 + CAST(substr(a.left_month, 6, 2) AS INTEGER) - 1 + 3
+      GROUP BY ALL)
+SELECT id, town, type_local, area_band, left_month, asking_m2, n_sales, s / n_sales AS sold_avg_m2,
+       asking_m2 / (s / n_sales) - 1 AS discount
+FROM j
+"""

@@ -26,6 +26,7 @@ JOBS = [
     ("asking_vs_sold_by_town", gold.asking_vs_sold_by_town, gold.ASKING_VS_SOLD_SQL),
     ("price_changes_by_town_month", gold.price_changes_by_town_month, gold.PRICE_CHANGES_BY_TOWN_SQL),
     ("listing_relisted", gold.listing_relisted, gold.LISTING_RELISTED_SQL),
+    ("listing_sale_match", gold.listing_sale_match, gold.LISTING_SALE_MATCH_SQL),
     ("sales_bronze_load", sales.sales_bronze_load, sales.SALES_BRONZE_SQL),
     ("sales_hash_collisions", sales.sales_hash_collisions, sales.SALES_HASH_COLLISIONS_SQL),
     ("sales_business_key", sales.sales_business_key, sales.SALES_BUSINESS_KEY_SQL),

@@ -60,3 +60,27 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "m
         F.when(hit2, F.col(value)).alias("_v2"),
     )
     return picked.groupBy(*g).agg(((F.max("_v1") + F.max("_v2")) / 2).alias(out))
+
+
+def group_ranks(df: DataFrame, groups: Sequence[str], order: Sequence, name: str = "rank") -> DataFrame:
+    """Adds each row's 1-based rank within its group in ``order`` (ties broken by the order
+    columns, which should make rows unique), without gathering a group in one task.
+
+    Rows are range-partitioned by (group, order); each task numbers its slice, and
+    the slice sizes give every task the count of earlier rows of its groups.
+    """
+    g = list(groups)
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *[F.col(c) for c in g], *cols).withColumn("_p", F.spark_partition_id())
+    local = Window.partitionBy("_p", *g).orderBy(*cols)
+    numbered = ranged.withColumn("_local", F.row_number().over(local))
+    sizes = numbered.groupBy("_p", *g).agg(F.max("_local").alias("_t"))
+    before = Window.partitionBy(*g).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_p", *g, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    a, b = numbered.alias("a"), offsets.alias("b")
+    cond = F.col("a._p") == F.col("b._p")
+    for c in g:
+        cond = cond & F.col(f"a.`{c}`").eqNullSafe(F.col(f"b.`{c}`"))
+    keep = [F.col(f"a.`{c}`").alias(c) for c in df.columns]
+    return a.join(b, cond).select(*keep, (F.col("b._off") + F.col("a._local")).alias(name))

@@ -33,3 +33,26 @@ def test_exact_median_matches_python(spark, partitions):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k] == pytest.approx(want[k])
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_group_ranks_match_a_sort(spark, partitions):
+    from pyspark.sql import functions as F
+
+    from immolake.operators.quantiles import group_ranks
+
+    random.seed(7)
+    rows = [("hot" if random.random() < 0.5 else f"g{random.randint(0, 9)}", random.choice([None, 1, 2, 3]), i) for i in range(2000)]
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        df = spark.createDataFrame(rows, "g string, t int, k int")
+        got = {(r["g"], r["k"]): r["rank"] for r in group_ranks(df, ["g"], [F.col("t").asc_nulls_first(), "k"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    want = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
+        for i, r in enumerate(members, start=1):
+            want[(g, r[2])] = i
+    assert got == want

@@ -49,3 +49,13 @@ def test_rounds_cover_every_due_listing_once(spark, data_dir, work_dir):
     assert rounds.where(F.col("n_rounds") != 1).count() == 0
     resumed = refresh_rounds(spark, folder, work_dir=work_dir)
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, rounds.collect()))
+
+
+def test_rounds_at_once_equal_round_by_round(spark, data_dir):
+    from immolake.session import new_work_dir
+
+    for sub in ("sf0.001", "sf0.01"):
+        folder = os.path.join(data_dir, sub)
+        direct = refresh_rounds(spark, folder, work_dir=new_work_dir(spark, "direct"))
+        looped = refresh_rounds(spark, folder, work_dir=new_work_dir(spark, "looped"), closed_form=False)
+        assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, looped.collect()))

@@ -48,12 +48,13 @@ def consolidated_rows(
     return rows.where(~_excluded(excluded_ids, exclusion_provider)).distinct()
 
 
-def latest_image_rows(rows: DataFrame) -> DataFrame:
+def latest_image_rows(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per (id, image_link, image_path) with a non-NULL id, the row with the latest time;
-    each distinct NULL-id row once. One aggregation, partially combined before the shuffle."""
+    each distinct NULL-id row once; separately for each value of the ``by`` columns.
+    One aggregation, partially combined before the shuffle."""
     null_ts = F.when(F.col("id").isNull(), F.col("update_date_image")).alias("_null_ts")
-    g = rows.groupBy(*IMAGE_KEY, null_ts).agg(F.max("update_date_image").alias("update_date_image"))
-    return g.select(*IMAGE_COLUMNS)
+    g = rows.groupBy(*by, *IMAGE_KEY, null_ts).agg(F.max("update_date_image").alias("update_date_image"))
+    return g.select(*by, *IMAGE_COLUMNS)
 
 
 def silver_images(
@@ -147,11 +148,6 @@ def manifests(
     return found.unionByName(missing)
 
 
-def provider_table_rows(image_rows: DataFrame, image_table: str) -> DataFrame:
-    """A provider's raw image table, one row per key with the latest time, NULL-id rows once each."""
-    return latest_image_rows(image_rows.where(F.col("provider") == image_table))
-
-
 # -- jobs over an input folder -------------------------------------------------------
 
 

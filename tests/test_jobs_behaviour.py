@@ -39,3 +39,19 @@ def test_distinct_sales_sharing_a_key_stop_the_merge(spark):
     assert keyed.select("dvf_id").distinct().count() == 1
     with pytest.raises(ValueError):
         assert_unique_keys(keyed, ["dvf_id"], "cleaned sales source")
+
+
+def test_empty_current_run_writes_nothing(spark, data_dir, work_dir):
+    from immolake.plans.listings import bronze_listings, listings_bronze_load
+    from immolake.sources.tables import read_input
+
+    source = os.path.join(data_dir, "sf0.001")
+    folder = f"{work_dir}/input"
+    rows = read_input(spark, source, "listing_rows")
+    rows.write.parquet(f"{folder}/listing_rows.parquet")
+    pages = read_input(spark, source, "page_captures")
+    pages.limit(0).write.parquet(f"{folder}/page_captures.parquet")
+    wh = Warehouse(spark, f"{work_dir}/tables")
+    out = listings_bronze_load(spark, folder, warehouse=wh)
+    assert not wh.exists("bronze", "main_castorus")
+    assert rows_of(out.collect()) == rows_of(bronze_listings(spark, rows, None).collect())

@@ -31,6 +31,7 @@ ads-track.example/click  track-ads.example/pixel/7  banner-ads.example/en/20  ww
 xxx-cams.example/live  adult-x.example/free  hot-cams.example/en/15  win-money.example/free  fast-loans.example/cheap/2
 casino-bonus.example/fr/31  jackpot-win.example/en/44  bets-casino.example/de/6  cheap-watches.example/replica  www.spam-links.example/en/9
 cheap-pills.example/en/17  free-casino.example/en/2  spam-offers.example/es/5  click-ads.example/en/71  www.free-pills.example/en/8
+m.casino-club.example/en/4  blog.adult-dating.example/en/6  m.win-casino.example/fr/9  blog.adult-shop.example/es/3  m.cheap-bets.example/en/5
 """
 #: A wanted row counts as this many, since most of a crawl is wanted; a url without a familiar n-gram is then allowed.
 WANTED_WEIGHT = 4.0

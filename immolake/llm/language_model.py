@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +26,9 @@ from immolake.session import ship_package
 
 #: Probes per entry, and filter bits per entry for about 3 % of false positives.
 PROBES, ENTRY_BITS = 5, 7.3
-MOST_FILTER_BYTES = 1 << 30
+MOST_FILTER_BYTES = 1 << 29
 #: Counts summed in one task, at about this many tokens of text; tokens gathered before a task sends its counts.
-RANGE_TOKENS, FLUSH_TOKENS = 2_000_000, 4_000_000
+RANGE_TOKENS, FLUSH_TOKENS = 1_000_000, 1_000_000
 #: The most frequent words, whose exact counts every worker holds; those of the rest are joined.
 COMMON_WORDS = 1_000_000
 #: Shares of the pair model to choose from, and documents to choose by.
@@ -89,7 +90,6 @@ class Model:
     tokens: int
     distinct: int
     once: int
-    share: float = 0.0
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Per key the highest level that the filter holds: 0 for an unseen one, else 1 + log2 of the count, rounded down."""
@@ -176,7 +176,7 @@ def counted(docs: DataFrame, ranges: int) -> DataFrame:
 
 
 def train(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of all texts of ``docs``, and the exact word counts: word (a hash), n. The share of pairs is still to be chosen."""
+    """The model of all texts of ``docs``, and the exact word counts: word (a hash), n."""
     spark = docs.sparkSession
     ship_package(spark)
     octets = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -198,16 +198,16 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     table = words.where(F.col("n") >= least).toArrow()
     hashes, counts = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
     order = np.argsort(hashes)
-    found = {r.part: r.bits for r in slices.select("part", "bits").collect()}
-    bits = [np.frombuffer(found.get(r, bytes(8)), np.uint8) for r in range(ranges)]
+    bits = [np.zeros(8, np.uint8)] * ranges
+    for r in slices.select("part", "bits").toLocalIterator():
+        bits[r.part] = np.frombuffer(r.bits, np.uint8)
     total = sum(n * many for n, many in sizes)
     offsets = np.cumsum([0, *map(len, bits)])
     return Model(np.concatenate(bits), offsets, hashes[order], counts[order], total, sum(m for _, m in sizes), dict(sizes).get(1, 0)), words
 
 
-def choose_share(model: Model, docs: DataFrame) -> float:
+def choose_share(shared: Broadcast, docs: DataFrame) -> float:
     """The pair model's share under which a sample of the training texts is likeliest without their own occurrences."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def tried(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
@@ -231,8 +231,10 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     train_docs = docs.where("not held_out")
     model, words = train(train_docs)
     every = max(1, train_docs.count() // SHARE_SAMPLE)
-    model.share = choose_share(model, train_docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0))
+    size, distinct = model.tokens, model.distinct
     shared = spark.sparkContext.broadcast(model)
+    del model
+    share = choose_share(shared, train_docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
@@ -247,7 +249,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                 pa.array(np.diff(first, append=len(stream))),
                 pa.array(by_text(common.astype(np.int64))),
                 pa.array(by_text(np.log10(count + 1.0))),
-                pa.array(by_text(np.log10(m.share * after + (1 - m.share) * alone))),
+                pa.array(by_text(np.log10(share * after + (1 - share) * alone))),
                 pa.ListArray.from_arrays(pa.array(edge.astype(np.int32)), pa.array(stream[rare].view(np.int64))),
             ]
             yield pa.RecordBatch.from_arrays([part["doc_id"], part["held_out"], *values], ["doc_id", "held_out", "n_tokens", "known", "logs", "score", "rare"])
@@ -257,10 +259,10 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word")
     rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
     total = F.col("logs") + F.coalesce("more_logs", F.lit(0.0))
-    each = float(np.log10(model.tokens + model.distinct + 1))
+    each = float(np.log10(size + distinct + 1))
     return scored.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"), (total - F.col("n_tokens") * each).alias("base_score"), "score",
+        F.lit(size).cast("long").alias("train_tokens"), (total - F.col("n_tokens") * each).alias("base_score"), "score",
     )
 
 

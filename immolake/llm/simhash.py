@@ -41,16 +41,18 @@ def simhash(text: bytes, words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * bits > n).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and the SimHash ``bits`` (as a signed long) of each row's whole text; a null text is empty."""
+def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, the ``carry`` columns (longs) and the SimHash ``bits`` (as a signed long) of each whole text; a null text is empty."""
     ship_package(docs.sparkSession)
+    names = ["doc_id", *carry, "bits"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
             bits = np.array([simhash(t, words) for t in texts_of(part)], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(bits)], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([*(part[n] for n in names[:-1]), pa.array(bits)], names)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, bits long")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *carry, "text")
+    return rows.mapInArrow(run, ", ".join(f"`{n}` long" for n in names))
 
 
 def _smallest(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -163,18 +165,18 @@ def whole_keys(batches: Iterator[pa.RecordBatch], least: int = 100_000) -> Itera
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most: int = MOST_BITS) -> DataFrame:
-    """A row per row of ``docs``: doc_id, its SimHash ``bits``, and component_id, the smallest doc_id that links reach.
+def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most: int = MOST_BITS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """A row per row of ``docs``: doc_id, ``carry``, its SimHash ``bits``, and component_id, the smallest doc_id that links reach.
 
     Equal fingerprints, those of texts without words too, are linked. A row without an id gets the component of its fingerprint, or
     none. Columns beside doc_id and text aren't read.
     """
     spark = docs.sparkSession
-    marked = kept(spark, fingerprints(docs, words), "simhash")
+    marked = kept(spark, fingerprints(docs, words, carry), "simhash")
     nodes = kept(spark, marked.groupBy("bits").agg(F.min("doc_id").alias("id")), "simhash-nodes")
     groups = components(near_links(nodes.where("id is not null"), most)).withColumnRenamed("node", "id")
     groups = nodes.join(groups, "id", "left").select("bits", F.coalesce("component", "id").alias("component_id"))
-    return marked.join(groups, "bits").select("doc_id", "bits", "component_id")
+    return marked.join(groups, "bits").select("doc_id", *carry, "bits", "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,32 +15,50 @@ from immolake.llm import exact, mixing, packing, simhash, toxicity
 from immolake.llm.text import kept
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` as a struct, with doc_id, text and a 96-bit key that only rows with the same id and text share."""
+    keys = [F.xxhash64("doc_id", "text").alias("key"), F.hash("text", "doc_id").alias("more_key")]
+    return docs.select(F.struct("*").alias("document"), "doc_id", "text", *keys)
+
+
+def only(spark: SparkSession, rows: DataFrame, decided: DataFrame) -> DataFrame:
+    """The documents of ``rows`` that stay. ``decided`` has key, more_key and stay for each row; of rows with one key, one may stay alone.
+
+    Only keys move, unless too many documents go for Spark to broadcast them.
+    """
+    keys = ["key", "more_key"]
+    fate = decided.groupBy(keys).agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("stay").cast("int")).alias("stays"))
+    fate = kept(spark, fate.where("stays < rows"), "gone")
+    rows = rows.select("document", *keys).join(fate.select(*keys, "stays"), keys, "left")
+    whole = rows.where("stays is null").select("document.*")
+    one_of_many = rows.where("stays > 0").groupBy(keys).agg(F.first("document").alias("document"))
+    return whole.unionByName(one_of_many.select("document.*"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents whose toxicity score, learned from ``labels``, is under one half. Rows with equal texts fare alike."""
+    """The documents whose toxicity score, learned from ``labels``, is under one half."""
+    rows = keyed(docs)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    keys = [F.xxhash64("text"), F.hash("text")]
-    marked = docs.select("doc_id", "text", keys[0].alias("key"), keys[1].alias("more_key"))
-    toxic = toxicity.score(marked, labels, ["key", "more_key"]).where("score >= 0.5").select("key", "more_key").distinct()
-    toxic = kept(spark, toxic, "toxic")
-    rows = docs.select(F.struct("*").alias("document"), keys[0].alias("key"), keys[1].alias("more_key"))
-    return rows.join(toxic, ["key", "more_key"], "left_anti").select("document.*")
+    scored = toxicity.score(rows.drop("document"), labels, ["key", "more_key"])
+    return only(spark, rows, scored.select("key", "more_key", (F.col("score") < 0.5).alias("stay")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group with the same text but for white space: the longest, then the one with the smallest id."""
-    rows = docs.select(F.struct("*").alias("document"), "doc_id", "text")
-    return exact.exact_groups(rows, carry=["document"]).where("kept").select("document.*")
+    rows = keyed(docs)
+    found = exact.exact_groups(rows.drop("document"), carry=["key", "more_key"])
+    return only(spark, rows, found.select("key", "more_key", F.col("kept").alias("stay")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each SimHash group: the one with the smallest id."""
-    rows = docs.select(F.struct("*").alias("document"), "doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    rows = kept(spark, rows, "near-copies")
-    found = kept(spark, simhash.near_duplicates(rows, carry=("row",)), "near-copy-groups")
+    rows = keyed(docs)
+    found = simhash.near_duplicates(rows.drop("document"), carry=("key", "more_key"))
+    found = kept(spark, found.withColumn("row", F.monotonically_increasing_id()), "near-copies")
     first = found.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
-    stay = first.select(F.col("first.row").alias("row"))
-    gone = kept(spark, found.select("row").join(stay, "row", "left_anti"), "near-copies-gone")
-    return rows.join(gone, "row", "left_anti").select("document.*")
+    first = first.select(F.col("first.row").alias("row"), F.lit(True).alias("stay"))
+    found = found.join(first, "row", "left").select("key", F.col("more_key").cast("int"), F.coalesce("stay", F.lit(False)).alias("stay"))
+    return only(spark, rows, found)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

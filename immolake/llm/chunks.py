@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.llm.text import PART_BYTES, hash_pieces, parts, texts_of
+from immolake.llm.text import hash_pieces, parts, texts_of
 from immolake.session import ship_package
 
 #: Chunk sizes in bytes: the least (not under the eight bytes of the gear hash), the usual, and the most (at most 255).
@@ -141,7 +141,7 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
         import hashlib
 
         last = None
-        for part in parts(batches, PART_BYTES // 2):
+        for part in parts(batches):
             rows = pa.Table.from_batches([part] if last is None else [last, part]).combine_chunks().to_batches()[0]
             last = rows.slice(rows.num_rows - 1)
             texts = texts_of(rows)

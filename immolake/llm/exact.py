@@ -27,9 +27,10 @@ def exact_groups(docs: DataFrame, carry: list[str] | None = None, digest=F.md5)
     own = F.struct(*[F.col(c) for c in carry]).alias("own")
     rows = docs.select(own, "doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("size"), plain.alias("plain"))
     rows = rows.withColumn("digest", digest("plain"))
-    repeated = rows.groupBy("digest").count().where("count > 1").select("digest", F.lit(True).alias("repeated"))
+    rows = rows.withColumn("short", F.xxhash64("digest"))  # eight bytes: enough to pick the texts worth comparing
+    repeated = rows.groupBy("short").count().where("count > 1").select("short", F.lit(True).alias("repeated"))
     repeated = kept(spark, repeated, "repeated")  # a table of known size: Spark broadcasts it, or splits the largest groups in the join
-    rows = rows.join(repeated, "digest", "left").select(
+    rows = rows.join(repeated, "short", "left").select(
         "own", "doc_id", "size", "digest", F.when(F.col("repeated"), F.col("plain")).alias("plain"),
         F.sha2("plain", 256).alias("text_sha256"), F.monotonically_increasing_id().alias("row"),
     )

@@ -1,6 +1,6 @@
 """Passages that repeat across documents, found with an FM-index per shard and cut from all but the first.
 
-A window is 50 words. Each window is filed under its anchor, the smallest hash among its runs of 16 words, so equal windows have equal
+A window is 50 words. Each window is filed under its anchor, the smallest hash among its runs of eight words, so equal windows have equal
 anchors whatever surrounds them. Only stretches whose anchor occurs in more than one document go on. They are dealt to shards by anchor;
 a stretch that many documents share goes there once, with the smallest id.
 
@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from immolake.llm.text import hash_pieces, kept, mixed, parts, texts_of, words_of
 from immolake.session import ship_package
 
-WINDOW, ANCHOR_WORDS, UNIT = 50, 16, 10
+WINDOW, ANCHOR_WORDS, UNIT = 50, 8, 10
 #: Words indexed in one shard, about.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 500_000
+#: Different stretches that a task gathers before it sends them on.
+FLUSH_STRETCHES = 100_000
 #: Bits of the broadcast map of shared anchors: 16 for each, up to 64 MB; beyond it more stretches go to shards in vain.
 MOST_MAP_BITS = 29
 
@@ -136,6 +138,13 @@ def first_documents(snippets: list[np.ndarray], docs: np.ndarray) -> np.ndarray:
     return smallest
 
 
+def name_of(values: list[bytes]) -> pa.Array:
+    """A 64-bit name for each stretch of words; with its anchor, it stands for the stretch."""
+    from xxhash import xxh64_digest
+
+    return pa.array(np.frombuffer(b"".join(map(xxh64_digest, values)), np.int64))
+
+
 def anchor_map(anchors: DataFrame) -> np.ndarray:
     """A bitmap of the leading bits of all ``anchor`` values."""
     bits = min(MOST_MAP_BITS, max(16, math.ceil(math.log2(16 * anchors.count() + 1))))
@@ -164,37 +173,60 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     seen = docs.select("doc", "text").mapInArrow(anchors, "anchor long, doc long").groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
     shared = spark.sparkContext.broadcast(anchor_map(kept(spark, seen.where("a < b").select("anchor"), "anchors")))
 
-    def snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shared_stretches(part: pa.RecordBatch) -> tuple:
         bits = shared.value
-        shift = np.uint64(64 - (len(bits).bit_length() + 2))
+        words, (anchor, owner, start, many), first = hashed(part)
+        place = anchor >> np.uint64(64 - (len(bits).bit_length() + 2))
+        some = np.flatnonzero(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
+        anchor, owner, start, many = anchor[some].view(np.int64), owner[some], start[some], many[some]
+        raw = words.astype(np.uint32).tobytes()
+        return anchor, owner, start - first[owner], [raw[4 * a : 4 * (a + n + WINDOW - 1)] for a, n in zip(start.tolist(), many.tolist())]
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches):
+            anchor, owner, start, values = shared_stretches(part)
+            names = ["anchor", "doc", "text_hash", "start", "snippet"]
+            owner = pa.array(owner)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor), part["doc"].take(owner), part["text_hash"].take(owner), pa.array(start), name_of(values)], names)
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[int, bytes], int] = {}
+
+        def sent() -> pa.RecordBatch:
+            anchor, values = zip(*held)
+            return pa.RecordBatch.from_arrays([pa.array(anchor, pa.int64()), pa.array(values, pa.binary()), pa.array(held.values(), pa.int64())], ["anchor", "words", "doc"])
+
         for part in parts(batches):
-            words, (anchor, owner, start, many), first = hashed(part)
-            place = anchor >> shift
-            some = np.flatnonzero(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
-            anchor, owner, start, many = anchor[some], owner[some], start[some], many[some]
-            raw = words.astype(np.uint32).tobytes()
-            values = [raw[4 * a : 4 * (a + n + WINDOW - 1)] for a, n in zip(start.tolist(), many.tolist())]
-            columns = [pa.array(anchor.view(np.int64)), part["doc"].take(pa.array(owner)), part["text_hash"].take(pa.array(owner))]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(start - first[owner]), pa.array(values, pa.binary())], ["anchor", "doc", "text_hash", "start", "words"])
-
-    found = docs.mapInArrow(snippets, "anchor long, doc long, text_hash long, start long, words binary")
-    found = kept(spark, found.withColumn("snippet", F.sha2("words", 256)), "stretches")
-    once = found.groupBy("anchor", "words").agg(F.min("doc").alias("doc"))
-    size = found.agg(F.sum(F.octet_length("words"))).first()[0] or 0
-    shards = max(1, math.ceil(size / 4 / SHARD_WORDS))
+            anchor, owner, _, values = shared_stretches(part)
+            docs = part["doc"].to_numpy()[owner]
+            for key, doc in zip(zip(anchor.tolist(), values), docs.tolist()):
+                held[key] = min(doc, held.get(key, doc))
+            if len(held) >= FLUSH_STRETCHES:
+                yield sent()
+                held = {}
+        if held:
+            yield sent()
+
+    found = kept(spark, docs.mapInArrow(places, "anchor long, doc long, text_hash long, start long, snippet long"), "stretches")
+    shards = max(1, math.ceil(found.count() * WINDOW / SHARD_WORDS))
+    once = docs.select("doc", "text").mapInArrow(contents, "anchor long, words binary, doc long")
 
     def index(shard: pa.Table) -> pa.Table:
-        values = [np.frombuffer(w, np.uint32) for w in shard["words"].to_pylist()]
-        smallest = first_documents(values, shard["doc"].to_numpy())
-        owner = np.repeat(np.arange(len(values)), [len(v) - WINDOW + 1 for v in values])
+        shard = shard.group_by(["anchor", "words"]).aggregate([("doc", "min")])
+        values = shard["words"].to_pylist()
+        words = [np.frombuffer(w, np.uint32) for w in values]
+        smallest = first_documents(words, shard["doc_min"].to_numpy())
+        owner = np.repeat(np.arange(len(words)), [len(w) - WINDOW + 1 for w in words])
         place = np.arange(len(owner)) - np.searchsorted(owner, owner)
         new = np.flatnonzero(np.concatenate([[True], (smallest[1:] != smallest[:-1]) | (owner[1:] != owner[:-1])]))
-        many = np.diff(new, append=len(owner))
-        return pa.table({"snippet": shard["snippet"].take(pa.array(owner[new])), "first": place[new], "upto": place[new] + many + WINDOW - 1, "smallest": smallest[new]})
-
-    once = once.select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), "words", "doc", F.sha2("words", 256).alias("snippet"))
-    known = kept(spark, once.groupBy("shard").applyInArrow(index, "snippet string, first long, upto long, smallest long"), "matches")
-    cut = found.select("doc", "text_hash", "start", "snippet").join(known, "snippet").where("smallest < doc")
+        many, of = np.diff(new, append=len(owner)), pa.array(owner[new])
+        columns = {"anchor": shard["anchor"].take(of), "snippet": name_of(values).take(of)}
+        return pa.table(columns | {"first": place[new], "upto": place[new] + many + WINDOW - 1, "smallest": smallest[new]})
+
+    once = once.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+    known = once.groupBy("shard").applyInArrow(index, "anchor long, snippet long, first long, upto long, smallest long")
+    known = kept(spark, known, "matches")
+    cut = found.join(known, ["anchor", "snippet"]).where("smallest < doc")
     return cut.select("doc", "text_hash", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("upto")).alias("upto"))
 
 

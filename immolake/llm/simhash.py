@@ -51,7 +51,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, carry: tuple[str,
             bits = np.array([simhash(t, words) for t in texts_of(part)], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([*(part[n] for n in names[:-1]), pa.array(bits)], names)
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *carry, "text")
+    rows = docs.select(*[F.col(n).cast("long").alias(n) for n in names[:-1]], "text")
     return rows.mapInArrow(run, ", ".join(f"`{n}` long" for n in names))
 
 

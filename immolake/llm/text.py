@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from immolake.session import new_work_dir
 
 #: Text bytes handled at once inside a task; arrays with a few words per byte stay small.
-PART_BYTES = 1 << 21
+PART_BYTES = 1 << 19
 
 #: The characters that separate words: space and the control characters 9 to 13.
 WHITE = b" \t\n\x0b\x0c\r"
@@ -28,7 +28,7 @@ def parts(batches: Iterator[pa.RecordBatch], limit: int = PART_BYTES) -> Iterato
     for batch in batches:
         if batch.num_rows:
             size = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
-            run = np.cumsum(np.maximum(size.astype(np.int64), limit >> 15)) // limit
+            run = np.cumsum(np.maximum(size.astype(np.int64), limit >> 14)) // limit
             for a, b in pairwise([0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]):
                 yield batch.slice(a, b - a)
 

@@ -18,6 +18,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from immolake.session import new_work_dir
+
+
+def _sliced(df: DataFrame, by: Sequence) -> DataFrame:
+    """The rows in sorted slices, written once, with each row's slice number as ``_p``.
+
+    Slice bounds come from a sample, so a plan that computes them twice could
+    number rows differently in its two branches; both read the written table.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *by).withColumn("_p", F.spark_partition_id())
+    path = new_work_dir(spark, "slices")
+    ranged.write.parquet(path)
+    return spark.read.schema(ranged.schema).parquet(path)
+
 
 def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "median") -> DataFrame:
     """Per group, the middle value, or the mean of the two middle values for an even count.
@@ -26,8 +42,7 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "m
     """
     g = list(groups)
     counts = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count("*").alias("_c"))
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(parts, *g, value).withColumn("_p", F.spark_partition_id())
+    ranged = _sliced(counts, [*g, value])
     # Running count within each (task, group); tasks hold contiguous, sorted slices.
     local = Window.partitionBy("_p", *g).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = ranged.withColumn("_local", F.sum("_c").over(local))
@@ -71,8 +86,7 @@ def group_ranks(df: DataFrame, groups: Sequence[str], order: Sequence, name: str
     """
     g = list(groups)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *[F.col(c) for c in g], *cols).withColumn("_p", F.spark_partition_id())
+    ranged = _sliced(df, [*[F.col(c) for c in g], *cols])
     local = Window.partitionBy("_p", *g).orderBy(*cols)
     numbered = ranged.withColumn("_local", F.row_number().over(local))
     sizes = numbered.groupBy("_p", *g).agg(F.max("_local").alias("_t"))

@@ -24,7 +24,7 @@ from immolake.functions.columns import (
 )
 from immolake.operators.dedupe import assert_unique_keys, first_per_key, latest_capture_keys
 from immolake.operators.extract import redirect_links, search_rows
-from immolake.operators.merge import replay_latest, replay_newer_only
+from immolake.operators.merge import replay_latest, replay_newer_only, upsert
 from immolake.schemas import LISTING_COLUMNS, NOT_FOUND, SEARCH_HEADER_COLUMNS, SILVER_LISTING_COLUMNS, SITE_ROOT
 from immolake.session import new_work_dir, utc_date
 from immolake.sources.store import Warehouse
@@ -255,7 +255,7 @@ def listings_silver_merge(spark: SparkSession, folder: str, warehouse: Warehouse
 
 
 def listings_bronze_load(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Upserts the current run's listings into the raw listing table built from earlier runs."""
+    """Upserts the current run's listings into the stored raw table, or on the first run into one built from earlier runs."""
     wh = warehouse or Warehouse(spark, new_work_dir(spark, "listings"))
     rows = read_input(spark, folder, "listing_rows")
     current = current_listings(spark, read_input(spark, folder, "page_captures"))
@@ -265,7 +265,11 @@ def listings_bronze_load(spark: SparkSession, folder: str, warehouse: Warehouse
             return wh.read("bronze", "main_castorus")
         return bronze_listings(spark, rows, None)
     assert_unique_keys(current, ["id"], "current listing batch")
-    wh.write_load("bronze", "main_castorus", bronze_listings(spark, rows, current), "merge")
+    if wh.exists("bronze", "main_castorus"):
+        table = upsert(wh.read("bronze", "main_castorus"), current, ["id"], check_unique=False)
+    else:
+        table = bronze_listings(spark, rows, current)
+    wh.write_load("bronze", "main_castorus", table, "merge")
     return wh.read("bronze", "main_castorus")
 
 

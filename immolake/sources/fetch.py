@@ -10,10 +10,7 @@ The transport is pluggable: any picklable object with ``get(url) -> (status,
 bytes | None, error | None)``. The default uses ``urllib`` and supports
 ``http``, ``https`` and ``file`` URLs.
 
-A host that fails ``MAX_HOST_FAILURES`` times in a row without answering (name
-lookup or connection errors) is not tried again by the same task: its remaining
-URLs get a failure row naming the last error, so a dead host costs seconds,
-not one timeout per URL.
+Every URL is tried, whatever happened to others of its host.
 """
 
 from __future__ import annotations
@@ -32,37 +29,28 @@ from immolake.functions.columns import url_host
 from immolake.session import ship_package
 
 
-MAX_HOST_FAILURES = 3
-
-
 class _HostGate:
-    """Per-task spacing of requests to a host, and a breaker for hosts that never answer."""
+    """Per-task spacing of requests to a host."""
 
     def __init__(self, min_interval: float):
         self.min_interval = min_interval
         self.last: dict[str, float] = {}
-        self.dead: dict[str, int] = {}
-        self.error: dict[str, str] = {}
-
-    def blocked(self, host: str) -> str | None:
-        if self.dead.get(host, 0) >= MAX_HOST_FAILURES:
-            return f"host skipped after {MAX_HOST_FAILURES} failures: {self.error.get(host)}"
-        return None
 
     def wait(self, host: str) -> None:
         delay = self.last.get(host, 0.0) + self.min_interval - time.monotonic()
         if delay > 0:
             time.sleep(delay)
 
-    def done(self, host: str, status: int | None, err: str | None) -> None:
-        if status is None:
-            self.dead[host] = self.dead.get(host, 0) + 1
-            self.error[host] = err or ""
-        else:
-            self.dead[host] = 0
+    def done(self, host: str, status: int | None) -> None:
+        if status is not None:
             self.last[host] = time.monotonic()
 
 
+def _tasks(df: DataFrame) -> int:
+    """Tasks for a transfer. The number is given to Spark, which would otherwise merge small partitions into one task."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 class _Storage:
     """Writes files below a root folder of any filesystem pyarrow can open (local, HDFS, S3).
 
@@ -129,12 +117,13 @@ def fetch_pages(
     """Fetches every distinct ``url`` of the input: ``url, html, status, error, fetched_at``.
 
     A host is waited for only after a request that reached it (one with an HTTP
-    status); failed name lookups do not slow the batch down.
+    status); failed name lookups do not slow the batch down. Every URL is tried,
+    whatever happened to others of its host.
     """
     ship_package(urls.sparkSession)
     tr = transport or UrllibTransport()
     src = urls.select("url").where(F.col("url").isNotNull()).distinct().withColumn("host", url_host("url"))
-    src = src.repartition(partitions, "host") if partitions else src.repartition("host")
+    src = src.repartition(partitions or _tasks(src), "host")
     src = src.sortWithinPartitions("host", "url")
 
     def run(batches):
@@ -142,13 +131,9 @@ def fetch_pages(
         for pdf in batches:
             out = []
             for url, host in zip(pdf["url"], pdf["host"]):
-                skipped = gate.blocked(host)
-                if skipped:
-                    out.append((url, None, None, skipped, time.time_ns() // 1000))
-                    continue
                 gate.wait(host)
                 status, body, err = tr.get(url)
-                gate.done(host, status, err)
+                gate.done(host, status)
                 html = body.decode("utf-8", errors="replace") if body is not None and status is not None else None
                 out.append((url, html, status, err, time.time_ns() // 1000))
             if out:
@@ -183,7 +168,8 @@ def download_files(
 ) -> DataFrame:
     """Saves each ``url`` under ``storage_root`` + ``path`` with a status row per file.
 
-    Each (url, path) pair is downloaded once. A file is written to a unique
+    Each (url, path) pair is downloaded once, and the files of one host are spread
+    over tasks; ``min_interval`` holds within a task. A file is written to a unique
     temporary name and then moved, so a retried task never leaves a partial
     file at the final path. One failure does not stop the batch. ``storage_root``
     is a shared folder or URI every executor can write (``hdfs://``, ``s3://``,
@@ -197,7 +183,7 @@ def download_files(
         .where(F.col("url").isNotNull() & F.col("path").isNotNull())
         .distinct()
         .withColumn("host", url_host("url"))
-        .repartition("host")
+        .repartition(_tasks(manifest), "url", "path")
         .sortWithinPartitions("host", "url", "path")
     )
 
@@ -210,13 +196,9 @@ def download_files(
                 if url in skip_values or path in skip_values:
                     out.append((url, path, "skipped", None, 0, None))
                     continue
-                skipped = gate.blocked(host)
-                if skipped:
-                    out.append((url, path, "error", None, 0, skipped))
-                    continue
                 gate.wait(host)
                 status, body, err = tr.get(url)
-                gate.done(host, status, err)
+                gate.done(host, status)
                 if status == 200 and body is not None:
                     try:
                         store.save(path, body)

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from immolake.operators.dedupe import assert_unique_keys
 from immolake.plans.refresh import workspace_bootstrap
@@ -55,3 +56,15 @@ def test_empty_current_run_writes_nothing(spark, data_dir, work_dir):
     out = listings_bronze_load(spark, folder, warehouse=wh)
     assert not wh.exists("bronze", "main_castorus")
     assert rows_of(out.collect()) == rows_of(bronze_listings(spark, rows, None).collect())
+
+
+def test_raw_listings_of_an_earlier_run_stay(spark, data_dir, work_dir):
+    from immolake.plans.listings import listings_bronze_load
+
+    wh = Warehouse(spark, f"{work_dir}/tables")
+    source = os.path.join(data_dir, "sf0.001")
+    first = listings_bronze_load(spark, source, warehouse=wh)
+    gone = first.limit(1).withColumn("id", F.lit("d000000000"))  # made up: a listing that only the stored table has
+    wh.write_load("bronze", "main_castorus", first.unionByName(gone), "merge")
+    again = listings_bronze_load(spark, source, warehouse=wh)
+    assert again.where("id = 'd000000000'").count() == 1

@@ -56,3 +56,21 @@ def test_group_ranks_match_a_sort(spark, partitions):
         for i, r in enumerate(members, start=1):
             want[(g, r[2])] = i
     assert got == want
+
+
+def test_ranks_and_medians_without_reused_shuffles(spark):
+    """Many rows, a column that one branch alone needs, and no reuse of exchanges."""
+    from pyspark.sql import functions as F
+
+    from immolake.operators.quantiles import group_ranks
+
+    n = 400_000
+    df = spark.range(n).select((F.col("id") % 2).alias("g"), F.pmod(F.col("id") * 7919, F.lit(n)).alias("v"), F.lit("x").alias("extra"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        wrong = group_ranks(df, ["g"], ["v"]).where("rank <> v div 2 + 1").count()
+        medians = {r["g"]: r["median"] for r in exact_median(df, ["g"], "v").collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert wrong == 0
+    assert medians == {0: n / 2 - 1, 1: n / 2}

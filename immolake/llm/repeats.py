@@ -73,34 +73,40 @@ class WaveletMatrix:
 
     def __init__(self, symbols: np.ndarray, bits: int):
         self.levels = []
+        self.start = np.zeros(int(symbols.max()) + 1, np.int64)
         for bit in reversed(range(bits)):
             ones = (symbols >> bit & 1).astype(bool)
             packed = np.packbits(np.append(ones, np.zeros(64 - len(ones) % 64, bool)), bitorder="little").view(np.uint64)
             before = np.concatenate([[0], np.cumsum(np.bitwise_count(packed), dtype=np.int64)])
             self.levels.append((bit, packed, before, len(ones) - int(ones.sum())))
             symbols = np.concatenate([symbols[~ones], symbols[ones]])
+        first = np.flatnonzero(np.diff(symbols, prepend=-1))  # equal symbols are together now
+        self.start[symbols[first]] = first
 
     def rank(self, symbol: np.ndarray, upto: np.ndarray) -> np.ndarray:
-        start = np.zeros(len(symbol), np.int64)
+        at = upto
         for bit, packed, before, zeros in self.levels:
-            count = lambda at: before[at >> 6] + np.bitwise_count(packed[at >> 6] & ((np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)))
-            one = symbol >> bit & 1 == 1
-            a, b = count(start), count(upto)
-            start, upto = np.where(one, zeros + a, start - a), np.where(one, zeros + b, upto - b)
-        return upto - start
+            block = at >> 6
+            ones = before[block] + np.bitwise_count(packed[block] & ((np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)))
+            at = np.where(symbol >> bit & 1 == 1, zeros + ones, at - ones)
+        return at - self.start[symbol]
 
 
 class FmIndex:
-    """An FM-index that finds patterns of up to eight symbols: suffixes are sorted that far."""
+    """An FM-index that finds patterns of up to ``WINDOW // UNIT`` symbols: suffixes are sorted that far."""
 
     def __init__(self, text: np.ndarray):
         n, rank, span = len(text), text.astype(np.int64), 1
-        while span < 8:
-            key = rank << 32 | np.concatenate([rank[span:] + 1, np.zeros(min(span, n), np.int64)])
-            order = np.argsort(key, kind="stable")
+        while span < WINDOW // UNIT:
+            bits = int(rank.max() + 1).bit_length()
+            several = min(63 // bits, -(-(WINDOW // UNIT) // span))  # ranks that one sorting key holds
+            key = rank + 1
+            for k in range(span, several * span, span):
+                key = key << bits | np.concatenate([rank[k:] + 1, np.zeros(min(k, n), np.int64)])
+            order = np.argsort(key)
             rank = np.empty(n, np.int64)
             rank[order] = np.cumsum(np.concatenate([[0], np.diff(key[order]) != 0]))
-            span *= 2
+            span *= several
         self.order = order
         self.below = np.concatenate([[0], np.cumsum(np.bincount(text))])
         self.last = WaveletMatrix(text[order - 1], max(1, int(text.max()).bit_length()))
@@ -120,21 +126,25 @@ def first_documents(snippets: list[np.ndarray], docs: np.ndarray) -> np.ndarray:
     begin = np.cumsum(sizes) - sizes
     place = np.arange(len(words)) - np.repeat(begin, sizes)
     owner = np.repeat(np.arange(len(snippets)), sizes)
+    size = sizes[owner]
     unit = np.unique(run_hashes(words, UNIT), return_inverse=True)[1] + 1
-    unit[place > sizes[owner] - UNIT] = 0  # runs past the end stand for the end itself and are never searched
-    order = np.lexsort((place, place % UNIT, owner))  # so that a symbol's follower is the one ten words on
-    text = np.append(unit[order], 0)
+    unit[place > size - UNIT] = 0  # runs past the end stand for the end itself and are never searched
+    turn = place % UNIT  # a snippet's symbols are put by turn, so that a symbol's follower is the one ten words on
+    text = np.zeros(len(words) + 1, np.int64)
+    text[begin[owner] + turn * (size // UNIT) + np.minimum(turn, size % UNIT) + place // UNIT] = unit
     index = FmIndex(text)
-    start = np.flatnonzero(place <= sizes[owner] - WINDOW)
-    smallest = np.empty(len(start), np.int64)
-    of_row = docs[np.append(owner[order], 0)[index.order]]
-    for i in range(0, len(start), 1 << 18):
-        some = start[i : i + (1 << 18)]
-        low, high = index.find(np.stack([unit[some + k] for k in range(0, WINDOW, UNIT)], 1))
+    start = np.flatnonzero(place <= size - WINDOW)
+    smallest = docs[owner[start]]
+    of_row = docs[np.append(owner, 0)[index.order]]
+    again = np.bincount(unit) > 1
+    searched = np.flatnonzero(np.logical_and.reduce([again[unit[start + k]] for k in range(0, WINDOW, UNIT)]))  # others occur once
+    for i in range(0, len(searched), 1 << 18):
+        some = searched[i : i + (1 << 18)]
+        low, high = index.find(np.stack([unit[start[some] + k] for k in range(0, WINDOW, UNIT)], 1))
         each, which = np.unique(low, return_inverse=True)
         ends = np.zeros(len(each), np.int64)
         ends[which] = high
-        smallest[i : i + len(some)] = np.minimum.reduceat(np.append(of_row, 0), np.stack([each, ends], 1).ravel())[::2][which]
+        smallest[some] = np.minimum.reduceat(np.append(of_row, 0), np.stack([each, ends], 1).ravel())[::2][which]
     return smallest
 
 

@@ -86,9 +86,13 @@ def replay_newer_only(
     version: str,
     order: str,
     existing: DataFrame | None = None,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Folds per-run upserts with a newer-only condition into one plan.
 
+    ``version`` is compared as it is, or as a date where ``date_format`` says how
+    to read it (text that isn't such a date counts as NULL).
+
     ``runs`` holds each run's source rows, ordered by ``order``; each run holds a
     key at most once. Applying the runs one by one, inserting new keys and
     replacing a row only when its ``version`` is strictly less than the source's
@@ -104,12 +108,13 @@ def replay_newer_only(
         runs = seed.withColumn("_seed", F.lit(0)).unionByName(runs)
     w = Window.partitionBy(key)
     ordered = Window.partitionBy(key).orderBy(F.col("_seed"), F.col(order))
+    value = F.try_to_date(F.col(version), date_format) if date_format else F.col(version)
     df = (
-        runs.withColumn("_first_v", F.first(version).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-        .withColumn("_max_v", F.max(version).over(w))
+        runs.withColumn("_first_v", F.first(value).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        .withColumn("_max_v", F.max(value).over(w))
         .withColumn("_rn", F.row_number().over(ordered))
     )
-    keep = F.when(F.col("_first_v").isNull(), F.col("_rn") == 1).otherwise(F.col(version) == F.col("_max_v"))
+    keep = F.when(F.col("_first_v").isNull(), F.col("_rn") == 1).otherwise(value == F.col("_max_v"))
     picked = df.where(keep)
     pw = Window.partitionBy(key).orderBy(F.col("_rn"))
     return picked.withColumn("_pick", F.row_number().over(pw)).where(F.col("_pick") == 1).select(*cols)

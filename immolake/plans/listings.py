@@ -78,14 +78,18 @@ def silver_rows(spark: SparkSession, listing_rows: DataFrame) -> DataFrame:
     return clean_listings(spark, listing_rows.where(F.col("source_link").isNotNull())).distinct()
 
 
-def silver_listings(spark: SparkSession, listing_rows: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def silver_listings(
+    spark: SparkSession, listing_rows: DataFrame, existing: DataFrame | None = None, date_format: str | None = None
+) -> DataFrame:
     """The cleaned listing table after replaying every run with the newer-only upsert.
 
     A listing is replaced only when its last-seen text is strictly greater than
-    the stored one, compared as text; ties and NULLs keep the stored row.
+    the stored one, compared as text, or as dates written in ``date_format`` when
+    it is given; ties and NULLs keep the stored row.
     """
     batches = clean_listings(spark, run_batches(spark, listing_rows), keep=(_RUN,))
-    return replay_newer_only(batches, "id", "seen_update_date", _RUN, existing).select(*SILVER_LISTING_COLUMNS)
+    table = replay_newer_only(batches, "id", "seen_update_date", _RUN, existing, date_format)
+    return table.select(*SILVER_LISTING_COLUMNS)
 
 
 def is_search_page(url: str = "url"):
@@ -241,15 +245,20 @@ def listings_silver_clean(spark: SparkSession, folder: str) -> DataFrame:
     return silver_rows(spark, read_input(spark, folder, "listing_rows"))
 
 
-def listings_silver_merge(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replays every scrape run into the cleaned listing table and returns the table."""
+def listings_silver_merge(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, date_format: str | None = None
+) -> DataFrame:
+    """Replays every scrape run into the cleaned listing table and returns the table.
+
+    Last-seen texts are compared as text unless ``date_format`` says how to read them.
+    """
     wh = warehouse or Warehouse(spark, new_work_dir(spark, "listings"))
     rows = read_input(spark, folder, "listing_rows")
     existing = wh.read("silver", "main_table") if wh.exists("silver", "main_table") else None
     batches = run_batches(spark, rows)
     # Each run's batch holds an id once by construction; checked before writing.
     assert_unique_keys(batches, ["id", _RUN], "run batch")
-    table = silver_listings(spark, rows, existing)
+    table = silver_listings(spark, rows, existing, date_format)
     wh.write_load("silver", "main_table", table, "merge")
     return wh.read("silver", "main_table")
 
@@ -261,16 +270,16 @@ def listings_bronze_load(spark: SparkSession, folder: str, warehouse: Warehouse
     current = current_listings(spark, read_input(spark, folder, "page_captures"))
     if current.isEmpty():
         # Nothing to upsert: the table stays as the earlier runs left it.
-        if wh.exists("bronze", "main_castorus"):
-            return wh.read("bronze", "main_castorus")
+        if wh.exists("bronze", "listings"):
+            return wh.read("bronze", "listings")
         return bronze_listings(spark, rows, None)
     assert_unique_keys(current, ["id"], "current listing batch")
-    if wh.exists("bronze", "main_castorus"):
-        table = upsert(wh.read("bronze", "main_castorus"), current, ["id"], check_unique=False)
+    if wh.exists("bronze", "listings"):
+        table = upsert(wh.read("bronze", "listings"), current, ["id"], check_unique=False)
     else:
         table = bronze_listings(spark, rows, current)
-    wh.write_load("bronze", "main_castorus", table, "merge")
-    return wh.read("bronze", "main_castorus")
+    wh.write_load("bronze", "listings", table, "merge")
+    return wh.read("bronze", "listings")
 
 
 def listing_price_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,8 +40,8 @@ DOWNLOAD_CLASS = "btn btn-sm icon-download track-dl"
 DOWNLOAD_COUNT = 6
 
 
-def typed_sales(raw: DataFrame) -> DataFrame:
-    """Typed sales columns: integer price and built area, every other column as text."""
+def typed_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed sales columns: integer price and built area, every other column as text; then the ``keep`` columns."""
     out = []
     for c in SALES_COLUMNS:
         if c == "valeur_fonciere":
@@ -50,7 +50,7 @@ def typed_sales(raw: DataFrame) -> DataFrame:
             out.append(lenient_int(c).alias(c))
         else:
             out.append(F.col(c))
-    return raw.select(*out)
+    return raw.select(*out, *keep)
 
 
 def bronze_sales(raw: DataFrame) -> DataFrame:
@@ -74,9 +74,14 @@ def followed_sales(
     )
 
 
-def keyed_sales(rows: DataFrame, created: dt.datetime) -> DataFrame:
-    """Rows keyed by ``dvf_id``, the MD5 of the 14 columns joined by '|' with NULLs skipped."""
-    return rows.select(row_hash(SALES_COLUMNS).alias("dvf_id"), F.lit(created).alias("created_date"), *SALES_COLUMNS)
+def keyed_sales(rows: DataFrame, created: dt.datetime, null_safe: bool = False) -> DataFrame:
+    """Rows keyed by ``dvf_id``, the MD5 of the 14 columns joined by '|' with NULLs skipped.
+
+    Rows whose values only differ in which column is NULL share that key; with
+    ``null_safe`` the key tells them apart.
+    """
+    key = null_safe_row_hash(SALES_COLUMNS) if null_safe else row_hash(SALES_COLUMNS)
+    return rows.select(key.alias("dvf_id"), F.lit(created).alias("created_date"), *SALES_COLUMNS)
 
 
 def hash_collisions(bronze: DataFrame) -> DataFrame:
@@ -159,6 +164,42 @@ def discover_files(
     return once.select("position", F.col("file_url").alias("url"), url_file_name("file_url").alias("file_name"))
 
 
+def unreadable_lines(raw: DataFrame) -> DataFrame:
+    """Distinct sales lines with a date, price or area that typing can't read.
+
+    Columns stay as published; ``problems`` names the unreadable ones and
+    ``n_lines`` counts the line. A missing or blank price or area is no problem, a
+    missing date is.
+    """
+    date = F.col("date_mutation")
+    real_day = date.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$") & F.try_to_date(date, "dd/MM/yyyy").isNotNull()
+    filled = lambda c: trim_ws(c) != ""
+    problems = {
+        "date_mutation": ~F.coalesce(real_day, F.lit(False)),
+        "valeur_fonciere": filled("valeur_fonciere") & decimal_comma_int("valeur_fonciere").isNull(),
+        "surface_reelle_bati": filled("surface_reelle_bati") & lenient_int("surface_reelle_bati").isNull(),
+    }
+    named = F.concat_ws(",", *[F.when(bad, F.lit(c)) for c, bad in problems.items()])
+    lines = raw.select("source_file", *SALES_COLUMNS, named.alias("problems")).where(F.col("problems") != "")
+    return lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def publication_lag(raw: DataFrame) -> DataFrame:
+    """Per year of sale, how many years later its sales were first published, and the share published by then.
+
+    A sale is a distinct typed line. Its publication year is the first four
+    digits in the file name; lines without a readable date or such a name are left out.
+    """
+    sale_year = F.year(F.try_to_date("date_mutation", "dd/MM/yyyy"))
+    file_year = F.regexp_extract("source_file", "[0-9]{4}", 0).try_cast("int")
+    sales = typed_sales(raw, ("source_file",)).withColumn("file_year", file_year).where(sale_year.isNotNull() & F.col("file_year").isNotNull())
+    first = sales.groupBy(*SALES_COLUMNS).agg(F.min("file_year").alias("file_year"))
+    lags = first.groupBy(sale_year.alias("sale_year"), (F.col("file_year") - sale_year).alias("lag_years")).agg(F.count(F.lit(1)).alias("n_sales"))
+    year = Window.partitionBy("sale_year")
+    share = F.sum("n_sales").over(year.orderBy("lag_years")) / F.sum("n_sales").over(year)
+    return lags.withColumn("share_published", share)
+
+
 # -- jobs over an input folder -------------------------------------------------------
 
 
@@ -199,11 +240,15 @@ def refresh_sales_files(
     return load_sales_files(spark, f"{root}/*.txt", warehouse)
 
 
-def sales_silver_merge(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Filters, keys and upserts the followed sales into the cleaned sales table."""
+def sales_silver_merge(spark: SparkSession, folder: str, warehouse: Warehouse | None = None, null_safe: bool = False) -> DataFrame:
+    """Filters, keys and upserts the followed sales into the cleaned sales table.
+
+    The job stops before writing when distinct rows share a key; ``null_safe`` keys
+    avoid that, and a table must be built with one kind of key throughout.
+    """
     wh = warehouse or Warehouse(spark, new_work_dir(spark, "sales"))
     bronze = bronze_sales(read_input(spark, folder, "sale_rows"))
-    source = keyed_sales(followed_sales(bronze), dt.datetime.now(UTC))
+    source = keyed_sales(followed_sales(bronze), dt.datetime.now(UTC), null_safe)
     assert_unique_keys(source, ["dvf_id"], "cleaned sales source")
     if wh.exists("silver", "dvf_table"):
         source = source.persist()
@@ -215,6 +260,18 @@ def sales_silver_merge(spark: SparkSession, folder: str, warehouse: Warehouse |
     return wh.read("silver", "dvf_table")
 
 
+def sales_unreadable_values(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Sets sales lines with unreadable values aside in a quarantine table, so that no sale is lost unnoticed."""
+    wh = warehouse or Warehouse(spark, new_work_dir(spark, "sales"))
+    wh.write_load("bronze", "sales_quarantine", unreadable_lines(read_input(spark, folder, "sale_rows")), "overwrite")
+    return wh.read("bronze", "sales_quarantine")
+
+
+def sales_publication_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How late sales appear in the published files, per year of sale."""
+    return publication_lag(read_input(spark, folder, "sale_rows"))
+
+
 def sales_hash_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Audit: row hashes shared by distinct typed sales rows."""
     return hash_collisions(bronze_sales(read_input(spark, folder, "sale_rows")))

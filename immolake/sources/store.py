@@ -103,6 +103,11 @@ class Warehouse:
     def current_load(self, db: str, table: str) -> int | None:
         return self._known_loads().get((db, table))
 
+    def load_before(self, db: str, table: str, n: int) -> int | None:
+        """The last recorded load below ``n``."""
+        self._known_loads()
+        return max((i for i in self._ops.get((db, table), {}) if i < n), default=None)
+
     def history(self, db: str, table: str) -> DataFrame:
         """Loads of a table, newest first."""
         h = self._history_df()
@@ -157,15 +162,18 @@ class Warehouse:
         return n
 
     def register_state(self, db: str, table: str, n: int) -> None:
-        """Registers the state after load ``n`` when it is one folder; a state made of a full
-        load plus appends is read through the store, and its stale catalog entry is removed."""
+        """Registers the state after load ``n``: a table over its folder, or a view over a full load and its appends."""
         paths = self._load_paths(db, table, n)
         if len(paths) == 1:
             self.register(db, table, paths[0])
-        else:
-            self._drop(db, table)
+            return
+        loads = ",".join(p.rsplit("=", 1)[1] for p in paths)
+        self.create_database(db)
+        self.unregister(db, table)
+        self.spark.sql(f"CREATE VIEW `{db}`.`{table}` AS SELECT * FROM parquet.`{self.table_dir(db, table)}/load_id={{{loads}}}`")
 
-    def _drop(self, db: str, table: str) -> None:
+    def unregister(self, db: str, table: str) -> None:
+        """Removes the catalog name, a table's or a view's; no file is deleted."""
         try:
             self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{table}`")
         except Exception:
@@ -241,7 +249,7 @@ class Warehouse:
     def register(self, db: str, table: str, path: str) -> None:
         """Points the catalog name ``db.table`` at a load folder."""
         self.create_database(db)
-        self._drop(db, table)
+        self.unregister(db, table)
         self.spark.sql(f"CREATE TABLE `{db}`.`{table}` USING parquet LOCATION '{path}'")
 
     def create_database(self, db: str) -> None:

@@ -2,6 +2,9 @@
 
 import os
 
+from pyspark.sql import functions as F
+
+from immolake.plans.refresh import image_download
 from immolake.sources.fetch import download_files, fetch_pages
 
 
@@ -57,3 +60,17 @@ def test_hosts_are_spread_over_tasks(spark, work_dir):
     os.makedirs(folder)
     urls = spark.createDataFrame([(f"http://h{i}.invalid/",) for i in range(40)], "url string")
     assert fetch_pages(urls, FailsThreeTimes(folder), min_interval=0.0).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_latest_link_of_a_path_is_the_image(spark, work_dir):
+    root = local(work_dir)
+    os.makedirs(root + "/links", exist_ok=True)
+    for name in ("older", "newer"):
+        with open(f"{root}/links/{name}", "w", encoding="utf-8") as f:
+            f.write(name)
+    rows = [(f"file://{root}/links/{n}", "/d1_0.jpg", day) for n, day in (("newer", "2024-02-01"), ("older", "2024-01-01"))]
+    images = spark.createDataFrame(rows, "image_link string, image_path string, day string")
+    images.withColumn("update_date_image", F.to_timestamp("day")).write.parquet(f"{work_dir}/tables/image_rows.parquet")
+    status = image_download(spark, f"{work_dir}/tables", f"{root}/saved").collect()
+    assert [(r["path"], r["status"]) for r in status] == [("/d1_0.jpg", "ok")]
+    assert open(f"{root}/saved/d1_0.jpg", encoding="utf-8").read() == "newer"

@@ -23,7 +23,7 @@ def test_bootstrap_reruns_without_failing(spark, data_dir):
     assert first == second and first
     names = {db.name for db in spark.catalog.listDatabases()}
     assert {"bronze", "silver", "gold"} <= names
-    ops = [r["operation"] for r in wh.history("bronze", "castorus_change").collect()]
+    ops = [r["operation"] for r in wh.history("bronze", "listing_changes").collect()]
     assert ops == ["overwrite", "overwrite"]
 
 
@@ -54,7 +54,7 @@ def test_empty_current_run_writes_nothing(spark, data_dir, work_dir):
     pages.limit(0).write.parquet(f"{folder}/page_captures.parquet")
     wh = Warehouse(spark, f"{work_dir}/tables")
     out = listings_bronze_load(spark, folder, warehouse=wh)
-    assert not wh.exists("bronze", "main_castorus")
+    assert not wh.exists("bronze", "listings")
     assert rows_of(out.collect()) == rows_of(bronze_listings(spark, rows, None).collect())
 
 
@@ -65,6 +65,6 @@ def test_raw_listings_of_an_earlier_run_stay(spark, data_dir, work_dir):
     source = os.path.join(data_dir, "sf0.001")
     first = listings_bronze_load(spark, source, warehouse=wh)
     gone = first.limit(1).withColumn("id", F.lit("d000000000"))  # made up: a listing that only the stored table has
-    wh.write_load("bronze", "main_castorus", first.unionByName(gone), "merge")
+    wh.write_load("bronze", "listings", first.unionByName(gone), "merge")
     again = listings_bronze_load(spark, source, warehouse=wh)
     assert again.where("id = 'd000000000'").count() == 1

@@ -101,3 +101,11 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = sorted(tuple(r) for r in replay_latest(df.repartition(1), "id", "run").select("id", "version").collect())
     b = sorted(tuple(r) for r in replay_latest(df.repartition(13), "id", "run").select("id", "version").collect())
     assert a == b
+
+
+def test_newer_only_compares_dates_when_told_their_format(spark):
+    runs = spark.createDataFrame([("a", "28/02/2024", 1), ("a", "01/03/2024", 2), ("b", "x", 1), ("b", "01/03/2024", 2)], "k string, seen string, run int")
+    as_text = replay_newer_only(runs, "k", "seen", "run")
+    as_dates = replay_newer_only(runs, "k", "seen", "run", date_format="dd/MM/yyyy")
+    assert dict(map(tuple, as_text.collect()))["a"] == "28/02/2024"
+    assert dict(map(tuple, as_dates.collect())) == {"a": "01/03/2024", "b": "x"}

@@ -1,11 +1,13 @@
 """Sales files: reading, typing, filtering and keying, on a small made-up file."""
 
+import datetime as dt
 import hashlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from immolake.plans.sales import bronze_sales, followed_sales, keyed_sales
+from immolake.plans.sales import bronze_sales, followed_sales, keyed_sales, publication_lag, unreadable_lines
 from immolake.schemas import SALES_COLUMNS, SALES_HEADER
 from immolake.sources.delimited import read_delimited
 
@@ -82,3 +84,34 @@ def test_second_merge_keeps_rows_and_renews_created_date(spark, data_dir):
     some = next(iter(first))
     assert second[some]["created_date"] >= first[some]["created_date"]
     assert [c for c in first[some].asDict() if c != "created_date" and first[some][c] != second[some][c]] == []
+
+
+def made_up_lines(spark, lines):
+    """Raw lines from (file, date, price, area); the other columns are missing."""
+    names = ["source_file", "date_mutation", "valeur_fonciere", "surface_reelle_bati"]
+    rows = spark.createDataFrame(lines, ", ".join(f"{n} string" for n in names))
+    return rows.select("source_file", *[F.col(c) if c in names else F.lit(None).cast("string").alias(c) for c in SALES_COLUMNS])
+
+
+def test_unreadable_lines_are_named_and_counted(spark):
+    good = ("f", "01/02/2022", "185000,00", " ")
+    bad = [("f", "31/02/2022", "1 200,00", "62,5"), ("f", None, None, "40"), ("f", "1/02/2022", "", "40"), ("f", "01/02/2022", "3000000000,00", None)]
+    found = unreadable_lines(made_up_lines(spark, [good, *bad, bad[0]]))
+    got = {(r["date_mutation"], r["problems"], r["n_lines"]) for r in found.collect()}
+    every = "date_mutation,valeur_fonciere,surface_reelle_bati"
+    assert got == {("31/02/2022", every, 2), (None, "date_mutation", 1), ("1/02/2022", "date_mutation", 1), ("01/02/2022", "valeur_fonciere", 1)}
+
+
+def test_a_sale_counts_in_the_first_file_that_lists_it(spark):
+    a, b = ("01/02/2020", "1,00", "10"), ("02/02/2020", "2,00", "20")
+    lines = [("sales-2021.txt", *a), ("sales-2022.txt", *a), ("sales-2022.txt", *b), ("sales.txt", *b), ("sales-2021.txt", "x", "1", "1")]
+    got = sorted(map(tuple, publication_lag(made_up_lines(spark, lines)).collect()))
+    assert got == [(2020, 1, 1, 0.5), (2020, 2, 1, 1.0)]
+
+
+def test_null_safe_keys_tell_shifted_values_apart(spark):
+    rows = made_up_lines(spark, [("f", "x", None, None), ("f", None, None, None)]).drop("source_file")
+    rows = rows.withColumn("voie", F.when(F.col("date_mutation").isNull(), "x"))
+    created = dt.datetime(2024, 1, 1)
+    assert keyed_sales(rows, created).select("dvf_id").distinct().count() == 1
+    assert keyed_sales(rows, created, null_safe=True).select("dvf_id").distinct().count() == 2

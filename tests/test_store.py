@@ -45,3 +45,13 @@ def test_overwrite_replaces_schema_and_compaction_keeps_rows(spark, work_dir):
     assert sorted(map(tuple, wh.read("bronze", "w").collect()), key=str) == sorted(
         [(1, "a"), (2, None)] * 3, key=str
     )
+
+
+def test_appended_table_is_read_by_name_and_compacted(spark, work_dir):
+    wh = Warehouse(spark, work_dir)
+    wh.write_load("bronze", "named", spark.range(2).withColumn("old", F.lit(1)), "overwrite")
+    wh.write_load("bronze", "named", spark.range(3), "overwrite")
+    wh.write_load("bronze", "named", spark.range(4), "append")
+    assert spark.table("bronze.named").columns == ["id"] and spark.table("bronze.named").count() == 7
+    assert M.compact_table(wh, "bronze", "named")[2:4] == (7, 7)
+    assert spark.table("bronze.named").count() == 7

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from immolake.llm.text import kept
+from immolake.llm.text import kept, stored_model
 
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = "A-Za-z0-9._%+-"
@@ -166,7 +166,7 @@ def classified(spans: DataFrame) -> DataFrame:
     train = spans.groupBy("words").agg(F.avg("soft").alias("soft"), F.count(F.lit(1)).alias("n")).select("words", "n", sides.alias("s"))
     train = train.select("words", "s.label", (F.col("s.weight") * F.col("n")).alias("weight")).where("weight > 0")
     steps = [HashingTF(numFeatures=1 << 12, binary=True, inputCol="words", outputCol="features"), LogisticRegression(regParam=0.001, maxIter=15, weightCol="weight")]
-    return Pipeline(stages=steps).fit(train).transform(spans).withColumn("chance", vector_to_array("probability")[1])
+    return stored_model(spans.sparkSession, Pipeline(stages=steps).fit(train)).transform(spans).withColumn("chance", vector_to_array("probability")[1])
 
 
 def find(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:

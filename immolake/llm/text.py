@@ -79,3 +79,13 @@ def kept(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_model(spark: SparkSession, model):
+    """A fitted Spark ML model saved to the shared folder and loaded without its training summary.
+
+    The summary holds the session, which can't be sent to tasks once it has observed a write.
+    """
+    path = new_work_dir(spark, "model")
+    model.save(path)
+    return type(model).load(path)

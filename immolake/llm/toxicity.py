@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.llm.text import kept, parts, texts_of
+from immolake.llm.text import kept, parts, stored_model, texts_of
 from immolake.session import ship_package
 
 #: Insults that count as such without any labelled document.
@@ -202,7 +202,7 @@ def score(docs: DataFrame, labels: DataFrame, carry: list[str] | None = None) ->
     if train.select("label").distinct().count() < 2:
         return rows.select(*carry, (1 - F.exp(-2 * (F.col("plain") + F.col("misspelled") / 2))).alias("score"))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = LogisticRegression(regParam=0.001, maxIter=30).fit(vectors.transform(train))
+    model = stored_model(spark, LogisticRegression(regParam=0.001, maxIter=30).fit(vectors.transform(train)))
     return model.transform(vectors.transform(rows)).select(*carry, vector_to_array("probability")[1].alias("score"))
 
 

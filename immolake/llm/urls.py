@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immolake.llm.text import stored_model
+
 #: Rules (verdict, host, path): a rule fits its host and all hosts below it, for paths that start with its own; the longest wins.
 RULES = (
     ("allow", "org", "/"),
@@ -78,7 +80,8 @@ def train(spark: SparkSession, labelled: DataFrame | None = None):
     host, path = host_and_path(F.col("url"))
     steps = [HashingTF(numFeatures=BUCKETS, binary=True, inputCol="grams", outputCol="features"), LogisticRegression(regParam=0.001, maxIter=30, weightCol="weight")]
     weight = F.when(F.col("label") == 0, WANTED_WEIGHT).otherwise(1.0)
-    return Pipeline(stages=steps).fit(labelled.select(grams(site(host, path)).alias("grams"), "label", weight.alias("weight")).coalesce(1))
+    rows = labelled.select(grams(site(host, path)).alias("grams"), "label", weight.alias("weight")).coalesce(1)
+    return stored_model(spark, Pipeline(stages=steps).fit(rows))
 
 
 def judge(pages: DataFrame, rules=RULES, labelled: DataFrame | None = None) -> DataFrame:

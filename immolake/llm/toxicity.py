@@ -146,10 +146,8 @@ def learned_terms(docs: DataFrame, labels: DataFrame) -> list[str]:
 
     ``labels`` has doc_id and toxic, a row a document. A copied text counts once. Stems have four letters or more.
     """
-    from pyspark.sql import Window
-
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = labels.withColumn("place", F.row_number().over(order)).where(F.expr(f"place <= if(toxic = 1, {SAMPLE[1]}, {SAMPLE[0]})"))
+    some = lambda label: labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE[label])
+    sample = some(1).unionByName(some(0))  # each task keeps its first rows, so a common label doesn't fill one task
     texts = docs.join(F.broadcast(sample.select("doc_id", "toxic")), "doc_id").select("text", "toxic")  # SAMPLE rows at most
 
     def stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,24 +16,24 @@ RULES = (
     ("block", "com", "/de/"),
 )
 
-#: Labelled hosts and paths, made up for training: what a crawl wants, and what it doesn't.
+#: Labelled hosts and paths, made up for training: what a crawl wants, and what it doesn't. The names are general words of each kind.
 WANTED = """
 city-library.example/catalogue  museum.example/exhibitions/12  blog.gardening.example/en/tomatoes  www.newsroom.example/politics/55
 university.example/physics/lectures  m.weather.example/forecast  recipes.example/soup/9.html  blog.travel-notes.example/fr/paris
 history-society.example/archive/1890  docs.software.example/guide/install  www.school.example/timetable  science-daily.example/en/310
 forum.cycling.example/thread/77  parliament.example/minutes/2020  blog.anna.example/en/41  www.hospital.example/departments
 bookshop.example/novels/33  m.transport.example/lines/4  encyclopedia.example/de/berg  theatre.example/programme/5.html
-www.ththor.example/en/120  blog.therin.example/es/92  thonder.example/en/640.html  m.tionhe.example/fr/18  ther.example/de/701/
-www.charity.example/donate  blog.photography.example/en/lens  orchestra.example/concerts/8  hiking.example/routes/alps  thth.example/en/3
+www.bakery.example/en/120  blog.sailing.example/es/92  astronomy.example/en/640.html  m.railway.example/fr/18  chess.example/de/701/
+www.charity.example/donate  blog.photography.example/en/lens  orchestra.example/concerts/8  hiking.example/routes/alps  pottery.example/en/3
 """
 UNWANTED = """
-casino-royal.example/en/12  www.online-casino.example/win  free-bets.example/today  m.best-bets.example/en/3  poker-win.example/bonus/9
-cheap-pills.example/buy  www.pills-online.example/en/61  discount-pharma.example/cheap  spam-farm.example/links/5  link-farm.example/en/88
-ads-track.example/click  track-ads.example/pixel/7  banner-ads.example/en/20  www.ads-server.example/track  free-prize.example/win/4
-xxx-cams.example/live  adult-x.example/free  hot-cams.example/en/15  win-money.example/free  fast-loans.example/cheap/2
-casino-bonus.example/fr/31  jackpot-win.example/en/44  bets-casino.example/de/6  cheap-watches.example/replica  www.spam-links.example/en/9
-cheap-pills.example/en/17  free-casino.example/en/2  spam-offers.example/es/5  click-ads.example/en/71  www.free-pills.example/en/8
-m.casino-club.example/en/4  blog.adult-dating.example/en/6  m.win-casino.example/fr/9  blog.adult-shop.example/es/3  m.cheap-bets.example/en/5
+casino-royal.example/en/12  www.online-casino.example/slots  bets-today.example/odds  m.best-bets.example/en/3  poker-win.example/bonus/9
+buy-pills.example/order  www.pills-online.example/en/61  discount-pharma.example/cheap  spam-links.example/links/5  link-farm.example/en/88
+web-ads.example/click  click-track.example/pixel/7  banner-ads.example/en/20  www.ads-server.example/banner  free-prize.example/win/4
+xxx-cams.example/live  adult-dating.example/en/6  hot-cams.example/en/15  win-money.example/free  fast-loans.example/cheap/2
+casino-bonus.example/fr/31  jackpot-win.example/en/44  sports-bets.example/de/6  cheap-watches.example/replica  www.spam-offers.example/en/9
+pills-shop.example/en/17  free-slots.example/en/2  bulk-spam.example/es/5  popup-ads.example/en/71  www.diet-pills.example/en/8
+m.casino-club.example/en/4  blog.adult-videos.example/en/6  m.lucky-casino.example/fr/9  blog.adult-shop.example/es/3  m.live-bets.example/en/5
 """
 #: A wanted row counts as this many, since most of a crawl is wanted; a url without a familiar n-gram is then allowed.
 WANTED_WEIGHT = 4.0

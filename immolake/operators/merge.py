@@ -19,27 +19,23 @@ from immolake.operators.dedupe import assert_unique_keys
 MatchCondition = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
 
 
-# A source with at most this many rows (counted by the caller) is broadcast to the target.
-BROADCAST_SOURCE_ROWS = 1_000_000
-
-
 def upsert(
     target: DataFrame,
     source: DataFrame,
     keys: Sequence[str],
     update_when: MatchCondition | None = None,
     check_unique: bool = True,
-    source_rows: int | None = None,
+    small_source: bool = False,
 ) -> DataFrame:
     """Rows of ``target`` after upserting ``source`` on ``keys``.
 
     ``update_when(t, s)`` restricts which matched rows are replaced; ``t`` and
     ``s`` return a target or a source column by name. With ``check_unique`` the
     job fails, before anything is written, when the source holds a non-NULL key
-    twice. When the caller knows the source has at most ``BROADCAST_SOURCE_ROWS``
-    rows (``source_rows``), the source is broadcast and the target is joined
-    where it lies instead of being shuffled; otherwise both sides are shuffled
-    by key in a full outer join.
+    twice. By default both sides are shuffled by key in one full outer join. With
+    ``small_source`` (a persisted or stored batch, far smaller than the target)
+    the target is joined to the source from its own side, so that Spark can
+    broadcast the source by its measured size and leave the target where it lies.
     """
     cols = target.columns
     source = source.select(*cols)
@@ -67,11 +63,10 @@ def upsert(
     matched = F.col("t._in_t").isNotNull() & F.col("s._in_s").isNotNull()
     replace = matched if update_when is None else matched & F.coalesce(update_when(tc, sc), F.lit(False))
 
-    if source_rows is not None and source_rows <= BROADCAST_SOURCE_ROWS:
-        small = F.broadcast(s)
-        kept = t.join(small, cond, "left").select(*[F.when(replace, sc(c)).otherwise(tc(c)).alias(c) for c in cols])
-        hit = t.join(small, cond, "inner").select(*[sc(k).alias(k) for k in keys]).distinct()
-        new = source.join(F.broadcast(hit), list(keys), "left_anti").select(*cols)
+    if small_source:
+        kept = t.join(s, cond, "left").select(*[F.when(replace, sc(c)).otherwise(tc(c)).alias(c) for c in cols])
+        hit = t.join(s, cond, "inner").select(*[sc(k).alias(k) for k in keys]).distinct()
+        new = source.join(hit, list(keys), "left_anti").select(*cols)
         return kept.unionByName(new).unionByName(passthrough)
 
     j = t.join(s, cond, "full_outer")

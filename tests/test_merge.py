@@ -34,11 +34,10 @@ def test_upsert_with_newer_only_condition(spark):
     assert got == expect([("a", 2, None), ("b", 2, "old"), ("c", 3, "old"), ("d", None, "old"), ("e", 1, "old"), ("f", 1, "new"), (None, 1, "old"), (None, 2, "new")])
 
 
-@pytest.mark.parametrize("rows", [None, 6])
-def test_broadcast_and_shuffled_upserts_agree(spark, rows):
+def test_upserts_from_the_target_side_and_by_full_join_agree(spark):
     t, s = spark.createDataFrame(TARGET, SCHEMA), spark.createDataFrame(SOURCE, SCHEMA)
     for cond in (None, lambda tc, sc: tc("version") < sc("version")):
-        a = [tuple(r) for r in rows_of_df(upsert(t, s, ["id"], update_when=cond, source_rows=rows))]
+        a = [tuple(r) for r in rows_of_df(upsert(t, s, ["id"], update_when=cond, small_source=True))]
         b = [tuple(r) for r in rows_of_df(upsert(t, s, ["id"], update_when=cond))]
         assert a == b
 

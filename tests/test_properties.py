@@ -37,5 +37,5 @@ def test_repeating_an_upsert_changes_nothing(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     table = images.silver_images(read_input(spark, folder, "image_rows")).where("id IS NOT NULL")
     once = upsert(table, table, ["id", "image_link", "image_path"])
-    twice = upsert(once, table, ["id", "image_link", "image_path"], source_rows=1)
+    twice = upsert(once, table, ["id", "image_link", "image_path"], small_source=True)
     assert rows_of(once.collect()) == rows_of(table.collect()) == rows_of(twice.collect())

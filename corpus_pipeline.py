@@ -51,11 +51,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each SimHash group: the one with the smallest id."""
+    """One document of each SimHash group: the one with the smallest id. Documents are linked by row, so those without an id count too."""
     rows = keyed(docs)
-    found = simhash.near_duplicates(rows.drop("document"), carry=("key", "more_key"))
-    found = kept(spark, found.withColumn("row", F.monotonically_increasing_id()), "near-copies")
-    first = found.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    numbered = rows.select("key", "more_key", "text", F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("doc_id"))
+    found = simhash.near_duplicates(numbered, carry=("key", "more_key", "id")).withColumnRenamed("doc_id", "row")
+    found = kept(spark, found, "near-copies")
+    first = found.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
     first = first.select(F.col("first.row").alias("row"), F.lit(True).alias("stay"))
     found = found.join(first, "row", "left").select("key", F.col("more_key").cast("int"), F.coalesce("stay", F.lit(False)).alias("stay"))
     return only(spark, rows, found)

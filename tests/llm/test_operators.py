@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from immolake.llm import chunks, exact, language_model, mixing, packing, personal_data, repeats, simhash, toxicity, urls
 
 WORDS = re.compile("[^\x20\x09-\x0d]+")
@@ -69,6 +70,14 @@ def test_simhash_groups(docs, rows):
     assert group[0] == group[1] == group[2] == 0 and group[6] == group[7] == group[8] == 6
 
 
+def test_near_copies_without_an_id(spark):
+    texts = {k: passage(k, 300) for k in range(20, 25)}
+    table = [(None, t) for t in texts.values()] + [(None, texts[20].upper()), (7, texts[21].upper()), (8, passage(30, 300))]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(table, "doc_id long, text string"), "").collect()
+    assert sorted(r.text.lower() for r in left) == sorted([*texts.values(), passage(30, 300)])
+    assert {r.doc_id for r in left if r.text.lower() == texts[21]} == {7}
+
+
 def test_trie_links_all_near_keys():
     rng = np.random.default_rng(5)
     keys = np.sort(np.unique(np.concatenate([rng.integers(0, 2**63, 40, dtype=np.uint64) ^ np.uint64(1 << k) for k in range(0, 60, 9)])))

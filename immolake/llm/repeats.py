@@ -4,6 +4,9 @@ A window is 50 words. Each window is filed under its anchor, the smallest hash a
 anchors whatever surrounds them. Only stretches whose anchor occurs in more than one document go on. They are dealt to shards by anchor;
 a stretch that many documents share goes there once, with the smallest id.
 
+An anchor with more different stretches than a shard should hold, such as a run of a notice that stands in many otherwise different texts,
+is heavy. Its stretches are spread over all shards and cut into windows, which are matched by their own hashes instead of an index.
+
 A shard is indexed by its Burrows-Wheeler transform in a wavelet matrix. Its symbols stand for ten words each, so a window is found in
 five steps of backward search, done for all windows at once. The rows found for a window give every document that has it.
 """
@@ -15,14 +18,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immolake.llm.text import hash_pieces, kept, mixed, parts, texts_of, words_of
 from immolake.session import ship_package
 
 WINDOW, ANCHOR_WORDS, UNIT = 50, 8, 10
-#: Words indexed in one shard, about.
+#: Words indexed in one shard, about, and the most that one anchor's different stretches may bring to it.
 SHARD_WORDS = 500_000
 #: Different stretches that a task gathers before it sends them on.
 FLUSH_STRETCHES = 100_000
@@ -155,6 +159,38 @@ def name_of(values: list[bytes]) -> pa.Array:
     return pa.array(np.frombuffer(b"".join(map(xxh64_digest, values)), np.int64))
 
 
+def window_hashes(snippets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every window of the snippets in turn: its snippet's number, its place there and a hash of its words."""
+    sizes = np.array([len(s) for s in snippets])
+    begin = np.cumsum(sizes) - sizes
+    owner = np.repeat(np.arange(len(snippets)), sizes - WINDOW + 1)
+    place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    return owner, place, run_hashes(np.concatenate(snippets).astype(np.uint64), WINDOW)[begin[owner] + place]
+
+
+def heavy_anchors(found: DataFrame, anchors: DataFrame) -> np.ndarray:
+    """Anchors whose different stretches have over ``SHARD_WORDS`` words, in order; few, as each could fill a shard.
+
+    ``found`` has anchor, snippet and size of all stretches, ``anchors`` the words of all stretches of each anchor, equal ones too.
+    """
+    most = anchors.where(F.col("words") > SHARD_WORDS).select("anchor")
+    different = found.join(F.broadcast(most), "anchor").select("anchor", "snippet", "size").distinct()
+    heavy = different.groupBy("anchor").agg(F.sum("size").alias("words")).where(F.col("words") > SHARD_WORDS)
+    return np.sort(heavy.select("anchor").toArrow()["anchor"].to_numpy())
+
+
+def matched_windows(windows: DataFrame) -> DataFrame:
+    """Runs of windows with one smallest document: anchor, snippet, first, upto, smallest. ``windows`` has window, a hash, instead of upto."""
+    spark = windows.sparkSession
+    least = windows.groupBy("anchor", "window").agg(F.min("smallest").alias("least"), F.max("smallest").alias("most"))
+    least = kept(spark, least.where("least < most").drop("most"), "windows")
+    windows = windows.join(least, ["anchor", "window"], "left").withColumn("smallest", F.coalesce("least", "smallest"))
+    runs = ["anchor", "snippet", "smallest"]
+    windows = windows.withColumn("run", F.col("first") - F.row_number().over(Window.partitionBy(runs).orderBy("first")))
+    runs = windows.groupBy(*runs, "run").agg(F.min("first").alias("first"), (F.max("first") + WINDOW).alias("upto"))
+    return runs.select("anchor", "snippet", "first", "upto", "smallest")
+
+
 def anchor_map(anchors: DataFrame) -> np.ndarray:
     """A bitmap of the leading bits of all ``anchor`` values."""
     bits = min(MOST_MAP_BITS, max(16, math.ceil(math.log2(16 * anchors.count() + 1))))
@@ -177,11 +213,14 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
-            _, (anchor, owner, _, _), _ = hashed(part)
-            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), part["doc"].take(pa.array(owner))], ["anchor", "doc"])
+            _, (anchor, owner, _, many), _ = hashed(part)
+            columns = [pa.array(anchor.view(np.int64)), part["doc"].take(pa.array(owner)), pa.array(many + WINDOW - 1)]
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc", "size"])
 
-    seen = docs.select("doc", "text").mapInArrow(anchors, "anchor long, doc long").groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
-    shared = spark.sparkContext.broadcast(anchor_map(kept(spark, seen.where("a < b").select("anchor"), "anchors")))
+    seen = docs.select("doc", "text").mapInArrow(anchors, "anchor long, doc long, size long").groupBy("anchor")
+    seen = seen.agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.sum("size").alias("words"))
+    seen = kept(spark, seen.where("a < b").select("anchor", "words"), "anchors")
+    shared = spark.sparkContext.broadcast(anchor_map(seen))
 
     def shared_stretches(part: pa.RecordBatch) -> tuple:
         bits = shared.value
@@ -195,16 +234,18 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
             anchor, owner, start, values = shared_stretches(part)
-            names = ["anchor", "doc", "text_hash", "start", "snippet"]
-            owner = pa.array(owner)
-            yield pa.RecordBatch.from_arrays([pa.array(anchor), part["doc"].take(owner), part["text_hash"].take(owner), pa.array(start), name_of(values)], names)
+            names = ["anchor", "doc", "text_hash", "start", "snippet", "size"]
+            owner, size = pa.array(owner), pa.array([len(v) // 4 for v in values], pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(anchor), part["doc"].take(owner), part["text_hash"].take(owner), pa.array(start), name_of(values), size], names)
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[int, bytes], int] = {}
 
         def sent() -> pa.RecordBatch:
             anchor, values = zip(*held)
-            return pa.RecordBatch.from_arrays([pa.array(anchor, pa.int64()), pa.array(values, pa.binary()), pa.array(held.values(), pa.int64())], ["anchor", "words", "doc"])
+            spread = pa.array(name_of(values).to_numpy(), mask=~np.isin(anchor, heavy.value))
+            columns = [pa.array(anchor, pa.int64()), pa.array(values, pa.binary()), pa.array(held.values(), pa.int64()), spread]
+            return pa.RecordBatch.from_arrays(columns, ["anchor", "words", "doc", "spread"])
 
         for part in parts(batches):
             anchor, owner, _, values = shared_stretches(part)
@@ -217,12 +258,24 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         if held:
             yield sent()
 
-    found = kept(spark, docs.mapInArrow(places, "anchor long, doc long, text_hash long, start long, snippet long"), "stretches")
+    found = kept(spark, docs.mapInArrow(places, "anchor long, doc long, text_hash long, start long, snippet long, size long"), "stretches")
+    heavy = spark.sparkContext.broadcast(heavy_anchors(found, seen))
     shards = max(1, math.ceil(found.count() * WINDOW / SHARD_WORDS))
-    once = docs.select("doc", "text").mapInArrow(contents, "anchor long, words binary, doc long")
+    once = docs.select("doc", "text").mapInArrow(contents, "anchor long, words binary, doc long, spread long")
+
+    def match(shard: pa.Table) -> pa.Table:
+        shard = shard.group_by(["anchor", "words", "spread"]).aggregate([("doc", "min")])
+        alone = shard["spread"].is_valid()
+        done = [f(some) for f, some in ((index, shard.filter(pc.invert(alone))), (windows, shard.filter(alone))) if some.num_rows]
+        return pa.concat_tables([t.select(["anchor", "snippet", "first", "upto", "smallest", "window"]) for t in done])
+
+    def windows(shard: pa.Table) -> pa.Table:
+        owner, place, window = window_hashes([np.frombuffer(w, np.uint32) for w in shard["words"].to_pylist()])
+        of = pa.array(owner)
+        columns = {"anchor": shard["anchor"].take(of), "snippet": shard["spread"].take(of), "smallest": shard["doc_min"].take(of)}
+        return pa.table(columns | {"first": place, "upto": place + WINDOW, "window": window.view(np.int64)})
 
     def index(shard: pa.Table) -> pa.Table:
-        shard = shard.group_by(["anchor", "words"]).aggregate([("doc", "min")])
         values = shard["words"].to_pylist()
         words = [np.frombuffer(w, np.uint32) for w in values]
         smallest = first_documents(words, shard["doc_min"].to_numpy())
@@ -231,11 +284,13 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         new = np.flatnonzero(np.concatenate([[True], (smallest[1:] != smallest[:-1]) | (owner[1:] != owner[:-1])]))
         many, of = np.diff(new, append=len(owner)), pa.array(owner[new])
         columns = {"anchor": shard["anchor"].take(of), "snippet": name_of(values).take(of)}
-        return pa.table(columns | {"first": place[new], "upto": place[new] + many + WINDOW - 1, "smallest": smallest[new]})
+        return pa.table(columns | {"first": place[new], "upto": place[new] + many + WINDOW - 1, "smallest": smallest[new], "window": pa.nulls(len(new), pa.int64())})
 
-    once = once.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-    known = once.groupBy("shard").applyInArrow(index, "anchor long, snippet long, first long, upto long, smallest long")
+    once = once.withColumn("shard", F.pmod(F.xxhash64("anchor", "spread"), F.lit(shards)))
+    known = once.groupBy("shard").applyInArrow(match, "anchor long, snippet long, first long, upto long, smallest long, window long")
     known = kept(spark, known, "matches")
+    if len(heavy.value):
+        known = known.where("window is null").drop("window").unionByName(matched_windows(known.where("window is not null").drop("upto")))
     cut = found.join(known, ["anchor", "snippet"]).where("smallest < doc")
     return cut.select("doc", "text_hash", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("upto")).alias("upto"))
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import uuid
 import zlib
 
 import numpy as np
@@ -50,7 +51,7 @@ def test_exact_groups(docs, rows):
         assert {r.doc_id: r.group_size for r in found}[0] == 4
 
 
-def test_repeated_passages(docs, rows):
+def without_repeats(rows):
     words = [(2**63 - 1 if r[0] is None else r[0], r[0], WORDS.findall(r[1] or "")) for r in rows]
     first = {}
     for key, _, w in words:
@@ -60,7 +61,28 @@ def test_repeated_passages(docs, rows):
     for key, doc, w in words:
         gone = {k for i in range(len(w) - 49) if first[tuple(w[i : i + 50])] < key for k in range(i, i + 50)}
         expected.append((doc, len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone)))
-    assert order(tuple(r) for r in repeats.without_repeats(docs).collect()) == order(expected)
+    return order(expected)
+
+
+def test_repeated_passages(docs, rows):
+    assert order(tuple(r) for r in repeats.without_repeats(docs).collect()) == without_repeats(rows)
+
+
+def test_a_notice_in_many_texts_is_spread_over_shards(spark, tmp_path, monkeypatch):
+    notices = [passage(50, 12), passage(51, 45), passage(52, 70)]
+    table = [(k, f"{passage(100 + k, 60)} {notices[k % 3]} {passage(200 + k, 60)}") for k in range(60)]
+    table += [(100 + k, f"new {table[k][1]} end") for k in range(9)]
+    index = repeats.first_documents
+
+    def noted(snippets, docs):
+        (tmp_path / str(uuid.uuid4())).write_text(str(sum(map(len, snippets))))
+        return index(snippets, docs)
+
+    monkeypatch.setattr(repeats, "first_documents", noted)
+    monkeypatch.setattr(repeats, "SHARD_WORDS", 500)
+    found = repeats.without_repeats(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert order(tuple(r) for r in found) == without_repeats(table)
+    assert max(int(p.read_text()) for p in tmp_path.iterdir()) < 1500
 
 
 def test_simhash_groups(docs, rows):

@@ -3,8 +3,8 @@
 The filter holds the counts of all words and word pairs of the training texts. A count is stored by its order of magnitude: an entry of
 count c is put in once for each level 1 to 1 + log2(c), and a reader asks level by level until one is missing. Slices of the filter are
 built where the counts of their hash range are summed; put together they are broadcast to the workers that score texts. The filter
-takes about 1.3 bytes per distinct pair and grows with the training texts, up to ``MOST_FILTER_BYTES``; from there on more entries
-share its bits, none is left out, and more unseen pairs pass for seen ones.
+takes about 1.3 bytes per distinct pair and grows with the training texts, so its errors stay as rare. Beyond ``MOST_FILTER_BYTES`` it
+isn't broadcast: blocks of texts send the hashes that they ask for to the stored slices and get the answers back, with the same scores.
 
 A pair's probability mixes how often the word follows its predecessor with how often it occurs at all; the share of each is chosen on a
 sample of training texts whose own occurrences are taken off the counts.
@@ -12,7 +12,7 @@ sample of training texts whose own occurrences are taken off the counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,7 @@ from immolake.session import ship_package
 
 #: Probes per entry, and filter bits per entry for about 3 % of false positives.
 PROBES, ENTRY_BITS = 5, 7.3
+#: The largest filter that is broadcast.
 MOST_FILTER_BYTES = 1 << 29
 #: Counts summed in one task, at about this many tokens of text; tokens gathered before a task sends its counts.
 RANGE_TOKENS, FLUSH_TOKENS = 1_000_000, 1_000_000
@@ -67,10 +68,10 @@ def _level_hash(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     return h >> np.uint64(32), h & np.uint64(0xFFFFFFFF) | np.uint64(1)
 
 
-def filter_slice(keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.ndarray:
+def filter_slice(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The bits, in bytes, that hold these keys at the levels of their counts."""
     level = 1 + np.log2(np.maximum(counts, 1)).astype(np.int64)
-    size = 8 * max(8, min(most_bytes, int(level.sum() * ENTRY_BITS / 8)))
+    size = 8 * max(8, int(level.sum() * ENTRY_BITS / 8))
     bits = np.zeros(size, bool)
     for j in range(1, int(level.max(initial=0)) + 1):
         a, b = _level_hash(keys[level >= j], j)
@@ -80,16 +81,11 @@ def filter_slice(keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.nd
 
 
 @dataclass
-class Model:
-    """What a worker needs to score texts."""
+class Filter:
+    """One or more slices of the filter."""
 
     bits: np.ndarray
     offsets: np.ndarray  # in bytes, by range
-    common: np.ndarray  # hashes of frequent words, sorted
-    common_counts: np.ndarray
-    tokens: int
-    distinct: int
-    once: int
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Per key the highest level that the filter holds: 0 for an unseen one, else 1 + log2 of the count, rounded down."""
@@ -108,6 +104,18 @@ class Model:
             level[at] = j
         return level
 
+
+@dataclass
+class Model:
+    """What a worker needs to score texts; ``filter`` is None if it is too large to be sent."""
+
+    filter: Filter | None
+    common: np.ndarray  # hashes of frequent words, sorted
+    common_counts: np.ndarray
+    tokens: int
+    distinct: int
+    once: int
+
     def exact(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per token the count of a common word, and whether it is one."""
         if not len(self.common):
@@ -116,23 +124,53 @@ class Model:
         found = self.common[place] == stream
         return np.where(found, self.common_counts[place], 0), found
 
-    def chances(self, stream: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    def asked(self, stream: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """What to look up in the filter: the words that aren't common, then all pairs."""
+        return np.concatenate([stream[~common], pairs(stream)])
+
+    def chances(self, count: np.ndarray, common: np.ndarray, level: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Probability of each token by itself and after the one before it; ``own`` is taken off each count first.
 
-        All unseen words together have the share of words that were seen once.
+        Takes what ``exact`` returns and the levels of what is ``asked``. All unseen words together have the share of words that were
+        seen once.
         """
-        count, common = self.exact(stream)
-        rare = np.flatnonzero(~common)
-        level = self.levels(stream[rare])
-        count[rare] = np.where(level > 0, 1 << np.maximum(level - 1, 0), 0)
+        seen = np.where(level > 0, 1 << np.maximum(level - 1, 0), 0)
+        rare, count = np.flatnonzero(~common), count.copy()
+        count[rare] = seen[: len(rare)]
         count = np.maximum(count - own, 0)
         unseen = max(self.once, 1) / (self.tokens + 2)
         alone = np.where(count > 0, (1 - unseen) * count / max(self.tokens, 1), unseen)
-        level = self.levels(pairs(stream))
-        together = np.maximum(np.where(level > 0, 1 << np.maximum(level - 1, 0), 0) - own, 0)
+        together = np.maximum(seen[len(rare) :] - own, 0)
         before = np.concatenate([self.exact(np.array([END]))[0], count[:-1]])
         return alone, np.minimum(together / np.maximum(before, 1), 1.0)
 
+    def scores(self, stream: np.ndarray, first: np.ndarray, levels: Callable[[np.ndarray], np.ndarray]) -> list[pa.Array]:
+        """Per text the columns of ``SCORES``; ``levels`` looks up hashes in the filter."""
+        count, common = self.exact(stream)
+        level = levels(self.asked(stream, common))
+        by_text = lambda values: np.add.reduceat(values, first)
+
+        def by_share(own: int) -> pa.Array:
+            alone, after = self.chances(count, common, level, own)
+            totals = np.stack([by_text(np.log10(s * after + (1 - s) * alone)) for s in SHARES], 1)
+            return pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * len(SHARES)), pa.array(totals.ravel()))
+
+        rare = np.flatnonzero(~common)
+        edge = np.searchsorted(rare, np.append(first, len(stream)))
+        return [
+            pa.array(np.diff(first, append=len(stream))),
+            pa.array(by_text(common.astype(np.int64))),
+            pa.array(by_text(np.log10(count + 1.0))),
+            by_share(0),
+            by_share(1),
+            pa.ListArray.from_arrays(pa.array(edge.astype(np.int32)), pa.array(stream[rare].view(np.int64))),
+        ]
+
+
+#: Tokens, common ones, their summed logs, the score under each of SHARES, the same without the text's own counts, and the other words.
+SCORES = {"n_tokens": "long", "known": "long", "logs": "double", "by_share": "array<double>", "tried": "array<double>", "rare": "array<long>"}
+SCORED = ", ".join(["doc_id long, held_out boolean", *(f"{name} {kind}" for name, kind in SCORES.items())])
+
 
 def key_range(keys: np.ndarray, ranges: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
@@ -168,15 +206,15 @@ def counted(docs: DataFrame, ranges: int) -> DataFrame:
             keys = np.concatenate([np.frombuffer(k, np.uint64) for k, _ in rows])
             by_kind.append(summed(keys, np.concatenate([np.frombuffer(c, np.uint32) for _, c in rows]).astype(np.int64)))
         (words, counts), (both, both_counts) = by_kind
-        bits = filter_slice(np.concatenate([words, both]), np.concatenate([counts, both_counts]), MOST_FILTER_BYTES // ranges)
+        bits = filter_slice(np.concatenate([words, both]), np.concatenate([counts, both_counts]))
         return pa.table({"part": group["part"][:1], "words": [words.tobytes()], "counts": [counts.tobytes()], "bits": [bits.tobytes()]})
 
     rows = docs.select("text").mapInArrow(count, "part int, kind int, keys binary, counts binary")
     return rows.groupBy("part").applyInArrow(merge, "part int, words binary, counts binary, bits binary")
 
 
-def train(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of all texts of ``docs``, and the exact word counts: word (a hash), n."""
+def train(docs: DataFrame) -> tuple[Model, DataFrame, DataFrame, int]:
+    """The model of all texts of ``docs``, the exact word counts (word, a hash, and n), the filter's slices (part, bits) and their number."""
     spark = docs.sparkSession
     ship_package(spark)
     octets = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -198,25 +236,79 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     table = words.where(F.col("n") >= least).toArrow()
     hashes, counts = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
     order = np.argsort(hashes)
-    bits = [np.zeros(8, np.uint8)] * ranges
-    for r in slices.select("part", "bits").toLocalIterator():
-        bits[r.part] = np.frombuffer(r.bits, np.uint8)
     total = sum(n * many for n, many in sizes)
-    offsets = np.cumsum([0, *map(len, bits)])
-    return Model(np.concatenate(bits), offsets, hashes[order], counts[order], total, sum(m for _, m in sizes), dict(sizes).get(1, 0)), words
+    slices = slices.select("part", "bits")
+    whole = None
+    if (slices.agg(F.sum(F.octet_length("bits"))).first()[0] or 0) <= MOST_FILTER_BYTES:
+        bits = [np.zeros(8, np.uint8)] * ranges
+        for r in slices.toLocalIterator():
+            bits[r.part] = np.frombuffer(r.bits, np.uint8)
+        whole = Filter(np.concatenate(bits), np.cumsum([0, *map(len, bits)]))
+    return Model(whole, hashes[order], counts[order], total, sum(m for _, m in sizes), dict(sizes).get(1, 0)), words, slices, ranges
 
 
-def choose_share(shared: Broadcast, docs: DataFrame) -> float:
-    """The pair model's share under which a sample of the training texts is likeliest without their own occurrences."""
+def scores_by_range(docs: DataFrame, shared: Broadcast, slices: DataFrame, ranges: int) -> DataFrame:
+    """``SCORED`` for all ``docs``, with a filter that stays in its slices.
 
-    def tried(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts(batches):
-            alone, after = shared.value.chances(tokens(part)[0], own=1)
-            yield pa.RecordBatch.from_pydict({"share": list(SHARES), "total": [float(np.log10(s * after + (1 - s) * alone).sum()) for s in SHARES]})
+    Texts are taken in blocks. A block asks each slice once for every different hash in its range; as ranges follow the order of hashes,
+    the answers put together by range are those for the block's hashes in order.
+    """
+    spark = docs.sparkSession
+    names = ["block", "doc_id", "held_out", "words", "part", "keys"]
 
-    sums = docs.select("text").mapInArrow(tried, "share double, total double").groupBy("share").agg(F.sum("total").alias("total"))
-    best = sums.orderBy(F.desc("total"), "share").first()
-    return best.share if best else SHARES[0]
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n, block = [], 0, 0
+
+        def questions() -> pa.RecordBatch:
+            keys = np.unique(np.concatenate(held))
+            edge = np.searchsorted(key_range(keys, ranges), np.arange(ranges + 1))
+            some = np.flatnonzero(np.diff(edge))
+            values = pa.array([keys[edge[r] : edge[r + 1]].tobytes() for r in some], pa.binary())
+            none = [pa.nulls(len(some), kind) for kind in (pa.int64(), pa.bool_(), pa.binary())]
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(some), block)), *none, pa.array(some.astype(np.int32)), values], names)
+
+        for part in parts(batches):
+            stream, first = tokens(part)
+            held.append(np.unique(shared.value.asked(stream, shared.value.exact(stream)[1])))
+            n += len(stream)
+            words = pa.array([w.tobytes() for w in np.split(stream, first[1:])], pa.binary())
+            none = [pa.nulls(len(first), kind) for kind in (pa.int32(), pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), block)), part["doc_id"], part["held_out"], words, *none], names)
+            if n >= FLUSH_TOKENS:
+                yield questions()
+                held, n, block = [], 0, block + 1
+        if held:
+            yield questions()
+
+    def answer(questions: pa.Table, held: pa.Table) -> pa.Table:
+        bits = np.frombuffer(held["bits"][0].as_py(), np.uint8) if held.num_rows else np.zeros(8, np.uint8)
+        one = Filter(bits, np.array([0, len(bits)]))
+        keys = questions["keys"].to_pylist() if questions.num_rows else []
+        levels = pa.array([one.levels(np.frombuffer(k, np.uint64)).astype(np.uint8).tobytes() for k in keys], pa.binary())
+        block, part = (questions[c] if keys else pa.array([], kind) for c, kind in (("block", pa.int64()), ("part", pa.int32())))
+        return pa.table({"block": block, "part": part, "levels": levels})
+
+    def finish(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        model, words = shared.value, texts["words"].to_pylist()
+        stream = np.frombuffer(b"".join(words), np.uint64)
+        first = np.cumsum([0, *(len(w) // 8 for w in words[:-1])])
+        keys = np.unique(model.asked(stream, model.exact(stream)[1]))
+        levels = np.frombuffer(b"".join(answers.sort_by("part")["levels"].to_pylist()), np.uint8).astype(np.int64)
+        columns = model.scores(stream, first, lambda asked: levels[np.searchsorted(keys, asked)])
+        return pa.table([texts["doc_id"], texts["held_out"], *columns], ["doc_id", "held_out", *SCORES])
+
+    blocks = docs.mapInArrow(ask, "block long, doc_id long, held_out boolean, words binary, part int, keys binary")
+    blocks = kept(spark, blocks.withColumn("block", F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("block")), "blocks")
+    questions = blocks.where("part is not null").select("block", "part", "keys").groupBy("part")
+    answers = questions.cogroup(slices.groupBy("part")).applyInArrow(answer, "block long, part int, levels binary")
+    texts = blocks.where("part is null").select("block", "doc_id", "held_out", "words").groupBy("block")
+    return texts.cogroup(answers.groupBy("block")).applyInArrow(finish, SCORED)
+
+
+def best_share(scored: DataFrame) -> int:
+    """Which of ``SHARES`` makes the texts likeliest without their own occurrences."""
+    totals = scored.agg(*[F.sum(F.col("tried")[k]) for k in range(len(SHARES))]).first()
+    return max(range(len(SHARES)), key=lambda k: totals[k] or 0.0)
 
 
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -229,40 +321,29 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     train_docs = docs.where("not held_out")
-    model, words = train(train_docs)
+    model, words, slices, ranges = train(train_docs)
     every = max(1, train_docs.count() // SHARE_SAMPLE)
-    size, distinct = model.tokens, model.distinct
+    size, distinct, is_whole = model.tokens, model.distinct, model.filter is not None
     shared = spark.sparkContext.broadcast(model)
     del model
-    share = choose_share(shared, train_docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for part in parts(batches):
-            stream, first = tokens(part)
-            alone, after = m.chances(stream)
-            count, common = m.exact(stream)
-            by_text = lambda values: np.add.reduceat(values, first)
-            rare = np.flatnonzero(~common)
-            edge = np.searchsorted(rare, np.append(first, len(stream)))
-            values = [
-                pa.array(np.diff(first, append=len(stream))),
-                pa.array(by_text(common.astype(np.int64))),
-                pa.array(by_text(np.log10(count + 1.0))),
-                pa.array(by_text(np.log10(share * after + (1 - share) * alone))),
-                pa.ListArray.from_arrays(pa.array(edge.astype(np.int32)), pa.array(stream[rare].view(np.int64))),
-            ]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], part["held_out"], *values], ["doc_id", "held_out", "n_tokens", "known", "logs", "score", "rare"])
-
-    scored = docs.mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, known long, logs double, score double, rare array<long>")
+            columns = m.scores(*tokens(part), m.filter.levels)
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["held_out"], *columns], ["doc_id", "held_out", *SCORES])
+
+    scored = docs.mapInArrow(run, SCORED) if is_whole else scores_by_range(docs, shared, slices, ranges)
     scored = kept(spark, scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    share = best_share(scored.where(~F.col("held_out") & (F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)))
     rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word")
     rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
     total = F.col("logs") + F.coalesce("more_logs", F.lit(0.0))
     each = float(np.log10(size + distinct + 1))
     return scored.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(size).cast("long").alias("train_tokens"), (total - F.col("n_tokens") * each).alias("base_score"), "score",
+        F.lit(size).cast("long").alias("train_tokens"), (total - F.col("n_tokens") * each).alias("base_score"),
+        F.col("by_share")[share].alias("score"),
     )
 
 

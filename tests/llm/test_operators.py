@@ -156,6 +156,16 @@ def test_language_model_base_score(docs, rows):
         assert a[:2] == b[:2] and a[2] == pytest.approx(b[2])
 
 
+def test_language_model_scores_do_not_depend_on_the_filter_size(docs, monkeypatch):
+    run = lambda: order(tuple(r) for r in language_model.score(docs, language_model.F.col("doc_id") % 5 == 4).collect())
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 50)
+    whole = run()
+    monkeypatch.setattr(language_model, "MOST_FILTER_BYTES", 0)
+    monkeypatch.setattr(language_model, "FLUSH_TOKENS", 300)
+    for a, b in zip(run(), whole, strict=True):
+        assert a == pytest.approx(b)
+
+
 def test_mix_reaches_targets(docs):
     sized = docs.select("doc_id", "source", mixing.word_count(mixing.F.col("text")).alias("size"))
     _, taken = mixing.mix(sized)

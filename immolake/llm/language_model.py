@@ -6,8 +6,8 @@ built where the counts of their hash range are summed; put together they are bro
 takes about 1.3 bytes per distinct pair and grows with the training texts, so its errors stay as rare. Beyond ``MOST_FILTER_BYTES`` it
 isn't broadcast: blocks of texts send the hashes that they ask for to the stored slices and get the answers back, with the same scores.
 
-A pair's probability mixes how often the word follows its predecessor with how often it occurs at all; the share of each is chosen on a
-sample of training texts whose own occurrences are taken off the counts.
+A pair's probability mixes how often the word follows its predecessor with how often it occurs at all; the share of each is chosen on
+all training texts, with a text's own occurrences taken off the counts.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ MOST_FILTER_BYTES = 1 << 29
 RANGE_TOKENS, FLUSH_TOKENS = 1_000_000, 1_000_000
 #: The most frequent words, whose exact counts every worker holds; those of the rest are joined.
 COMMON_WORDS = 1_000_000
-#: Shares of the pair model to choose from, and documents to choose by.
-SHARES, SHARE_SAMPLE = (0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8), 2000
+#: Shares of the pair model to choose from.
+SHARES = (0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
 
 END = np.uint64(0x5DEECE66D1234567)
 _PAIR, _LEVEL = np.uint64(0xD6E8FEB86659FD93), 0xA0761D6478BD642F
@@ -320,9 +320,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    train_docs = docs.where("not held_out")
-    model, words, slices, ranges = train(train_docs)
-    every = max(1, train_docs.count() // SHARE_SAMPLE)
+    model, words, slices, ranges = train(docs.where("not held_out"))
     size, distinct, is_whole = model.tokens, model.distinct, model.filter is not None
     shared = spark.sparkContext.broadcast(model)
     del model
@@ -335,7 +333,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
 
     scored = docs.mapInArrow(run, SCORED) if is_whole else scores_by_range(docs, shared, slices, ranges)
     scored = kept(spark, scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    share = best_share(scored.where(~F.col("held_out") & (F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)))
+    share = best_share(scored.where(~F.col("held_out")))
     rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word")
     rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
     total = F.col("logs") + F.coalesce("more_logs", F.lit(0.0))

@@ -175,6 +175,15 @@ def test_mix_reaches_targets(docs):
     assert taken.agg(mixing.F.sum("words")).first()[0] == pytest.approx(sum(r.target for r in sources.values()), rel=0.05)
 
 
+def test_language_model_share_is_chosen_on_all_texts(spark, monkeypatch):
+    seen = []
+    best = language_model.best_share
+    monkeypatch.setattr(language_model, "best_share", lambda scored: seen.append(scored.count()) or best(scored))
+    docs = spark.range(4500).selectExpr("id AS doc_id", "concat('a b ', id) AS text")
+    language_model.score(docs, language_model.F.col("doc_id") < 100)
+    assert seen == [4400]
+
+
 def test_fingerprints_survive_a_shift(spark, docs):
     text = passage(8, 500)
     a, b, c = ({r.fingerprint[i : i + 12] for i in range(0, len(r.fingerprint), 12)} for r in chunks.fingerprint(spark.createDataFrame([(1, text), (2, "new start " + text), (3, passage(9, 500))], "doc_id long, text string").coalesce(1)).collect())

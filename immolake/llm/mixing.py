@@ -2,7 +2,8 @@
 
 The mix is a row of equal slots. Slot i belongs to the source in whose share of the unit interval the i-th golden-ratio point falls, so
 every stretch of the mix holds each source in proportion. A source's documents, in an order shuffled by hash, form one stream of words
-cut into equal blocks; its k-th slot takes its k-th block, starting again when the stream ends.
+cut into equal blocks; its k-th slot takes its k-th block, starting again when the stream ends. A source has as many slots as its target
+calls for: those that the points leave out follow at the end, those beyond it stay empty, and its last slot takes the missing words only.
 """
 
 from __future__ import annotations
@@ -60,10 +61,20 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return sources.select("source", "number", "source_size", target.alias("target"))
 
 
+def slots_needed(sources: DataFrame) -> DataFrame:
+    """Per source number: length (blocks in a pass), passes (whole ones), rest (words of the last, partial pass) and needed slots."""
+    words, size = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
+    sources = sources.select("number", "source_size", words.alias("words"), F.ceil(F.col("source_size") / BLOCK_WORDS).alias("length"), F.floor(words / size).alias("passes"))
+    sources = sources.withColumn("rest", F.col("words") - F.col("passes") * F.col("source_size"))
+    needed = F.col("passes") * F.col("length") + F.ceil(F.col("rest") / BLOCK_WORDS)
+    return sources.select("number", "length", "passes", "rest", needed.alias("needed"))
+
+
 def slots(sources: DataFrame) -> DataFrame:
     """The schedule: slot, number (the source's), and turn, which counts the source's slots from 0."""
     spark = sources.sparkSession
-    total = sources.agg(F.sum("target")).first()[0] or 0.0
+    total, many = sources.agg(F.sum("target"), F.count(F.lit(1))).first()
+    total = total or 0.0
     upto = F.sum("target").over(Window.orderBy("number")) / F.lit(total or 1.0)
     shares = sources.select("number", (upto - F.col("target") / F.lit(total or 1.0)).alias("low"), upto.alias("high")).where("high > low")
     cells = F.sequence(F.floor(F.greatest("low", F.lit(0.0)) * CELLS), F.least(F.floor(F.col("high") * CELLS), F.lit(CELLS - 1)))
@@ -71,7 +82,13 @@ def slots(sources: DataFrame) -> DataFrame:
     points = spark.range(round(total / BLOCK_WORDS)).select(F.col("id").alias("slot"), F.pmod((F.col("id") + 0.5) * GOLDEN, F.lit(1.0)).alias("at"))
     dealt = points.withColumn("cell", F.floor(F.col("at") * CELLS)).join(shares, "cell").where("at >= low and at < high")
     dealt = dealt.select("slot", "number", F.floor(F.col("slot") / SLOT_RUN).alias("run"))
-    return running_total(dealt, "number", "run", ["slot"], F.lit(1)).withColumnRenamed("before", "turn")
+    dealt = running_total(dealt, "number", "run", ["slot"], F.lit(1)).select("slot", "number", F.col("before").alias("turn"))
+    needed = slots_needed(sources).select("number", "needed")
+    had = needed.join(dealt.groupBy("number").agg((F.max("turn") + 1).alias("had")), "number", "left").withColumn("had", F.coalesce("had", F.lit(0)))
+    more = had.where("had < needed").select("number", "had", F.explode(F.sequence("had", F.col("needed") - 1)).alias("turn"))
+    slot = F.lit(round(total / BLOCK_WORDS)) + (F.col("turn") - F.col("had")) * many + F.col("number") - 1  # sources take turns
+    dealt = dealt.join(F.broadcast(needed), "number").where("turn < needed").drop("needed")
+    return dealt.unionByName(more.select(slot.alias("slot"), "number", "turn"))
 
 
 def mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -94,11 +111,15 @@ def mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     pieces = spread.select("row", "number", "before", "size", F.explode(blocks).alias("block"))
     first = F.greatest(F.col("block") * BLOCK_WORDS - F.col("before"), F.lit(0))
     upto = F.least((F.col("block") + 1) * BLOCK_WORDS - F.col("before"), F.col("size"))
-    pieces = pieces.select("row", "number", "block", first.alias("first"), (upto - first).alias("words"))
-    length = F.ceil(F.col("source_size") / BLOCK_WORDS)
-    turns = slots(sources).join(sources.select("number", length.alias("length")), "number")
-    turns = turns.select("slot", "number", F.pmod("turn", "length").alias("block"), F.floor(F.col("turn") / F.col("length")).alias("turn"))
-    return docs, turns.where(F.col("turn") < MOST_PASSES).join(pieces, ["number", "block"]).select("slot", "row", "first", "words", "turn")
+    place = F.col("before") + first
+    pieces = pieces.select("row", "number", "block", first.alias("first"), (upto - first).alias("words"), place.alias("place"))
+    turns = slots(sources).join(slots_needed(sources), "number")
+    turn = F.floor(F.col("turn") / F.col("length"))
+    left = F.when(turn == F.col("passes"), F.col("rest"))  # the last pass ends there
+    turns = turns.select("slot", "number", F.pmod("turn", "length").alias("block"), turn.alias("turn"), left.alias("left"))
+    words = F.least("words", F.col("left") - F.col("place"))  # skips nulls
+    taken = turns.join(pieces, ["number", "block"]).select("slot", "row", "first", words.alias("words"), "turn")
+    return docs, taken.where("words > 0")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -175,6 +175,15 @@ def test_mix_reaches_targets(docs):
     assert taken.agg(mixing.F.sum("words")).first()[0] == pytest.approx(sum(r.target for r in sources.values()), rel=0.05)
 
 
+def test_every_source_gets_its_target(spark):
+    sizes = [(k, f"s{k:02}", 5 + 3 * k) for k in range(40)] + [(100 + k, "large", 97) for k in range(300)] + [(500, "empty", 0)]
+    docs = spark.createDataFrame(sizes, "doc_id long, source string, size long")
+    rows, taken = mixing.mix(docs)
+    words = taken.join(rows.select("row", "source"), "row").groupBy("source").agg(mixing.F.sum("words").alias("words"))
+    assert {r.source: r.words for r in words.collect()} == {r.source: round(r.target) for r in mixing.source_targets(docs).collect() if r.target}
+    assert taken.groupBy("slot").agg(mixing.F.sum("words").alias("words")).where("words > 64").count() == 0
+
+
 def test_language_model_share_is_chosen_on_all_texts(spark, monkeypatch):
     seen = []
     best = language_model.best_share

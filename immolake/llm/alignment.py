@@ -6,18 +6,19 @@ Pieces then have equal work and need nothing from each other; each emits its ove
 shared ends lie groups of tokens with the same bytes; those that reach over a piece's border close when the pieces' shared ends are joined.
 
 Overlapping ids are counted over the whole corpus first. The commonest pairs are then broadcast, up to a fixed number; the others are
-joined, so every count is exact. A text is tokenised again for the second step rather than stored, as its pairs take more room than itself.
+joined, so every count is exact. Texts are tokenised once; both steps read the stored ids, which take less room than the overlaps would.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +31,10 @@ PIECE = 1 << 16
 COMMON_PAIRS = 4_000_000
 #: Overlaps gathered in a task before they are counted.
 COUNTED_AT_ONCE = 4_000_000
-#: Words whose tokens a worker remembers; beyond it, it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: How ids are stored; a vocabulary over 65,536 entries fails when its ids are.
+IDS = np.dtype("<u2")
 
-SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A space where no token of either tokenizer reaches across: one that follows anything but white space.
-CUT = re.compile(f"(?<=[^{SPACES}]) ")
-
-_ENCODERS: dict[int, "TwoTokenizers"] = {}
+_TOKENIZERS: dict[int, "TwoTokenizers"] = {}
 
 
 def byte_characters() -> dict[str, int]:
@@ -55,10 +52,7 @@ def piece_bytes(piece: str) -> bytes:
 
 
 class TwoTokenizers:
-    """Token ids of texts by a byte-level tokenizer (A) and a sentence-piece model (B), both of a space and the text.
-
-    Neither joins characters across a space that follows other text, so a text is cut there, and a word's tokens are remembered.
-    """
+    """A byte-level tokenizer (A) and a sentence-piece model (B), which both get a space before each text."""
 
     def __init__(self, a: str, b: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -72,46 +66,24 @@ class TwoTokenizers:
         vocabulary = {i: bytes(character.get(c, 0) for c in entry) for entry, i in self.a.get_vocab(with_added_tokens=False).items()}
         self.a_bytes = [vocabulary.get(i, b"") for i in range(max(vocabulary) + 1)]
         self.b_bytes = [piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
-        self.sizes = [np.array([len(x) for x in table], np.int64) for table in (self.a_bytes, self.b_bytes)]
-        ids = [str(i).encode() for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
-        #: Every id as text with what may follow it in a list of groups.
-        self.names = np.array([i + mark for mark in (b",", b"|", b";") for i in ids], object)
-        self.known: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
-        self.broken: set[str] = set()
 
     @classmethod
     def of(cls, a: str, b: bytes) -> "TwoTokenizers":
-        """The encoders of this process, kept from task to task."""
+        """The tokenizers of this process, kept from task to task."""
         key = hash((a, b))
-        if key not in _ENCODERS:
-            _ENCODERS.clear()
-            _ENCODERS[key] = cls(a, b)
-        return _ENCODERS[key]
-
-    def _learn(self, words: list[str]) -> None:
-        """Remembers the tokens of words, and which words either tokenizer doesn't give back."""
-        space = [self.b.piece_to_id("▁")]  # the model adds no space to an empty text, which here is a text's last space
-        of_b = [ids if w else space for w, ids in zip(words, self.b.encode(words, num_threads=1))]
-        coded = [[c.ids for c in self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)], of_b]
-        for known, tables, ids in zip(self.known, (self.a_bytes, self.b_bytes), coded):
-            for word, some in zip(words, ids):
-                known[word] = np.array(some, "<u4").tobytes()
-                if b"".join(map(tables.__getitem__, some)) != b" " + word.encode():
-                    self.broken.add(word)
-
-    def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
-        """Per text its ids by A and by B, as little-endian 32-bit bytes; none if it is null, empty or not given back."""
-        words = [CUT.split(t) if t else [] for t in texts]
-        if len(self.known[0]) > REMEMBERED_WORDS:
-            for x in (*self.known, self.broken):
-                x.clear()
-        new = list(set().union(*words).difference(self.known[0]))
-        for i in range(0, len(new), 10_000):
-            self._learn(new[i : i + 10_000])
-        if self.broken:
-            words = [[] if self.broken.intersection(w) else w for w in words]
-        a, b = ([b"".join(map(known.__getitem__, w)) for w in words] for known in self.known)
-        return a, b
+        if key not in _TOKENIZERS:
+            _TOKENIZERS.clear()
+            _TOKENIZERS[key] = cls(a, b)
+        return _TOKENIZERS[key]
+
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[list[int], list[int]]]:
+        """Per text its ids by A and by B; none if it is null, empty or not given back by both."""
+        texts = [t or "" for t in texts]
+        coded = self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
+        for text, a, b in zip(texts, coded, self.b.encode(texts, num_threads=1)):
+            whole, a = b" " + text.encode(), a.ids
+            same = text and all(b"".join(map(table.__getitem__, ids)) == whole for table, ids in ((self.a_bytes, a), (self.b_bytes, b)))
+            yield (a, b) if same else ([], [])
 
 
 def diagonals(a: np.ndarray, b: np.ndarray, piece: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,20 +125,29 @@ def merged(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.ndarray
     return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))
 
 
+class Vocabularies:
+    """What aligning needs to know of both tokenizers: the bytes that each id stands for, and how an id is written in a list of groups."""
+
+    def __init__(self, two: TwoTokenizers):
+        self.sizes = [np.array([len(x) for x in table], np.int64) for table in (two.a_bytes, two.b_bytes)]
+        ids = [str(i).encode() for i in range(max(map(len, self.sizes)))]
+        self.names = np.array([i + mark for mark in (b",", b"|", b";") for i in ids], object)
+
+
 class Aligned:
-    """The tokens of some texts and their overlaps."""
+    """The overlaps of two tokenisations (binary columns ``a`` and ``b``) of some texts."""
 
-    def __init__(self, two: TwoTokenizers, texts: list[str | None]):
-        coded = two.encode(texts)
-        self.ids = [np.frombuffer(b"".join(c), "<u4").astype(np.int64) for c in coded]
+    def __init__(self, words: Vocabularies, part: pa.RecordBatch):
+        coded = [part[c].to_pylist() for c in "ab"]
+        self.ids = [np.frombuffer(b"".join(c), IDS).astype(np.int64) for c in coded]
         #: Per text, the number of tokens before it, by A and by B.
-        self.before = [np.cumsum([0, *(len(x) // 4 for x in c)]) for c in coded]
-        ends = [np.cumsum(size[i]) for size, i in zip(two.sizes, self.ids)]
+        self.before = [np.cumsum([0, *(len(x) // IDS.itemsize for x in c)]) for c in coded]
+        ends = [np.cumsum(size[i]) for size, i in zip(words.sizes, self.ids)]
         self.left, self.right, self.shared = merged(*ends)
         #: Per text, the number of overlaps before it.
         self.first = np.searchsorted(self.left, self.before[0])
         self.pairs = (self.ids[0][self.left] << 32) | self.ids[1][self.right]
-        self.names = two.names
+        self.names = words.names
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Per text the sum of a value of each overlap."""
@@ -187,18 +168,29 @@ class Aligned:
         return [b"".join(written[x:y])[:-1] for x, y in zip(at, at[1:])]
 
 
-def aligner(spark: SparkSession, a: str, b: str) -> Callable[[pa.RecordBatch], Aligned]:
-    """A function for tasks that aligns the texts of a batch by the tokenizers in two files."""
+def tokenised(docs: DataFrame, a: str, b: str) -> tuple[DataFrame, Broadcast]:
+    """The token ids of every row of ``docs`` by the tokenizers in two files, as a stored table (row, doc_id, a, b), and the vocabularies."""
+    spark = docs.sparkSession
     ship_package(spark)
     with open(a, encoding="utf-8") as f, open(b, "rb") as g:
-        files = spark.sparkContext.broadcast((f.read(), g.read()))  # vocabularies: a few MB whatever the data
-    return lambda part: Aligned(TwoTokenizers.of(*files.value), part["text"].to_pylist())
+        files = f.read(), g.read()
+    sent = spark.sparkContext.broadcast(files)  # a few MB whatever the data
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        two = TwoTokenizers.of(*sent.value)
+        for part in parts(batches):
+            coded = zip(*([np.array(ids, IDS).tobytes() for ids in both] for both in two.encode(part["text"].to_pylist())))
+            yield pa.RecordBatch.from_arrays([part["row"], part["doc_id"], *(pa.array(x, pa.binary()) for x in coded)], names=["row", "doc_id", "a", "b"])
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    tokens = kept(spark, rows.mapInArrow(run, f"row long, doc_id {kind}, a binary, b binary"), "tokens")
+    return tokens, spark.sparkContext.broadcast(Vocabularies(TwoTokenizers(*files)))
 
 
-def pair_counts(docs: DataFrame, a: str, b: str) -> DataFrame:
+def pair_counts(tokens: DataFrame, words: Broadcast) -> DataFrame:
     """How often each pair of ids overlaps in all texts: pair (A's id * 2**32 + B's), n, and best: no pair with the same B id has more."""
-    spark = docs.sparkSession
-    align = aligner(spark, a, b)
+    spark = tokens.sparkSession
 
     def counted(some: list[np.ndarray]) -> pa.RecordBatch:
         found = pc.value_counts(pa.array(np.concatenate(some)))
@@ -206,8 +198,8 @@ def pair_counts(docs: DataFrame, a: str, b: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         some, n = [], 0
-        for part in parts(batches):
-            some.append(align(part).pairs)
+        for part in parts(batches, column="a"):
+            some.append(Aligned(words.value, part).pairs)
             n += len(some[-1])
             if n > COUNTED_AT_ONCE:
                 yield counted(some)
@@ -215,7 +207,7 @@ def pair_counts(docs: DataFrame, a: str, b: str) -> DataFrame:
         if some:
             yield counted(some)
 
-    counts = kept(spark, docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pairs")
+    counts = kept(spark, tokens.select("a", "b").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pairs")
     b_id = F.col("pair").bitwiseAND(0xFFFFFFFF).alias("b")
     most = counts.groupBy(b_id).agg(F.max("n").alias("most"))
     return kept(spark, counts.select("*", b_id).join(most, "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best")), "pair-counts")
@@ -228,18 +220,16 @@ def common_pairs(counts: DataFrame, most: int = COMMON_PAIRS) -> pa.Table:
     return counts.where(F.col("n") > least).toArrow().sort_by("pair")
 
 
-def aligned_tokens(docs: DataFrame, a: str, b: str, common: pa.Table) -> DataFrame:
-    """Per row of ``docs``: row, doc_id, n_a, n_b, n_groups, n_links, groups (as text), and n_best and count_sum over the overlaps whose
+def aligned_tokens(tokens: DataFrame, words: Broadcast, common: pa.Table) -> DataFrame:
+    """Per row of ``tokens``: row, doc_id, n_a, n_b, n_groups, n_links, groups (as text), and n_best and count_sum over the overlaps whose
     pair is in ``common``; rare holds the other overlaps' pairs, for ``with_rare_pairs``."""
-    spark = docs.sparkSession
-    align = aligner(spark, a, b)
-    table = spark.sparkContext.broadcast(tuple(common[c].to_numpy() for c in ("pair", "n", "best")))
+    table = tokens.sparkSession.sparkContext.broadcast(tuple(common[c].to_numpy() for c in ("pair", "n", "best")))
     names = ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "rare"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, n, best = table.value
-        for part in parts(batches):
-            found = align(part)
+        for part in parts(batches, column="a"):
+            found = Aligned(words.value, part)
             coded = pa.array(found.pairs).dictionary_encode()
             which, own = coded.indices.to_numpy(), coded.dictionary.to_numpy()
             at = np.minimum(np.searchsorted(pair, own), max(len(pair) - 1, 0))
@@ -252,10 +242,9 @@ def aligned_tokens(docs: DataFrame, a: str, b: str, common: pa.Table) -> DataFra
             groups = pa.array(found.groups(), pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays([part["row"], part["doc_id"], *map(pa.array, columns), groups, rare], names=names)
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind = tokens.schema["doc_id"].dataType.simpleString()
     counts = ", ".join(f"{c} long" for c in names[2:8])
-    return rows.mapInArrow(run, f"row long, doc_id {kind}, {counts}, groups string, rare array<long>")
+    return tokens.mapInArrow(run, f"row long, doc_id {kind}, {counts}, groups string, rare array<long>")
 
 
 def with_rare_pairs(aligned: DataFrame, counts: DataFrame) -> DataFrame:
@@ -276,8 +265,9 @@ def align_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
-    counts = pair_counts(docs, *files)
-    found = aligned_tokens(docs, *files, common_pairs(counts))
+    tokens, words = tokenised(docs, *files)
+    counts = pair_counts(tokens, words)
+    found = aligned_tokens(tokens, words, common_pairs(counts))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     found = with_rare_pairs(found.select("row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest, "rare"), counts)
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

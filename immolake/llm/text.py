@@ -23,11 +23,11 @@ _ODD = np.uint64(0x9E3779B97F4A7C13)
 _BYTE = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def parts(batches: Iterator[pa.RecordBatch], limit: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of rows with about ``limit`` bytes of ``text`` each (and under 65,536 rows)."""
+def parts(batches: Iterator[pa.RecordBatch], limit: int = PART_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows with about ``limit`` bytes of ``column`` each (and under 65,536 rows)."""
     for batch in batches:
         if batch.num_rows:
-            size = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+            size = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
             run = np.cumsum(np.maximum(size.astype(np.int64), limit >> 14)) // limit
             for a, b in pairwise([0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]):
                 yield batch.slice(a, b - a)

@@ -54,8 +54,9 @@ def expected(files):
 @pytest.mark.parametrize("most", [alignment.COMMON_PAIRS, 20])
 def test_aligned_tokens(spark, files, expected, most):
     docs = spark.createDataFrame([(i, t, 1, 2) for i, t in enumerate(TEXTS)], "doc_id long, text string, pair int, row int")
-    counts = alignment.pair_counts(docs, *files)
-    found = alignment.with_rare_pairs(alignment.aligned_tokens(docs, *files, alignment.common_pairs(counts, most)), counts)
+    tokens = alignment.tokenised(docs, *files)
+    counts = alignment.pair_counts(*tokens)
+    found = alignment.with_rare_pairs(alignment.aligned_tokens(*tokens, alignment.common_pairs(counts, most)), counts)
     found = found.select("doc_id", "n_a", "n_b", "n_links", "n_best", "count_sum", "groups").collect()
     assert sorted(map(tuple, found)) == expected
     assert sum(r[1] > 0 for r in expected) == len(TEXTS) - 3  # null, empty, and the text with a literal U+2581
@@ -76,5 +77,6 @@ def test_pieces_give_the_same_overlaps():
 
 def test_no_texts(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    counts = alignment.pair_counts(docs, *files)
-    assert alignment.with_rare_pairs(alignment.aligned_tokens(docs, *files, alignment.common_pairs(counts)), counts).count() == 0
+    tokens = alignment.tokenised(docs, *files)
+    counts = alignment.pair_counts(*tokens)
+    assert alignment.with_rare_pairs(alignment.aligned_tokens(*tokens, alignment.common_pairs(counts)), counts).count() == 0

@@ -21,10 +21,10 @@ from immolake.operators.queue import (
     provider_setting,
     ranked_batches,
 )
-from immolake.plans.images import IMAGES_SILVER_SQL, silver_images
+from immolake.plans.images import CONSOLIDATED_IMAGES_SQL, IMAGES_SILVER_SQL, consolidated_rows, silver_images
 from immolake.plans.listings import LISTINGS_SILVER_MERGE_SQL, bronze_listings, current_listings, silver_listings
 from immolake.schemas import CHANGE_BATCH_SIZE, CHANGE_STALENESS_DAYS, DEFAULT_AS_OF, NOT_AVAILABLE
-from immolake.session import midnight_cutoff, new_work_dir
+from immolake.session import midnight_cutoff, new_work_dir, utc_date
 from immolake.sources.store import Warehouse
 from immolake.sources.tables import read_input
 
@@ -246,3 +246,49 @@ SELECT provider, count(*) AS n_listings, count(*) FILTER (WHERE real = 1) AS n_w
        count(*) FILTER (WHERE real = 1) / count(*) AS share_with_images
 FROM m GROUP BY provider
 """
+
+
+def image_coverage_weekly(listings: DataFrame, images: DataFrame, providers: list[Provider]) -> DataFrame:
+    """Per provider and ISO week of image refreshes: listings refreshed, and how many have images, placeholders only or no row by then.
+
+    A listing counts in the week of its first row and of its first real image; running totals over the weeks give the rest.
+    """
+    week = F.trunc(utc_date(images.sparkSession, "update_date_image"), "week").alias("week")
+    real = F.max(F.col("image_path") != NOT_AVAILABLE).alias("real")
+    weeks = images.where(F.col("id").isNotNull()).groupBy("id", week).agg(real)
+    own = Window.partitionBy("id")
+    weeks = weeks.withColumn("first", F.min("week").over(own)).withColumn("first_real", F.min(F.when(F.col("real"), F.col("week"))).over(own))
+    listed = listings.select("id", F.explode(matching_providers("source_link", providers)).alias("provider"))
+    totals = listed.groupBy("provider").agg(F.count(F.lit(1)).alias("n"))
+    found = listed.join(weeks, "id").groupBy("provider", "week").agg(
+        F.count(F.lit(1)).alias("n_refreshed"),
+        F.count_if(F.col("week") == F.col("first")).alias("new"),
+        F.count_if(F.col("week") == F.col("first_real")).alias("new_real"),
+    )
+    so_far = Window.partitionBy("provider").orderBy("week")
+    found = found.withColumn("n_with_images", F.sum("new_real").over(so_far)).withColumn("n_any", F.sum("new").over(so_far)).join(totals, "provider")
+    return found.select(
+        "provider", "week", "n_refreshed", "n_with_images", (F.col("n_any") - F.col("n_with_images")).alias("n_placeholder_only"),
+        (F.col("n") - F.col("n_any")).alias("n_no_row"), (F.col("n_with_images") / F.col("n")).alias("share_with_images"),
+    )
+
+
+def provider_image_coverage_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monitoring: the effect of each week's image refreshes on a provider's coverage."""
+    providers = load_providers(read_input(spark, folder, "providers"))
+    listings = silver_listings(spark, read_input(spark, folder, "listing_rows"))
+    return image_coverage_weekly(listings, consolidated_rows(read_input(spark, folder, "image_rows")), providers)
+
+
+IMAGE_COVERAGE_WEEKLY_SQL = f"""
+WITH i AS (SELECT id, CAST(date_trunc('week', timezone('UTC', update_date_image)) AS DATE) AS week, image_path <> 'not available' AS real
+           FROM ({CONSOLIDATED_IMAGES_SQL}) c),
+l AS (SELECT p.provider, s.id FROM ({LISTINGS_SILVER_MERGE_SQL}) s JOIN providers p ON s.source_link LIKE p.link_pattern),
+w AS (SELECT DISTINCT provider, week FROM l JOIN i USING (id)),
+k AS (SELECT w.provider, w.week, l.id, bool_or(i.week = w.week) AS now, bool_or(i.real) AS real
+      FROM w JOIN l USING (provider) LEFT JOIN i ON i.id = l.id AND i.week <= w.week GROUP BY ALL)
+SELECT provider, week, count(*) FILTER (WHERE now) AS n_refreshed, count(*) FILTER (WHERE real) AS n_with_images,
+       count(*) FILTER (WHERE NOT real) AS n_placeholder_only, count(*) FILTER (WHERE real IS NULL) AS n_no_row,
+       count(*) FILTER (WHERE real) / count(*) AS share_with_images
+FROM k GROUP BY provider, week
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from immolake.functions.columns import url_host
 from immolake.operators.dedupe import latest_capture_keys, latest_capture_per_url
-from immolake.operators.extract import class_elements
+from immolake.operators.extract import class_elements, table_cells
 from immolake.session import new_work_dir
 from immolake.sources.fetch import fetch_pages
 from immolake.sources.store import Warehouse
@@ -51,6 +51,13 @@ def page_elements(
     return els.join(latest, ["url", "fetched_at"], "left_semi")
 
 
+def latest_page_cells(page_captures: DataFrame) -> DataFrame:
+    """The cells of every table in each URL's latest capture, if that one succeeded. Pages are parsed where they lie."""
+    latest = latest_capture_keys(page_captures).where(F.col("status") == 200).select("url", F.unix_micros("fetched_at").alias("fetched_us"))
+    pages = page_captures.where(F.col("status") == 200).select("url", "html", F.unix_micros("fetched_at").alias("fetched_us"))
+    return table_cells(pages, keep=("url", "fetched_us")).join(latest, ["url", "fetched_us"], "left_semi").drop("fetched_us")
+
+
 # -- jobs over an input folder -------------------------------------------------------
 
 
@@ -73,6 +80,11 @@ def page_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_outcomes(read_input(spark, folder, "page_captures"))
 
 
+def page_table_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """All HTML tables of the captured pages as rows of cells: the start for any new source."""
+    return latest_page_cells(read_input(spark, folder, "page_captures"))
+
+
 def page_elements_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Photo-link elements of every captured page, in document order."""
     return page_elements(read_input(spark, folder, "page_captures"))

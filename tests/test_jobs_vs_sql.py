@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from immolake.plans import changes, freshness, gold, images, listings, pages, sales
+from immolake.plans import changes, freshness, gold, images, listings, market, pages, sales
 from tests.helpers import assert_same, duck
 
 JOBS = [
@@ -27,6 +27,11 @@ JOBS = [
     ("price_changes_by_town_month", gold.price_changes_by_town_month, gold.PRICE_CHANGES_BY_TOWN_SQL),
     ("listing_relisted", gold.listing_relisted, gold.LISTING_RELISTED_SQL),
     ("listing_sale_match", gold.listing_sale_match, gold.LISTING_SALE_MATCH_SQL),
+    ("listing_same_property", market.listing_same_property, market.LISTING_SAME_PROPERTY_SQL),
+    ("listing_stock_weekly", market.listing_stock_weekly, market.LISTING_STOCK_WEEKLY_SQL),
+    ("listing_survival_by_town", market.listing_survival_by_town, market.LISTING_SURVIVAL_SQL),
+    ("sales_transactions", market.sales_transactions, market.SALES_TRANSACTIONS_SQL),
+    ("provider_image_coverage_weekly", freshness.provider_image_coverage_weekly, freshness.IMAGE_COVERAGE_WEEKLY_SQL),
     ("sales_bronze_load", sales.sales_bronze_load, sales.SALES_BRONZE_SQL),
     ("sales_hash_collisions", sales.sales_hash_collisions, sales.SALES_HASH_COLLISIONS_SQL),
     ("sales_business_key", sales.sales_business_key, sales.SALES_BUSINESS_KEY_SQL),

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from immolake.operators.queue import load_providers
 from immolake.plans.freshness import image_queue, refresh_times
 from immolake.plans.listings import silver_listings
-from immolake.plans.refresh import refresh_rounds
+from immolake.plans.refresh import images_bronze_load, refresh_rounds
+from immolake.session import new_work_dir
+from immolake.sources.store import Warehouse
 from immolake.sources.tables import read_input
 
 UTC = dt.timezone.utc
@@ -59,3 +61,44 @@ def test_rounds_at_once_equal_round_by_round(spark, data_dir):
         direct = refresh_rounds(spark, folder, work_dir=new_work_dir(spark, "direct"))
         looped = refresh_rounds(spark, folder, work_dir=new_work_dir(spark, "looped"), closed_form=False)
         assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, looped.collect()))
+
+
+def test_stored_rounds_hold_merged_rows_and_times(spark, data_dir):
+    """Both ways of computing the rounds leave the same image tables and refresh times; a rerun writes nothing more."""
+    folder = os.path.join(data_dir, "sf0.001")
+    stored = []
+    for direct in (True, False):
+        wh = Warehouse(spark, new_work_dir(spark, "stored"))
+        work = new_work_dir(spark, "rounds")
+        rounds = refresh_rounds(spark, folder, work_dir=work, closed_form=direct, warehouse=wh)
+        tables = [("bronze", f"{p}_image") for p in ("figaro", "bienici", "aval")] + [("silver", "image_freshness")]
+        stored.append([sorted(map(str, wh.read(*t).collect())) for t in tables if wh.exists(*t)])
+        before = [wh.current_load(*t) for t in tables]
+        refresh_rounds(spark, folder, work_dir=work, closed_form=direct, warehouse=wh)
+        assert before == [wh.current_load(*t) for t in tables]
+        times = wh.read("silver", "image_freshness").join(rounds, ["provider", "id"])
+        assert times.count() == rounds.count() and times.where("update_date_image is null").count() == 0
+    assert stored[0] == stored[1]
+
+
+def test_saved_images_are_not_downloaded_again(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    wh = Warehouse(spark, new_work_dir(spark, "saved"))
+    image = tmp_path / "image.jpg"
+    image.write_bytes(b"made up for the test")
+    calls = []
+    for _ in range(2):
+        images_bronze_load(spark, folder, warehouse=wh, storage_root=str(tmp_path / "media"), transport=OneImage(str(image)))
+        calls.append(wh.read("bronze", "image_download_status").where("status = 'ok'").count())
+    assert calls[0] > 0 and calls[0] == calls[1]
+
+
+class OneImage:
+    """Answers every request with the same file."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def get(self, url):
+        with open(self.path, "rb") as f:
+            return 200, f.read(), None

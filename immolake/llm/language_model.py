@@ -30,7 +30,7 @@ PROBES, ENTRY_BITS = 5, 7.3
 MOST_FILTER_BYTES = 1 << 29
 #: Counts summed in one task, at about this many tokens of text; tokens gathered before a task sends its counts.
 RANGE_TOKENS, FLUSH_TOKENS = 1_000_000, 1_000_000
-#: The most frequent words, whose exact counts every worker holds; those of the rest are joined.
+#: The most frequent words, whose exact counts (for the base score) and levels every worker holds; those of the rest are looked up.
 COMMON_WORDS = 1_000_000
 #: Shares of the pair model to choose from.
 SHARES = (0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
@@ -112,6 +112,7 @@ class Model:
     filter: Filter | None
     common: np.ndarray  # hashes of frequent words, sorted
     common_counts: np.ndarray
+    common_levels: np.ndarray | None  # what the filter answers for them; None if it is too large to be sent
     tokens: int
     distinct: int
     once: int
@@ -125,33 +126,40 @@ class Model:
         return np.where(found, self.common_counts[place], 0), found
 
     def asked(self, stream: np.ndarray, common: np.ndarray) -> np.ndarray:
-        """What to look up in the filter: the words that aren't common, then all pairs."""
-        return np.concatenate([stream[~common], pairs(stream)])
+        """What to look up in the filter: the words whose level isn't known, then all pairs."""
+        return np.concatenate([stream if self.common_levels is None else stream[~common], pairs(stream)])
+
+    def all_levels(self, stream: np.ndarray, common: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """The filter's levels of all words, then of all pairs, given those of what is ``asked``."""
+        if self.common_levels is None or not len(self.common):
+            return asked
+        words = self.common_levels[np.minimum(np.searchsorted(self.common, stream), len(self.common) - 1)]
+        rare = np.flatnonzero(~common)
+        words[rare] = asked[: len(rare)]
+        return np.concatenate([words, asked[len(rare) :]])
 
-    def chances(self, count: np.ndarray, common: np.ndarray, level: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    def chances(self, level: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Probability of each token by itself and after the one before it; ``own`` is taken off each count first.
 
-        Takes what ``exact`` returns and the levels of what is ``asked``. All unseen words together have the share of words that were
-        seen once.
+        Every count is the least that its level allows, but a predecessor's is the most, so the words that follow it add up to 1 at most.
+        All unseen words together have the share of words that were seen once.
         """
-        seen = np.where(level > 0, 1 << np.maximum(level - 1, 0), 0)
-        rare, count = np.flatnonzero(~common), count.copy()
-        count[rare] = seen[: len(rare)]
-        count = np.maximum(count - own, 0)
+        n = len(level) // 2
+        seen = np.maximum(np.where(level > 0, 1 << np.maximum(level - 1, 0), 0) - own, 0)
         unseen = max(self.once, 1) / (self.tokens + 2)
-        alone = np.where(count > 0, (1 - unseen) * count / max(self.tokens, 1), unseen)
-        together = np.maximum(seen[len(rare) :] - own, 0)
-        before = np.concatenate([self.exact(np.array([END]))[0], count[:-1]])
-        return alone, np.minimum(together / np.maximum(before, 1), 1.0)
+        alone = np.where(seen[:n] > 0, (1 - unseen) * seen[:n] / max(self.tokens, 1), unseen)
+        most = np.maximum((1 << level[:n]) - 1 - own, 1)
+        before = np.concatenate([most[-1:], most[:-1]])  # the first word follows an end, which is also the last token
+        return alone, np.minimum(seen[n:] / before, 1.0)
 
     def scores(self, stream: np.ndarray, first: np.ndarray, levels: Callable[[np.ndarray], np.ndarray]) -> list[pa.Array]:
         """Per text the columns of ``SCORES``; ``levels`` looks up hashes in the filter."""
         count, common = self.exact(stream)
-        level = levels(self.asked(stream, common))
+        level = self.all_levels(stream, common, levels(self.asked(stream, common)))
         by_text = lambda values: np.add.reduceat(values, first)
 
         def by_share(own: int) -> pa.Array:
-            alone, after = self.chances(count, common, level, own)
+            alone, after = self.chances(level, own)
             totals = np.stack([by_text(np.log10(s * after + (1 - s) * alone)) for s in SHARES], 1)
             return pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * len(SHARES)), pa.array(totals.ravel()))
 
@@ -244,7 +252,9 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame, DataFrame, int]:
         for r in slices.toLocalIterator():
             bits[r.part] = np.frombuffer(r.bits, np.uint8)
         whole = Filter(np.concatenate(bits), np.cumsum([0, *map(len, bits)]))
-    return Model(whole, hashes[order], counts[order], total, sum(m for _, m in sizes), dict(sizes).get(1, 0)), words, slices, ranges
+    hashes = hashes[order]
+    levels = whole.levels(hashes) if whole else None
+    return Model(whole, hashes, counts[order], levels, total, sum(m for _, m in sizes), dict(sizes).get(1, 0)), words, slices, ranges
 
 
 def scores_by_range(docs: DataFrame, shared: Broadcast, slices: DataFrame, ranges: int) -> DataFrame:

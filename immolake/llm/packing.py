@@ -40,6 +40,7 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
     @classmethod
@@ -51,8 +52,13 @@ class WordEncoder:
             _ENCODERS[key] = cls(definition)
         return _ENCODERS[key]
 
+    def words(self, text: bytes) -> list[bytes]:
+        """The words of a text, in lower case unless that could turn one into a special token; only ASCII characters count."""
+        low = text.lower()
+        return (text if any(token in low for token in self.special) else low).split()
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        words = [t.lower().split() for t in texts]  # bytes: splits at and lowers ASCII characters only
+        words = [self.words(t) for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         new = list(set().union(*words).difference(self.known))

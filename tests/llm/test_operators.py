@@ -129,6 +129,14 @@ def test_packing_round_trip(docs, rows):
     assert max(used.values()) <= 512
 
 
+def test_word_tokens_equal_the_tokenizer():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read())
+    texts = ["<|endoftext|> Mixed CASE", "<|ENDOFTEXT|> a", "A<|EndOfText|>B <|startoftext|>x", "É ÉTAT état", ""]
+    whole = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(c, "<u4").tolist() for c in encoder.encode([t.encode() for t in texts])] == whole
+
+
 def test_best_fit_takes_the_tightest():
     sequence, offset = packing.best_fit(np.array([6, 5, 4, 5, 3]), 10)
     assert sequence.tolist() == [0, 1, 0, 1, 2] and offset.tolist() == [0, 0, 6, 5, 0]
@@ -156,14 +164,15 @@ def test_language_model_base_score(docs, rows):
         assert a[:2] == b[:2] and a[2] == pytest.approx(b[2])
 
 
-def test_language_model_scores_do_not_depend_on_the_filter_size(docs, monkeypatch):
+def test_language_model_scores_do_not_depend_on_sizes(docs, monkeypatch):
     run = lambda: order(tuple(r) for r in language_model.score(docs, language_model.F.col("doc_id") % 5 == 4).collect())
-    monkeypatch.setattr(language_model, "COMMON_WORDS", 50)
     whole = run()
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 50)
+    few_words = run()
     monkeypatch.setattr(language_model, "MOST_FILTER_BYTES", 0)
     monkeypatch.setattr(language_model, "FLUSH_TOKENS", 300)
-    for a, b in zip(run(), whole, strict=True):
-        assert a == pytest.approx(b)
+    for a, b, c in zip(run(), few_words, whole, strict=True):
+        assert a == pytest.approx(c) and b == pytest.approx(c)
 
 
 def test_mix_reaches_targets(docs):

@@ -1,6 +1,6 @@
 """Toxicity scores from insulting terms, misspelled ones too, weighed by the words around them.
 
-The lexicon is a list of insults plus terms and word stems that labelled toxic documents use and others don't. A trie of it, taken
+The lexicon is all terms and word stems that labelled toxic documents share and others lack; no list of insults is given. A trie of it, taken
 together with the Levenshtein automata of its terms, becomes one table of states that all words of a batch walk through at once. Each
 hit counts by its context: words that report or quote lower it, words that address the reader raise it. A logistic regression on the
 sums, fitted to labelled documents, gives the score.
@@ -18,16 +18,14 @@ from pyspark.sql import functions as F
 from immolake.llm.text import kept, parts, stored_model, texts_of
 from immolake.session import ship_package
 
-#: Insults that count as such without any labelled document.
-INSULTS = ("idiot", "moron", "scum", "loser", "stupid", "pathetic", "worthless", "disgusting", "trash", "clown", "imbecile", "bastard")
 #: Words that quote or report, and words that address someone.
 REPORTING = frozenset("said says called quote quoted quotes word term wrote reported according dit appelé mot sagte nannte wort dijo llamó palabra".split())
 ADDRESSING = frozenset("you your youre u tu toi vous du dich ihr usted vosotros".split())
 QUOTES = frozenset("\"“”„«»")
 #: Words on either side of a hit that count as its context.
 WINDOW = 5
-#: Labelled rows from which terms are learned, at most, by label; terms and stems that one model may hold.
-SAMPLE, MOST_TERMS = {1: 4000, 0: 8000}, 120
+#: Labelled rows from which terms are learned, at most, by label.
+SAMPLE = {1: 4000, 0: 8000}
 #: Terms of at least this length may be misspelled by one letter, the first one aside; stems need the second length.
 FUZZY_TERM, FUZZY_STEM = 5, 7
 FEATURES = ["plain", "quoted", "misspelled", "misspelled_quoted", "density"]
@@ -150,7 +148,7 @@ def learned_terms(docs: DataFrame, labels: DataFrame) -> list[str]:
     sample = some(1).unionByName(some(0))  # each task keeps its first rows, so a common label doesn't fill one task
     texts = docs.join(F.broadcast(sample.select("doc_id", "toxic")), "doc_id").select("text", "toxic")  # SAMPLE rows at most
 
-    def stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
             for text, toxic in zip(texts_of(part), part["toxic"].to_pylist()):
                 data, starts, ends, _ = words([text])
@@ -161,16 +159,17 @@ def learned_terms(docs: DataFrame, labels: DataFrame) -> list[str]:
 
     texts = texts.groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))
     size = dict(texts.groupBy("toxic").count().collect())
-    counts = texts.mapInArrow(stems, "term string, toxic int").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("all"))
+    counts = texts.mapInArrow(terms, "term string, toxic int").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("all"))
     least = max(5, size.get(1, 0) // 50)
     rows = counts.where(f"toxic >= {least}").where(F.col("toxic") / max(size.get(1, 0), 1) > 25 * (F.col("all") - F.col("toxic")) / max(size.get(0, 0), 1))
     worth = 11 * F.col("toxic") - 10 * F.col("all")  # a clean document with the term costs ten toxic ones
-    found = {r.term: r.worth for r in rows.withColumn("worth", worth).orderBy(F.desc("worth"), "term").limit(20 * MOST_TERMS).collect()}
-    chosen: list[str] = []
-    for term in sorted(found, key=lambda t: (-found[t], -len(t), t)):  # of stems in as many documents, the longest
-        if len(chosen) < MOST_TERMS and not any(c.rstrip("*").startswith(term.rstrip("*")) or c.endswith("*") and term.startswith(c[:-1]) for c in chosen):
-            chosen.append(term)
-    return chosen
+    found = {r.term: r.worth for r in rows.select("term", worth.alias("worth")).collect()}  # terms of at least ``least`` texts of the sample
+    chosen = [t for t in found if not t.endswith("*")]  # whole words may be misspelled even where a stem covers them
+    stems: list[str] = []
+    for stem in sorted(found.keys() - set(chosen), key=lambda t: (-found[t], -len(t), t)):  # of stems in as many documents, the longest
+        if not any(stem[:-1].startswith(c[:-1]) or c.startswith(stem[:-1]) for c in stems):
+            stems.append(stem)
+    return sorted(chosen) + stems
 
 
 def held_out(doc_id: Column) -> Column:
@@ -182,7 +181,8 @@ def score(docs: DataFrame, labels: DataFrame, carry: list[str] | None = None) ->
     """A toxicity score from 0 to 1 for each row of ``docs`` (doc_id, text), learned from ``labels`` (doc_id, toxic 0 or 1).
 
     Returns the ``carry`` columns (default: doc_id) and score. A null or empty text gets the score of a text without insults. Labels of
-    held-out documents, null labels and labels without a document aren't used; where one class is missing, hits alone decide.
+    held-out documents, null labels and labels without a document aren't used; where one class is missing, hits alone decide, and
+    without toxic documents every score is 0.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
@@ -193,8 +193,7 @@ def score(docs: DataFrame, labels: DataFrame, carry: list[str] | None = None) ->
     carry = carry or ["doc_id"]
     labels = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     labels = kept(spark, labels.where("doc_id is not null and toxic is not null"), "labels")
-    terms = list(INSULTS)
-    terms += [t for t in learned_terms(docs.select("doc_id", "text"), labels) if not any(i.startswith(t.rstrip("*")) for i in INSULTS)]
+    terms = learned_terms(docs.select("doc_id", "text"), labels)
     rows = kept(spark, hit_features(docs, terms, list(dict.fromkeys([*carry, "doc_id"]))), "toxicity")
     train = rows.select("doc_id", *FEATURES).join(labels, "doc_id").withColumnRenamed("toxic", "label")
     if train.select("label").distinct().count() < 2:

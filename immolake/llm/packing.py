@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +41,8 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: What all special tokens begin with.
+        self.special = os.path.commonprefix([t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]).encode()
         self.known: dict[bytes, bytes] = {}
 
     @classmethod
@@ -55,17 +57,21 @@ class WordEncoder:
     def words(self, text: bytes) -> list[bytes]:
         """The words of a text, in lower case unless that could turn one into a special token; only ASCII characters count."""
         low = text.lower()
-        return (text if any(token in low for token in self.special) else low).split()
+        return (text if self.special in low else low).split()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         words = [self.words(t) for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
+        new = set().union(*words).difference(self.known)
+        # A comma or full stop after a letter has its own ids, so such a word needs no encoding of its own.
+        marked = {w: w[:-1] for w in new if w[-1] in b",." and w[-2:-1].isalpha()}
+        plain = list(new.difference(marked).union(marked.values(), (b",", b".")).difference(self.known))
+        for i in range(0, len(plain), 10_000):
+            some = plain[i : i + 10_000]
             coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in some], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(some, coded))
+            self.known.update((w, array("I", c.ids).tobytes()) for w, c in zip(some, coded))
+        self.known.update((w, self.known[stem] + self.known[w[-1:]]) for w, stem in marked.items())
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 

@@ -34,6 +34,13 @@ COUNTED_AT_ONCE = 4_000_000
 #: How ids are stored; a vocabulary over 65,536 entries fails when its ids are.
 IDS = np.dtype("<u2")
 
+#: How the byte-level vocabulary cuts a text before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters outside Latin scripts and their punctuation, whose kind (letter, number or neither) may depend on the Unicode version.
+UNUSUAL = re.compile(r"[^\x00-\u024f\u2010-\u2027\u2030-\u205e\u20ac]")
+#: The longest word for the encoder whose time grows with its square.
+LONG_WORD = 200
+
 _TOKENIZERS: dict[int, "TwoTokenizers"] = {}
 
 
@@ -56,6 +63,7 @@ class TwoTokenizers:
 
     def __init__(self, a: str, b: bytes):
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -66,6 +74,7 @@ class TwoTokenizers:
         vocabulary = {i: bytes(character.get(c, 0) for c in entry) for entry, i in self.a.get_vocab(with_added_tokens=False).items()}
         self.a_bytes = [vocabulary.get(i, b"") for i in range(max(vocabulary) + 1)]
         self.b_bytes = [piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
+        self.fast_a = Encoding("a", pat_str=PATTERN, mergeable_ranks={v: i for i, v in vocabulary.items()}, special_tokens={})
 
     @classmethod
     def of(cls, a: str, b: bytes) -> "TwoTokenizers":
@@ -76,12 +85,17 @@ class TwoTokenizers:
             _TOKENIZERS[key] = cls(a, b)
         return _TOKENIZERS[key]
 
+    def encode_a(self, text: str) -> list[int]:
+        """Ids by A of a space and the text. Usual texts go through a faster encoder of the same vocabulary."""
+        if UNUSUAL.search(text) or max(map(len, text.split()), default=0) > LONG_WORD:
+            return self.a.encode(" " + text, add_special_tokens=False).ids
+        return self.fast_a.encode_ordinary(" " + text)
+
     def encode(self, texts: list[str | None]) -> Iterator[tuple[list[int], list[int]]]:
         """Per text its ids by A and by B; none if it is null, empty or not given back by both."""
         texts = [t or "" for t in texts]
-        coded = self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-        for text, a, b in zip(texts, coded, self.b.encode(texts, num_threads=1)):
-            whole, a = b" " + text.encode(), a.ids
+        for text, a, b in zip(texts, map(self.encode_a, texts), self.b.encode(texts, num_threads=1)):
+            whole = b" " + text.encode()
             same = text and all(b"".join(map(table.__getitem__, ids)) == whole for table, ids in ((self.a_bytes, a), (self.b_bytes, b)))
             yield (a, b) if same else ([], [])
 

@@ -75,6 +75,15 @@ def test_pieces_give_the_same_overlaps():
                 assert x.tolist() == y.tolist()
 
 
+def test_both_encoders_of_one_vocabulary_agree(files):
+    with open(files[0], encoding="utf-8") as f, open(files[1], "rb") as g:
+        two = alignment.TwoTokenizers(f.read(), g.read())
+    random = np.random.default_rng(6)
+    characters = list("abcÉß 019.,'\"-\n\t\x85\xa0\x1c  'st ll re–’“€<|>¼²")
+    texts = ["".join(random.choice(characters, n)) for n in random.integers(1, 60, 3000)] + ["y" * 500, "漢字 かな"]
+    assert [two.encode_a(t) for t in texts] == [two.a.encode(" " + t, add_special_tokens=False).ids for t in texts]
+
+
 def test_no_texts(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
     tokens = alignment.tokenised(docs, *files)

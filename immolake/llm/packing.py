@@ -41,6 +41,9 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a run of letters
+        self.is_last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         #: What all special tokens begin with.
         self.special = os.path.commonprefix([t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]).encode()
         self.known: dict[bytes, bytes] = {}
@@ -67,10 +70,21 @@ class WordEncoder:
         # A comma or full stop after a letter has its own ids, so such a word needs no encoding of its own.
         marked = {w: w[:-1] for w in new if w[-1] in b",." and w[-2:-1].isalpha()}
         plain = list(new.difference(marked).union(marked.values(), (b",", b".")).difference(self.known))
-        for i in range(0, len(plain), 10_000):
-            some = plain[i : i + 10_000]
-            coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in some], add_special_tokens=False)
-            self.known.update((w, array("I", c.ids).tobytes()) for w, c in zip(some, coded))
+        names = [w.decode("utf-8", "replace") for w in plain]
+        letters = [k for k, name in enumerate(names) if name.isalpha()]
+        others = [k for k, name in enumerate(names) if not name.isalpha()]
+        for i in range(0, len(letters), 500):  # as one text: its last ids tell where each word ends
+            some = letters[i : i + 500]
+            ids = np.array(self.tokenizer.encode(" ".join(names[k] for k in some), add_special_tokens=False).ids, "<u4")
+            coded, at = ids.tobytes(), (4 * np.flatnonzero(self.is_last[ids]) + 4).tolist()
+            if len(at) != len(some):  # in lower case, a rare letter may become several characters that part its word
+                others += some
+                continue
+            self.known.update((plain[k], coded[x:y]) for k, x, y in zip(some, [0, *at], at))
+        for i in range(0, len(others), 10_000):
+            some = others[i : i + 10_000]
+            coded = self.tokenizer.encode_batch_fast([names[k] for k in some], add_special_tokens=False)
+            self.known.update((plain[k], array("I", c.ids).tobytes()) for k, c in zip(some, coded))
         self.known.update((w, self.known[stem] + self.known[w[-1:]]) for w, stem in marked.items())
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 

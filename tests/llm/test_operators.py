@@ -132,7 +132,7 @@ def test_packing_round_trip(docs, rows):
 def test_word_tokens_equal_the_tokenizer():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         encoder = packing.WordEncoder(f.read())
-    texts = ["<|endoftext|> Mixed CASE", "<|ENDOFTEXT|> a", "A<|EndOfText|>B <|startoftext|>x", "É ÉTAT état", "", "it's, end. a.b, (x), y.. 3. é, , ."]
+    texts = ["<|endoftext|> Mixed CASE", "<|ENDOFTEXT|> a", "A<|EndOfText|>B <|startoftext|>x", "É ÉTAT état", "", "it's, end. a.b, (x), y.. 3. é, , .", "ǅ ªb ʰ ｗｉｄｅ 漢字 हिन्दी ß ŉ İx", passage(3, 50)]
     whole = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     assert [np.frombuffer(c, "<u4").tolist() for c in encoder.encode([t.encode() for t in texts])] == whole
 

@@ -111,8 +111,8 @@ def business_keys(bronze: DataFrame, property_type: str = SALES_PROPERTY_TYPE) -
     )
 
 
-def sold_ratios(bronze: DataFrame, types: tuple[str, ...] = ("Appartement", "Maison")) -> DataFrame:
-    """Sales with a positive price and area: town, type, month and price per m²."""
+def sold_ratios(bronze: DataFrame, types: tuple[str, ...] = ("Appartement", "Maison"), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Sales with a positive price and area: town, type, month and price per m²; then the ``keep`` columns."""
     month = F.date_format(F.try_to_date(F.col("date_mutation"), "dd/MM/yyyy"), "yyyy-MM")
     return bronze.where(
         (F.col("nature_mutation") == "Vente")
@@ -124,6 +124,7 @@ def sold_ratios(bronze: DataFrame, types: tuple[str, ...] = ("Appartement", "Mai
         "type_local",
         month.alias("month"),
         (F.col("valeur_fonciere") / F.col("surface_reelle_bati")).alias("ratio"),
+        *keep,
     )
 
 

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from immolake.plans import changes, freshness, gold, images, listings, market, pages, sales
+from immolake.plans import addresses, changes, freshness, gold, images, listings, market, pages, sales
 from tests.helpers import assert_same, duck
 
 JOBS = [
@@ -30,6 +30,7 @@ JOBS = [
     ("listing_same_property", market.listing_same_property, market.LISTING_SAME_PROPERTY_SQL),
     ("listing_stock_weekly", market.listing_stock_weekly, market.LISTING_STOCK_WEEKLY_SQL),
     ("listing_survival_by_town", market.listing_survival_by_town, market.LISTING_SURVIVAL_SQL),
+    ("listing_sale_address", addresses.listing_sale_address, addresses.LISTING_SALE_ADDRESS_SQL),
     ("sales_transactions", market.sales_transactions, market.SALES_TRANSACTIONS_SQL),
     ("provider_image_coverage_weekly", freshness.provider_image_coverage_weekly, freshness.IMAGE_COVERAGE_WEEKLY_SQL),
     ("sales_bronze_load", sales.sales_bronze_load, sales.SALES_BRONZE_SQL),

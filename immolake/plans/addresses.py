@@ -98,7 +98,8 @@ def sales_behind_ads(spark: SparkSession, listing_rows: DataFrame, bronze: DataF
     sales = sales.groupBy(*street, "type_local", "sale_area", "sale_date").agg(F.count(F.lit(1)).alias("n"), F.min("price").alias("sale_price"))
     sales = stored(sales, "street-sales")
 
-    streets = sales.select(*street).distinct().select(*street, F.explode(F.array_distinct(F.array("short", "long"))).alias("other"))
+    streets = sales.join(ads.select("town").distinct(), "town", "left_semi").select(*street).distinct()
+    streets = streets.select(*street, F.explode(F.array_distinct(F.array("short", "long"))).alias("other"))
     names = close_names(ads.select("town", "name").distinct(), streets.select("town", F.col("other").alias("name")).distinct())
     same = names.join(streets, ["town", "other"]).groupBy("name", *street).agg(F.min("edits").alias("edits"))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -75,12 +76,17 @@ class PriceModel:
         return found.withColumn("estimate", F.exp("prediction") * F.col("area")).drop("features", "prediction")
 
 
-def place_levels(sales: DataFrame) -> list[DataFrame]:
-    """The mean log price per m² of each type, town and street, each drawn towards the level of the place around it."""
-    rows = sales.withColumn("y", F.log(F.col("price") / F.col("area")))
+def place_levels(sales: DataFrame, path: str) -> list[DataFrame]:
+    """The mean log price per m² of each type, town and street, each drawn towards the level of the place around it.
+
+    The sales are summed up once, by street, below ``path``; towns and types add up their streets.
+    """
+    ratio = F.log(F.col("price") / F.col("area"))
+    sales.groupBy(*PLACES[-1]).agg(F.sum(ratio).alias("s"), F.count(F.lit(1)).alias("n")).write.parquet(f"{path}/street-sums")
+    streets = sales.sparkSession.read.parquet(f"{path}/street-sums")
     tables: list[DataFrame] = []
     for keys in PLACES:
-        sums = rows.groupBy(*keys).agg(F.sum("y").alias("s"), F.count(F.lit(1)).alias("n"))
+        sums = streets if keys == PLACES[-1] else streets.groupBy(*keys).agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
         if tables:
             around = tables[-1].withColumnRenamed("level", "around")
             sums = sums.join(around, [c for c in keys if c in around.columns])
@@ -93,12 +99,15 @@ def place_levels(sales: DataFrame) -> list[DataFrame]:
 def fit(sales: DataFrame, path: str) -> PriceModel:
     """Learns a model from ``dated_sales`` and stores it below ``path`` for later runs (see ``load``)."""
     spark = sales.sparkSession
-    for k, table in enumerate(place_levels(sales)):
+    for k, table in enumerate(place_levels(sales, path)):
         table.write.parquet(f"{path}/levels-{k}")
     levels = stored_levels(spark, path)
-    rows = PriceModel(levels, None, path).with_level(sales).withColumn("y", F.log(F.col("price") / F.col("area")))
+    rows = PriceModel(levels, None, path).with_level(sales).select(F.log(F.col("price") / F.col("area")).alias("y"), *FEATURES)
+    # The regression passes over its rows more than once; kept, their levels are looked up once.
+    rows = rows.persist(StorageLevel.DISK_ONLY)
     stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LinearRegression(labelCol="y", regParam=1e-4, loss="squaredError")]
-    Pipeline(stages=stages).fit(rows.select("y", *FEATURES)).save(f"{path}/regression")
+    Pipeline(stages=stages).fit(rows).save(f"{path}/regression")
+    rows.unpersist()
     return load(spark, path)
 
 
@@ -126,7 +135,10 @@ def listing_values(spark: SparkSession, listings: DataFrame, model: PriceModel,
 def sale_price_model(spark: SparkSession, folder: str, warehouse: Warehouse | None = None, split: dt.date = DEFAULT_SPLIT) -> DataFrame:
     """Learns prices from the sales before ``split``, values the current listings, and returns the later sales with their estimates."""
     wh = warehouse or Warehouse(spark, new_work_dir(spark, "valuation"))
-    sales = dated_sales(bronze_sales(read_input(spark, folder, "sale_rows")), split)
+    # Every step reads the single sales; stored, the recorded lines are compared with each other once.
+    stored = new_work_dir(spark, "single-sales")
+    dated_sales(bronze_sales(read_input(spark, folder, "sale_rows")), split).write.parquet(stored)
+    sales = spark.read.parquet(stored)
     model = fit(sales.where(F.col("sale_date") < F.lit(split)), new_work_dir(spark, "price-model"))
     later = sales.where(F.col("sale_date") >= F.lit(split))
     listings = silver_listings(spark, read_input(spark, folder, "listing_rows"))

@@ -1,12 +1,14 @@
 """Market tables on small made-up ads and sales."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from immolake.operators import html
 from immolake.plans import market, valuation
 from immolake.session import new_work_dir
+from immolake.sources.tables import read_input
 
 AD = "id string, vue string, ville string, titre string, prix long, piec string, m2 string, depuis string, update_date_main_table timestamp, page_no int, row_no int"
 
@@ -62,3 +64,20 @@ def test_price_model_learns_streets_and_is_stored(spark):
     assert found.agg(F.max(F.abs(F.col("estimate") / F.col("price") - 1))).first()[0] < 0.05
     unseen = rows.limit(1).withColumn("town", F.lit("new")).withColumn("type_local", F.lit("other"))
     assert valuation.load(spark, path).estimate(unseen).first().estimate > 0
+
+
+def test_price_model_reads_recorded_lines_once(spark, data_dir, monkeypatch):
+    folder = os.path.join(data_dir, "sf0.001")
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(day):
+        read.add(1)
+        return day
+
+    def counted(session, where, table):
+        rows = read_input(session, where, table)
+        return rows.withColumn("date_mutation", F.udf(noted).asNondeterministic()("date_mutation")) if table == "sale_rows" else rows
+
+    monkeypatch.setattr(valuation, "read_input", counted)
+    assert valuation.sale_price_model(spark, folder).count() > 0
+    assert read.value == read_input(spark, folder, "sale_rows").count()

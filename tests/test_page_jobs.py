@@ -2,6 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField
+
+from immolake.operators import extract
 from immolake.operators.queue import Provider
 from immolake.plans.changes import history_events
 from immolake.plans.images import manifests
@@ -121,3 +125,16 @@ def test_discover_files(spark):
     captures = [("https://o.example/datasets/vf/", page, 200, None, T0), ("https://o.example/datasets/vf/", None, 503, "x", T0 + dt.timedelta(hours=1))]
     got = sorted(tuple(r) for r in discover_files(spark.createDataFrame(captures, CAPTURE_SCHEMA)).collect())
     assert got == [(i, f"https://f.example/v/{x}", f"{x}.txt") for i, x in enumerate("abcde")]
+
+
+def test_pages_reach_python_few_at_a_time(spark, monkeypatch):
+    """A task's Python worker never holds more than a few of its pages, whatever their number and size."""
+    def memory(row):
+        with open("/proc/self/statm") as f:
+            yield (int(f.read().split()[1]) * 4096 // 2**20,)
+
+    monkeypatch.setitem(spark.sparkContext.environment, "IMMOLAKE_FRESH_WORKER", "1")
+    pages = spark.range(0, 6000, 1, 1).select(F.col("id").cast("string").alias("url"), F.repeat(F.lit("<p>page</p>"), 2_500).alias("html"))
+    used = extract._map_pages(pages, ["url"], ["html"], [StructField("mb", IntegerType())], memory)
+    found = used.agg(F.count("*"), F.max("mb")).first()
+    assert found[0] == 6000 and found[1] < 130

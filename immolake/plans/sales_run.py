sales_run_load: group sales after the shuffle instead of where lines are read

Symptom: The run over sales files spilled to disk when a task read many lines: each reading task gathered whole lines with their sets of files before sending them on.
Evidence: With a 1.9 GB heap and six tasks at a time, placing 2.5 million lines spilled 286 MB, all in the tasks that read the lines; they passed on 95 of 100 lines, so gathering saved little.
Fix: Lines go straight to their sale's task, which sorts its share once and picks each sale's first file in order. Copies of one line (lots of a sale, again in later files) meet there rather than earlier.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1956 -> 1159 s, shuffle 4.47 -> 3.93 GB, spill 2.88 -> 0.00 GB, read 2.26 -> 2.12 GB, longest task 69 -> 17 s, peak JVM execution memory of a task 236 -> 235 MB; at 6 GB of input CPU 7748 -> 4654 s, shuffle 25.68 -> 23.21 GB, spill 17.12 -> 0.00 GB, read 13.57 -> 12.80 GB, longest task 91 -> 27 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1803 -> 1458 s, shuffle 4.48 -> 3.91 GB, spill 2.88 -> 0.00 GB, read 2.28 -> 2.14 GB, longest task 48 -> 24 s, peak JVM execution memory of a task 236 -> 235 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immolake.operators.dedupe import assert_unique_keys
@@ -27,12 +27,19 @@ RAW, QUARANTINE, CLEANED, MONTHLY, RUNS = TABLES = (
 
 
 def placed_sales(lines: DataFrame, known: DataFrame | None) -> DataFrame:
-    """Distinct typed sales of the files: the files that hold each, and ``new_in``, the first of them by name, or NULL if the table has it."""
+    """Distinct typed sales of the files: the files that hold each, and ``new_in``, the first of them by name, or NULL if the table has it.
+
+    Lines go to their sale's task as they are. Few lines are copies, so grouping them where they are read would only fill those
+    tasks' memory with whole lines and spill it. The table's rows have no file and come first.
+    """
     rows = typed_sales(lines, ("source_file",))
     if known is not None:
         rows = rows.unionByName(known.select(*SALES_COLUMNS, F.lit(None).cast("string").alias("source_file")))
-    sales = rows.groupBy(*SALES_COLUMNS).agg(F.collect_set("source_file").alias("files"), F.bool_or(F.col("source_file").isNull()).alias("known"))
-    return sales.where(F.size("files") > 0).withColumn("new_in", F.when(~F.col("known"), F.array_min("files"))).drop("known")
+    by_file = Window.partitionBy(*SALES_COLUMNS).orderBy(F.col("source_file").asc_nulls_first())
+    every = by_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    files, position = F.collect_set("source_file").over(every), F.row_number().over(by_file)
+    sales = rows.select(*SALES_COLUMNS, files.alias("files"), F.col("source_file").alias("new_in"), position.alias("position"))
+    return sales.where((F.col("position") == 1) & (F.size("files") > 0)).drop("position")
 
 
 def file_report(lines: DataFrame, unreadable: DataFrame, sales: DataFrame) -> DataFrame:

@@ -70,3 +70,28 @@ def test_shared_key_stops_the_run(spark, data_dir, work_dir):
     with pytest.raises(ValueError):
         sales_run.load_sales_run(spark, lines, wh, "b")
     assert wh.read(*sales_run.RAW).count() == 1
+
+
+def made_up_sales(spark, lines):
+    """Made-up lines from (file, street, price); the other columns are missing."""
+    names = {"source_file": 0, "voie": 1, "valeur_fonciere": 2}
+    rows = [tuple(line[names[c]] if c in names else None for c in ["source_file", *SALES_COLUMNS]) for line in lines]
+    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ["source_file", *SALES_COLUMNS]))
+
+
+def test_sales_are_placed_in_their_first_file(spark):
+    """Repeated lines, missing values, lines that are equal once typed, and sales that the table has already."""
+    lines = made_up_sales(spark, [("b", "x", "1,00"), ("a", "x", "1,40"), ("a", "x", "1,00"), ("b", None, None), ("b", None, None), ("a", "y", "2"), ("c", "y", "2")])
+    known = sales.bronze_sales(made_up_sales(spark, [("z", "y", "2"), ("z", "unlisted", "3")]))
+    placed = lambda known: {(r.voie, r.valeur_fonciere, tuple(sorted(r.files)), r.new_in) for r in sales_run.placed_sales(lines, known).collect()}
+    assert placed(None) == {("x", 1, ("a", "b"), "a"), (None, None, ("b",), "b"), ("y", 2, ("a", "c"), "a")}
+    assert placed(known) == {("x", 1, ("a", "b"), "a"), (None, None, ("b",), "b"), ("y", 2, ("a", "c"), None)}
+    assert sales_run.placed_sales(lines, known).count() == 3
+
+
+def test_lines_are_not_gathered_where_they_are_read(spark):
+    """Below the shuffle to a sale's task there is no grouping or sort, which would hold and spill whole lines."""
+    plan = sales_run.placed_sales(made_up_sales(spark, [("a", "x", "1")]), None)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange hashpartitioning")
+    assert above.count("Sort [") == 1
+    assert "Aggregate" not in below and "Sort [" not in below and "WindowGroupLimit" not in below

sales_price_per_m2_monthly: take count, mean and median from one pass over the sales

Symptom: Monthly prices shuffled far more than they read: 514 MB written and 560 MB read for 2.5 million lines (0.03 GB of Parquet).
Evidence: Whole sales rows were made distinct twice, once for count and mean and once for the median (136 MB each). Ranking the prices then shuffled them three more times, since the join with each group's offset did not fit their partitioning.
Fix: The exact median also returns count and mean from the values it has counted. Each sorted slice of a group opens with a row that carries the offset, so the ranks need one window and no join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 768 -> 771 s, shuffle 4.49 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.56 GB, longest task 20 -> 29 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3268 -> 2784 s, shuffle 26.68 -> 14.56 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 3.32 GB, longest task 36 -> 51 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 796 -> 630 s, shuffle 4.49 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.56 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -35,46 +35,46 @@ def _sliced(df: DataFrame, by: Sequence) -> DataFrame:
     return spark.read.schema(ranged.schema).parquet(path)
 
 
-def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "median") -> DataFrame:
+def exact_median(
+    df: DataFrame, groups: Sequence[str], value: str, out: str = "median", count: str | None = None, mean: str | None = None
+) -> DataFrame:
     """Per group, the middle value, or the mean of the two middle values for an even count.
 
-    NULL values are ignored; a group with no value gets no row.
+    NULL values are ignored; a group with no value gets no row. ``count`` and ``mean``
+    name further columns, for the number of a group's values and their mean.
     """
     g = list(groups)
     counts = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count("*").alias("_c"))
     ranged = _sliced(counts, [*g, value])
-    # Running count within each (task, group); tasks hold contiguous, sorted slices.
-    local = Window.partitionBy("_p", *g).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = ranged.withColumn("_local", F.sum("_c").over(local))
-    # A slice's total is its last running count; this reuses the slices' partitioning.
-    per_task = ranked.groupBy("_p", *g).agg(F.max("_local").alias("_t"))
-    before = Window.partitionBy(*g).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_task.select(
-        "_p", *g, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
-        F.sum("_t").over(Window.partitionBy(*g)).alias("_n"),
-    )
-    a, b = ranked.alias("a"), offsets.alias("b")
-    cond = F.col("a._p") == F.col("b._p")
-    for c in g:
-        cond = cond & F.col(f"a.`{c}`").eqNullSafe(F.col(f"b.`{c}`"))
-    spans = a.join(b, cond).select(
-        *[F.col(f"a.`{c}`").alias(c) for c in g],
-        F.col(f"a.`{value}`").alias(value),
-        (F.col("b._off") + F.col("a._local") - F.col("a._c")).alias("_lo"),
-        (F.col("b._off") + F.col("a._local")).alias("_hi"),
-        F.col("b._n").alias("_n"),
+    per_task = ranged.groupBy("_p", *g).agg(F.sum("_c").alias("_t"), F.sum(F.col(value) * F.col("_c")).alias("_s"))
+    group = Window.partitionBy(*g)
+    before = group.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    n = F.sum("_t").over(group)
+    # One more row, without a value, opens each slice of a group. It brings the group's
+    # figures and counts for the values in earlier slices, so the rows need no join.
+    openings = per_task.select(
+        "_p", *g, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_c"), n.alias("_n"), (F.sum("_s").over(group) / n).alias("_mean")
     )
+    rows = ranged.unionByName(openings, allowMissingColumns=True)
+    running = Window.partitionBy("_p", *g).orderBy(F.col(value).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = rows.select(
+        *g, value, "_c", F.sum("_c").over(running).alias("_hi"), F.first("_n").over(running).alias("_n"), F.first("_mean").over(running).alias("_mean")
+    ).where(F.col(value).isNotNull())
     # 0-based middle ranks: (n-1) div 2 and n div 2 (equal for an odd count).
     k1 = F.floor((F.col("_n") - 1) / 2)
     k2 = F.floor(F.col("_n") / 2)
-    hit1 = (F.col("_lo") <= k1) & (k1 < F.col("_hi"))
-    hit2 = (F.col("_lo") <= k2) & (k2 < F.col("_hi"))
+    lo = F.col("_hi") - F.col("_c")
+    hit1 = (lo <= k1) & (k1 < F.col("_hi"))
+    hit2 = (lo <= k2) & (k2 < F.col("_hi"))
     picked = spans.where(hit1 | hit2).select(
         *g,
         F.when(hit1, F.col(value)).alias("_v1"),
         F.when(hit2, F.col(value)).alias("_v2"),
+        "_n",
+        "_mean",
     )
-    return picked.groupBy(*g).agg(((F.max("_v1") + F.max("_v2")) / 2).alias(out))
+    further = [F.max(c).alias(name) for c, name in (("_n", count), ("_mean", mean)) if name]
+    return picked.groupBy(*g).agg(((F.max("_v1") + F.max("_v2")) / 2).alias(out), *further)
 
 
 def group_ranks(df: DataFrame, groups: Sequence[str], order: Sequence, name: str = "rank") -> DataFrame:

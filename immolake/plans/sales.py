@@ -132,9 +132,10 @@ def price_per_m2_monthly(bronze: DataFrame) -> DataFrame:
     """Gold: sales count, mean and median price per m² by town, type and month."""
     r = sold_ratios(bronze).where(F.col("month").isNotNull())
     keys = ["town", "type_local", "month"]
-    stats = r.groupBy(*keys).agg(F.count("*").alias("n_sales"), F.avg("ratio").alias("avg_price_m2"))
-    medians = exact_median(r, keys, "ratio", "median_price_m2")
-    return stats.join(medians, keys, "left").select(*keys, "n_sales", "avg_price_m2", "median_price_m2")
+    stats = exact_median(r, keys, "ratio", "median_price_m2", count="n_sales", mean="avg_price_m2")
+    # Sales without a town are counted together, but have no median.
+    median = F.when(F.col("town").isNotNull(), F.col("median_price_m2"))
+    return stats.select(*keys, "n_sales", "avg_price_m2", median.alias("median_price_m2"))
 
 
 def price_quantiles_approx(bronze: DataFrame, accuracy: int = 10_000) -> DataFrame:

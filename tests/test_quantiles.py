@@ -74,3 +74,14 @@ def test_ranks_and_medians_without_reused_shuffles(spark):
         spark.conf.unset("spark.sql.exchange.reuse")
     assert wrong == 0
     assert medians == {0: n / 2 - 1, 1: n / 2}
+
+
+def test_count_and_mean_come_with_the_median(spark):
+    """Repeated and missing values, a missing group, and a group that is cut into several slices; no join, so missing groups stay."""
+    values = {"cut": [float(i % 50) for i in range(2000)], None: [1.0, 4.0, 4.0], "one": [7.0]}
+    df = spark.createDataFrame([(g, v) for g, vs in values.items() for v in [*vs, None]] + [("none", None)], "g string, v double")
+    found = exact_median(df, ["g"], "v", count="n", mean="m")
+    assert found.columns == ["g", "median", "n", "m"]
+    got = {r["g"]: (r["n"], r["median"], pytest.approx(r["m"])) for r in found.collect()}
+    assert got == {g: (len(vs), statistics.median(vs), statistics.mean(vs)) for g, vs in values.items()}
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from immolake.plans.sales import bronze_sales, followed_sales, keyed_sales, publication_lag, unreadable_lines
+from immolake.plans.sales import bronze_sales, followed_sales, keyed_sales, price_per_m2_monthly, publication_lag, unreadable_lines
 from immolake.schemas import SALES_COLUMNS, SALES_HEADER
 from immolake.sources.delimited import read_delimited
 
@@ -115,3 +115,13 @@ def test_null_safe_keys_tell_shifted_values_apart(spark):
     created = dt.datetime(2024, 1, 1)
     assert keyed_sales(rows, created).select("dvf_id").distinct().count() == 1
     assert keyed_sales(rows, created, null_safe=True).select("dvf_id").distinct().count() == 2
+
+
+def test_monthly_prices_read_the_sales_once(spark):
+    """Count, mean and median come from one pass; a missing town has a count and a mean, but no median."""
+    lines = made_up_lines(spark, [("f", f"0{d}/03/2022", str(1000 * d), "10") for d in (1, 2, 6)] + [("f", "x", "1", "1")])
+    sold = lines.withColumns({"nature_mutation": F.lit("Vente"), "type_local": F.lit("Maison")})
+    towns = [sold.withColumn("commune", F.lit(t).cast("string")) for t in (" Angers", None)]
+    found = price_per_m2_monthly(bronze_sales(towns[0].unionByName(towns[1]).unionByName(towns[0])))
+    assert set(map(tuple, found.collect())) == {("ANGERS", "Maison", "2022-03", 3, 300.0, 200.0), (None, "Maison", "2022-03", 3, 300.0, None)}
+    assert "nature_mutation" not in found._jdf.queryExecution().executedPlan().toString()

asking_vs_sold_by_town: leave out sales that no asking price is compared with

Symptom: The comparison shuffled far more than it read: 263 MB written and 309 MB read for 0.04 GB of sales and listings.
Evidence: Nearly all of it was monthly prices of houses and of months without a listing, which the last join dropped.
Fix: Only lines of apartments sold in a month with listings are made distinct and ranked. The list of months grows with the calendar, not with the tables, so it is broadcast. Listings are counted in the pass that finds their median.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1134 -> 527 s, shuffle 3.59 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.38 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 403 -> 72 MB; at 6 GB of input CPU 4576 -> 1186 s, shuffle 21.12 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 2.21 GB, longest task 53 -> 28 s, peak JVM execution memory of a task 839 -> 235 MB; with hot keys, at 1 GB of input CPU 1210 -> 484 s, shuffle 3.58 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.38 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 436 -> 72 MB.

@@ -10,7 +10,7 @@ from immolake.operators.dedupe import first_per_key
 from immolake.plans.changes import CHANGE_PRICE_CUTS_SQL, latest_changes, price_changes
 from immolake.operators.quantiles import exact_median
 from immolake.operators.queue import first_matching_provider, load_providers
-from immolake.plans.sales import SALES_BRONZE_SQL, SALES_PRICE_PER_M2_MONTHLY_SQL, bronze_sales, price_per_m2_monthly
+from immolake.plans.sales import SALES_BRONZE_SQL, SALES_PRICE_PER_M2_MONTHLY_SQL, bronze_sales, price_per_m2_monthly, sale_month
 from immolake.schemas import NOT_FOUND
 from immolake.session import utc_date, utc_month
 from immolake.sources.tables import read_input
@@ -31,8 +31,8 @@ def asking_prices(spark: SparkSession, listing_rows: DataFrame) -> DataFrame:
 def asking_vs_sold(spark: SparkSession, listing_rows: DataFrame, sales_monthly: DataFrame) -> DataFrame:
     """Median asking vs sold price per m² by town and month, with the gap between them."""
     prices = asking_prices(spark, listing_rows)
-    counts = prices.groupBy("town", "month").agg(F.count("*").alias("n_listings"))
-    asking = counts.join(exact_median(prices, ["town", "month"], "ratio", "asking_median_m2"), ["town", "month"])
+    known = prices.where(F.col("town").isNotNull() & F.col("month").isNotNull())
+    asking = exact_median(known, ["town", "month"], "ratio", "asking_median_m2", count="n_listings")
     sold = sales_monthly.where(F.col("type_local") == "Appartement").select(
         "town", "month", F.col("n_sales"), F.col("median_price_m2").alias("sold_median_m2")
     )
@@ -48,6 +48,16 @@ def asking_vs_sold(spark: SparkSession, listing_rows: DataFrame, sales_monthly:
     )
 
 
+def comparable_sales(spark: SparkSession, lines: DataFrame, listing_rows: DataFrame) -> DataFrame:
+    """Sales lines that asking prices are compared with: apartments sold in a month with listings.
+
+    The months are few however many listings there are, so each task gets them all.
+    """
+    months = listing_rows.select(utc_month(spark, "update_date_main_table").alias("month")).distinct()
+    apartments = lines.where(F.col("type_local") == "Appartement")
+    return apartments.join(F.broadcast(months), sale_month() == F.col("month"), "left_semi")
+
+
 def distinct_listings_approx(spark: SparkSession, listing_rows: DataFrame, providers, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct listings per provider and month (HyperLogLog++, relative error ``rsd``)."""
     link = F.col("source_link")
@@ -63,8 +73,9 @@ def distinct_listings_approx(spark: SparkSession, listing_rows: DataFrame, provi
 
 def asking_vs_sold_by_town(spark: SparkSession, folder: str) -> DataFrame:
     """Gold: median asking vs sold apartment price per m² by town and month."""
-    monthly = price_per_m2_monthly(bronze_sales(read_input(spark, folder, "sale_rows")))
-    return asking_vs_sold(spark, read_input(spark, folder, "listing_rows"), monthly)
+    listing_rows = read_input(spark, folder, "listing_rows")
+    lines = comparable_sales(spark, read_input(spark, folder, "sale_rows"), listing_rows)
+    return asking_vs_sold(spark, listing_rows, price_per_m2_monthly(bronze_sales(lines)))
 
 
 def listing_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immolake.functions.columns import (
@@ -111,9 +111,13 @@ def business_keys(bronze: DataFrame, property_type: str = SALES_PROPERTY_TYPE) -
     )
 
 
+def sale_month() -> Column:
+    """'yyyy-MM' of the sale's date, NULL when that isn't a date."""
+    return F.date_format(F.try_to_date(F.col("date_mutation"), "dd/MM/yyyy"), "yyyy-MM")
+
+
 def sold_ratios(bronze: DataFrame, types: tuple[str, ...] = ("Appartement", "Maison"), keep: tuple[str, ...] = ()) -> DataFrame:
     """Sales with a positive price and area: town, type, month and price per m²; then the ``keep`` columns."""
-    month = F.date_format(F.try_to_date(F.col("date_mutation"), "dd/MM/yyyy"), "yyyy-MM")
     return bronze.where(
         (F.col("nature_mutation") == "Vente")
         & F.col("type_local").isin(*types)
@@ -122,7 +126,7 @@ def sold_ratios(bronze: DataFrame, types: tuple[str, ...] = ("Appartement", "Mai
     ).select(
         F.upper(trim_ws("commune")).alias("town"),
         "type_local",
-        month.alias("month"),
+        sale_month().alias("month"),
         (F.col("valeur_fonciere") / F.col("surface_reelle_bati")).alias("ratio"),
         *keep,
     )
